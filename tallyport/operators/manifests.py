@@ -22,7 +22,7 @@ def manifest_rows(listing: DataFrame, root: str | None = None, table: str | None
     """Every ``manifest.json`` directly in a month folder, with its parsed fields and ``readable``."""
     files = month_folder_files(listing, root, table).where(is_manifest())
     fields = parsed_manifest("content")
-    return files.select(*FOLDER_KEY, "path", *[v.alias(k) for k, v in fields.items()])
+    return files.select(*FOLDER_KEY, "path", "content", *[v.alias(k) for k, v in fields.items()])
 
 
 def published_manifests(listing: DataFrame, root: str | None = None, table: str | None = None) -> DataFrame:
