@@ -132,7 +132,8 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
     if existing_listing is None:
         # Listed paths carry the filesystem's scheme, so the tree is matched without a root prefix.
         existing_root = None
-        existing_listing = list_export_tree(spark, settings.table_path(table))
+        # Pinned before anything is written: the listing must describe the tree as it was.
+        existing_listing = list_export_tree(spark, settings.table_path(table)).checkpoint()
     cutoff, mode = resolve_cutoff(spark, existing_listing, settings, existing_root, table)
     selection.require_month_start(cutoff)
 
