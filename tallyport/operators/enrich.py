@@ -86,20 +86,45 @@ def workspace_regions(workspaces: DataFrame, overrides: DataFrame, key: str = WO
                                                F.col(REGION_COL).alias("_override_region"))
 
 
-def attach_region(fact: DataFrame, workspaces: DataFrame | None, overrides: DataFrame | None,
+def region_lookup(workspaces: DataFrame, overrides: DataFrame, key: str = WORKSPACE_KEY) -> DataFrame:
+    """The checked ``(workspace_id, region)`` lookup, ready to broadcast.
+
+    One small job both rejects duplicate workspace ids and resolves the overridden workspaces. The
+    result has at most one row per overridden workspace; it is materialised on the driver only
+    while it stays under ``MAX_BROADCAST_ROWS``, otherwise it is returned as a plain DataFrame for a
+    shuffle join.
+    """
+    dupes = duplicate_workspace_keys(workspaces, key).select(
+        F.lit("duplicate").alias("_kind"), F.col(key).alias("_region_key"),
+        F.col("copies").cast("string").alias("_override_region"))
+    regions = workspace_regions(workspaces, overrides, key).select(
+        F.lit("region").alias("_kind"), "_region_key", "_override_region")
+    rows = dupes.unionByName(regions).limit(MAX_BROADCAST_ROWS + 1).collect()
+    dup_rows = [r for r in rows if r["_kind"] == "duplicate"]
+    if dup_rows:
+        listed = ", ".join(f"{r['_region_key']} x{r['_override_region']}" for r in dup_rows[:5])
+        raise DuplicateLookupKeyError(f"workspace list repeats workspace ids: {listed}")
+    schema = "_region_key string, _override_region string"
+    if len(rows) > MAX_BROADCAST_ROWS:
+        return workspace_regions(workspaces, overrides, key)
+    spark = workspaces.sparkSession
+    return F.broadcast(spark.createDataFrame([(r["_region_key"], r["_override_region"]) for r in rows], schema))
+
+
+def attach_region(fact: DataFrame, workspaces: DataFrame | None, overrides: DataFrame | Mapping[str, str] | None,
                   default_region: str, key: str = WORKSPACE_KEY) -> DataFrame:
     """Add ``region`` without changing the row count or the order of existing columns.
 
-    Without overrides, without a workspace list or without ``workspace_id`` every row gets the
-    default region. An existing ``region`` column is replaced in place.
+    ``overrides`` is a mapping of workspace URL -> region or a DataFrame of such rows. Without
+    overrides, without a workspace list or without ``workspace_id`` every row gets the default
+    region. An existing ``region`` column is replaced in place.
     """
     default = F.lit(default_region)
-    usable = (overrides is not None and workspaces is not None and key in fact.columns
-              and not overrides.isEmpty())
-    if not usable:
+    if isinstance(overrides, Mapping):
+        overrides = override_table(fact.sparkSession, overrides) if overrides else None
+    if overrides is None or workspaces is None or key not in fact.columns:
         return fact.withColumn(REGION_COL, default)
-    assert_unique_workspaces(workspaces, key)
-    regions = broadcast_if_small(workspace_regions(workspaces, overrides, key))
+    regions = region_lookup(workspaces, overrides, key)
     joined = fact.join(regions, fact[key] == F.col("_region_key"), "left")
     region = F.coalesce(F.col("_override_region"), default).alias(REGION_COL)
     out_cols = [region if c == REGION_COL else fact[c] for c in fact.columns]

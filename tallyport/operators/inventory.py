@@ -142,3 +142,22 @@ def export_tree_footprint(listing: DataFrame, root: str | None = None) -> DataFr
             .agg(F.count(F.when(is_file, F.lit(1))).alias("file_count"),
                  F.coalesce(F.sum(F.when(is_file, F.col("size"))), F.lit(0)).cast("bigint").alias("total_bytes"),
                  F.max(F.when(is_file, F.col("modification_time"))).alias("newest_modification")))
+
+
+def tenant_month_folders(listing: DataFrame, root: str | None, org: str, cloud: str,
+                         table: str = "billing_usage") -> DataFrame:
+    """One row per validly named month folder of one tenant's table: ``billing_period``, manifest flag.
+
+    A folder counts whether it is listed itself or only appears as the prefix of a deeper path;
+    ``has_manifest`` is true when a ``manifest.json`` sits directly in it.
+    """
+    month_rx = P.month_folder_pattern(root, table)
+    p = F.col("path")
+    year, month = P.extract(p, month_rx, 4), P.extract(p, month_rx, 5)
+    direct_manifest = p.rlike(month_rx + "manifest\\.json$") & ~F.col("is_dir")
+    return (listing.select(P.extract(p, month_rx, 1).alias("org"), P.extract(p, month_rx, 2).alias("cloud"),
+                           year.alias("_y"), month.alias("_m"), direct_manifest.alias("_manifest"))
+            .where((F.col("org") == org) & (F.col("cloud") == cloud)
+                   & P.valid_year(F.col("_y")) & P.valid_month(F.col("_m")))
+            .groupBy(F.concat_ws("-", F.col("_y"), P.two_digit_month(F.col("_m"))).alias("billing_period"))
+            .agg(F.bool_or("_manifest").alias("has_manifest")))

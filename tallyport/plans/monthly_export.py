@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyport.functions.manifest_json import manifest_document
 from tallyport.functions.periods import period_columns, period_key
 from tallyport.operators import enrich, inventory, manifests, selection, sinks
-from tallyport.settings import ExportSettings
+from tallyport.settings import ExportSettings, month_start_back
 from tallyport.sources.listing import list_export_tree
 
 DATE_COL = "usage_date"
@@ -45,20 +45,47 @@ class MonthlyExportResult:
     retracted: list[str]
 
 
+@dataclass(frozen=True)
+class TreeState:
+    """What a tenant's published tree says about one table: its month folders and manifests."""
+
+    folders: list[str]
+    with_manifest: list[str]
+
+    @property
+    def watermark(self) -> date | None:
+        if not self.folders:
+            return None
+        newest = max(self.folders)
+        return date(int(newest[:4]), int(newest[5:7]), 1)
+
+
+def tree_state(listing: DataFrame, settings: ExportSettings, root: str | None, table: str) -> TreeState:
+    """Month folders (bounded by the calendar) of the tenant's table, read with one small job."""
+    prefix = f"{root.rstrip('/')}/org={settings.org}/cloud={settings.cloud}/" if root else None
+    tenant = listing.where(F.col("path").startswith(prefix)) if prefix else listing
+    rows = inventory.tenant_month_folders(tenant, root, settings.org, settings.cloud, table).collect()
+    return TreeState(folders=sorted(r["billing_period"] for r in rows),
+                     with_manifest=sorted(r["billing_period"] for r in rows if r["has_manifest"]))
+
+
+def export_window(settings: ExportSettings, watermark: date | None) -> tuple[date, str]:
+    """Cutoff and mode of a run: backfill of N months, else the earlier of the previous month and
+    the watermark (a first run when there is none). Same rule as ``inventory.export_window_cutoffs``.
+    """
+    if settings.backfill_months > 0:
+        return (month_start_back(settings.today, settings.backfill_months - 1),
+                f"backfill({settings.backfill_months}mo)")
+    previous = settings.previous_month_start
+    if watermark is None:
+        return previous, "first-run(prev+current month)"
+    return min(previous, watermark), f"watermark({watermark.isoformat()})"
+
+
 def resolve_cutoff(spark: SparkSession, listing: DataFrame, settings: ExportSettings, root: str | None,
                    table: str) -> tuple[date, str]:
     """Cutoff and mode of one tenant's run from the listing of its export tree."""
-    marks = spark.createDataFrame([(settings.org, settings.cloud, None)],
-                                  "org string, cloud string, watermark date")
-    if settings.backfill_months == 0:
-        prefix = f"{root.rstrip('/')}/org={settings.org}/cloud={settings.cloud}/" if root else None
-        tenant = listing.where(F.col("path").startswith(prefix)) if prefix else listing
-        found = inventory.export_watermarks(tenant, root, table).where(
-            (F.col("org") == settings.org) & (F.col("cloud") == settings.cloud))
-        if found.take(1):
-            marks = found
-    row = inventory.export_window_cutoffs(marks, settings.today, settings.backfill_months).first()
-    return row["cutoff"], row["cutoff_mode"]
+    return export_window(settings, tree_state(listing, settings, root, table).watermark)
 
 
 def month_folder(table_root: str, period: str) -> str:
@@ -106,16 +133,11 @@ def tombstone_documents(spark: SparkSession, table_root: str, periods: list[str]
                           F.array().cast("array<string>")).alias("text"))
 
 
-def retracted_months(spark: SparkSession, listing: DataFrame, root: str | None, settings: ExportSettings,
-                     cutoff: date, written: list[str], table: str) -> list[str]:
+def retracted_months(state: TreeState, cutoff: date, written: list[str]) -> list[str]:
     """Months at or after the cutoff month that have a manifest (tombstones too) and no rows now."""
-    files = inventory.month_folder_files(listing, root, table).where(
-        (F.col("org") == settings.org) & (F.col("cloud") == settings.cloud) & inventory.is_manifest())
-    published = files.select(F.concat_ws("-", "year", "month").alias("billing_period")).distinct()
-    present = spark.createDataFrame([(p,) for p in written], "billing_period string")
-    rows = (published.where(F.col("billing_period") >= F.lit(cutoff.strftime("%Y-%m")))
-            .join(present, "billing_period", "left_anti").orderBy("billing_period").collect())
-    return [r["billing_period"] for r in rows]
+    cutoff_period = cutoff.strftime("%Y-%m")
+    present = set(written)
+    return [p for p in state.with_manifest if p >= cutoff_period and p not in present]
 
 
 def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame | None,
@@ -134,16 +156,16 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
         existing_root = None
         # Pinned before anything is written: the listing must describe the tree as it was.
         existing_listing = list_export_tree(spark, settings.table_path(table)).checkpoint()
-    cutoff, mode = resolve_cutoff(spark, existing_listing, settings, existing_root, table)
+    state = tree_state(existing_listing, settings, existing_root, table)
+    cutoff, mode = export_window(settings, state.watermark)
     selection.require_month_start(cutoff)
 
     selected = selection.select_with_corrections(source, date_col, cutoff, settings.correction_cutoff)
-    overrides = enrich.override_table(spark, settings.region_overrides)
-    enriched = enrich.attach_region(selected, workspaces, overrides, settings.region())
+    enriched = enrich.attach_region(selected, workspaces, settings.region_overrides, settings.region())
     written = sinks.overwrite_months(period_columns(enriched, date_col), table_root, max_records_per_file)
 
     sinks.write_documents(month_manifest_documents(spark, table_root, written.periods, settings, table, date_col))
-    retracted = retracted_months(spark, existing_listing, existing_root, settings, cutoff, written.periods, table)
+    retracted = retracted_months(state, cutoff, written.periods)
     if retracted:
         sinks.write_documents(tombstone_documents(spark, table_root, retracted, settings, table))
     return MonthlyExportResult(table_root=table_root, cutoff=cutoff, cutoff_mode=mode,

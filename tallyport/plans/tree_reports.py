@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyport.functions.periods import period_from_parts, period_key, period_start
 from tallyport.operators import inventory, manifests, selection
 from tallyport.plans.context import LISTED_EXPORT_ROOT, load, run_settings
+from tallyport.plans.monthly_export import resolve_cutoff
 from tallyport.settings import ExportSettings
 
 ROOT = LISTED_EXPORT_ROOT
@@ -101,20 +102,7 @@ def unlisted_month_files(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_cutoff(listing: DataFrame, settings: ExportSettings, root: str | None,
                   table: str = BILLING) -> tuple[date, str]:
     """Cutoff and mode of one tenant's run, resolved from the listing of its export tree."""
-    tenant_listing = listing.where(F.col("path").startswith(
-        f"{root.rstrip('/') if root else settings.bucket}/org={settings.org}/cloud={settings.cloud}/"))
-    marks = inventory.export_watermarks(tenant_listing, root, table).where(
-        (F.col("org") == settings.org) & (F.col("cloud") == settings.cloud))
-    if settings.backfill_months == 0:
-        rows = marks.collect()
-        if not rows:
-            marks = listing.sparkSession.createDataFrame(
-                [(settings.org, settings.cloud, None)], "org string, cloud string, watermark date")
-    else:
-        marks = listing.sparkSession.createDataFrame(
-            [(settings.org, settings.cloud, None)], "org string, cloud string, watermark date")
-    row = inventory.export_window_cutoffs(marks, settings.today, settings.backfill_months).first()
-    return row["cutoff"], row["cutoff_mode"]
+    return resolve_cutoff(listing.sparkSession, listing, settings, root, table)
 
 
 def selected_periods(source: DataFrame, cutoff: date, correction_cutoff: date | None) -> DataFrame:
