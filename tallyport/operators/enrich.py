@@ -23,7 +23,7 @@ REGION_COL = "region"
 
 # Largest (workspace_id, region) table that is broadcast to every task; larger ones use a
 # shuffle join instead.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 class DuplicateLookupKeyError(ValueError):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyport.operators import enrich, selection
+from tallyport.operators import enrich, fingerprint, selection
 from tallyport.functions.periods import period_columns
 from tallyport.plans import monthly_export as me
 from tallyport.plans.context import LISTED_EXPORT_ROOT, fresh_output_root, load, run_settings
@@ -101,47 +101,27 @@ def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.region_row_counts(enriched)
 
 
-def comparable(df: DataFrame) -> DataFrame:
-    """Rows made comparable as a multiset: maps become sorted entry arrays."""
-    cols = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() == "map":
-            cols.append(F.array_sort(F.map_entries(F.col(f.name))).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
-
-
-def multiset_difference_by(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Number of rows, per ``key``, that are in one multiset and not the other."""
-    a, b = comparable(left), comparable(right)
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-    return diff.groupBy(key).agg(F.count(F.lit(1)).alias("_differing"))
-
-
 def export_readback_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per written month: manifest rows, rows in its listed files, source rows, and full agreement."""
+    """Per written month: manifest rows, rows in its listed files, source rows, and full agreement.
+
+    The files' rows and the independently recomputed selection are compared as multisets per
+    month through fingerprints (count and two row-hash sums), so no row is shuffled.
+    """
     settings, source, result = run_export(spark, folder, "readback")
-    schema = enriched_schema(source)
-    files = me.read_back_export(spark, result, schema)
-    expected = _expected_selection(spark, folder, settings, source, result)
-    file_stats = (files.groupBy(F.concat_ws("-", "year", "month").alias("billing_period"))
-                  .agg(F.count(F.lit(1)).alias("file_rows")))
-    src_stats = (expected.groupBy(F.concat_ws("-", "year", "month").alias("billing_period"))
-                 .agg(F.count(F.lit(1)).alias("source_rows")))
+    files = _with_period(me.read_back_export(spark, result, enriched_schema(source)))
+    expected = _with_period(_expected_selection(spark, folder, settings, source, result))
+    compared = fingerprint.same_multisets(files, expected.select(*files.columns), "billing_period",
+                                          [c for c in files.columns if c != "billing_period"])
     mans = (me.read_manifests(spark, result.table_root).where(F.col("readable"))
             .select("billing_period", F.col("row_count").alias("manifest_rows")))
-    diff = multiset_difference_by(_with_period(files), _with_period(expected.select(*files.columns)),
-                                  "billing_period")
     written = spark.createDataFrame([(p,) for p in result.periods], "billing_period string")
-    out = (written.join(mans, "billing_period", "left").join(file_stats, "billing_period", "left")
-           .join(src_stats, "billing_period", "left").join(diff, "billing_period", "left"))
+    out = written.join(mans, "billing_period", "left").join(compared, "billing_period", "left")
+    file_rows = F.coalesce("left_rows", F.lit(0))
+    source_rows = F.coalesce("right_rows", F.lit(0))
     return out.select(
-        "billing_period", "manifest_rows",
-        F.coalesce("file_rows", F.lit(0)).alias("file_rows"),
-        F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
-        ((F.col("manifest_rows") == F.col("file_rows")) & (F.col("file_rows") == F.col("source_rows"))
-         & F.col("_differing").isNull()).alias("matches"))
+        "billing_period", "manifest_rows", file_rows.alias("file_rows"), source_rows.alias("source_rows"),
+        ((F.col("manifest_rows") == file_rows) & (file_rows == source_rows)
+         & F.coalesce(F.col("same"), F.lit(False))).alias("matches"))
 
 
 def _with_period(df: DataFrame) -> DataFrame:
@@ -212,7 +192,11 @@ query_history_recent_snapshot = _snapshot_job("query_history")
 
 
 def snapshot_readback_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the ten snapshot exports into an empty tree and prove each copy holds exactly its rows."""
+    """Run the ten snapshot exports into an empty tree and prove each copy holds exactly its rows.
+
+    Each copy is compared with the rows its source should contribute through multiset
+    fingerprints; all ten comparisons are one union, evaluated by one job.
+    """
     from tallyport.plans import daily_run as dr
 
     specs = [t for t in dr.DAILY_TABLES if t.mode == "snapshot"]
@@ -220,12 +204,16 @@ def snapshot_readback_check(spark: SparkSession, folder: str) -> DataFrame:
     checks = []
     for spec in specs:
         expected = dr.snapshot_rows(load(spark, folder, spec.output), spec, result.settings)
-        copy = spark.read.parquet(result.settings.table_path(spec.output))
-        a, b = comparable(expected), comparable(copy.select(*expected.columns))
-        differing = a.exceptAll(b).unionByName(b.exceptAll(a)).count()
-        source_rows, file_rows = expected.count(), copy.count()
-        checks.append((spec.output, source_rows, file_rows, differing == 0 and source_rows == file_rows))
-    return spark.createDataFrame(checks, "table_name string, source_rows bigint, file_rows bigint, matches boolean")
+        copy = spark.read.parquet(result.settings.table_path(spec.output)).select(*expected.columns)
+        key = F.lit(spec.output).alias("table_name")
+        compared = fingerprint.same_multisets(expected.select(key, "*"), copy.select(key, "*"), "table_name",
+                                              expected.columns)
+        checks.append(compared)
+    union = checks[0]
+    for more in checks[1:]:
+        union = union.unionByName(more)
+    return union.select("table_name", F.col("left_rows").cast("bigint").alias("source_rows"),
+                        F.col("right_rows").cast("bigint").alias("file_rows"), F.col("same").alias("matches"))
 
 
 # DuckDB statements for the jobs above, over views named after the tables (run of 2025-12-20,
