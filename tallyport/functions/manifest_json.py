@@ -24,13 +24,21 @@ DATA_FILES_TYPE = "array<struct<month:string,paths:array<string>,row_count:bigin
 DATA_FILE_TYPE = "struct<month:string,paths:array<string>,row_count:bigint>"
 
 
+def data_file_entry(billing_period: Column, paths: Column, row_count: Column) -> Column:
+    return F.struct(billing_period.alias("month"), paths.alias("paths"), row_count.alias("row_count"))
+
+
 def manifest_document(assembly_id: Column, billing_period: Column, table: Column, run_ts: Column,
                       lookback_days: Column, date_from: Column, date_to: Column, row_count: Column,
-                      paths: Column) -> Column:
-    """The manifest JSON text of a month; ``paths`` empty makes ``dataFiles`` empty (a tombstone)."""
-    data_file = F.struct(billing_period.alias("month"), paths.alias("paths"), row_count.alias("row_count"))
-    data_files = F.when(F.size(paths) > 0, F.array(data_file)).otherwise(
-        F.array().cast(DATA_FILES_TYPE))
+                      paths: Column, data_files: Column | None = None) -> Column:
+    """The manifest JSON text of a month; ``paths`` empty makes ``dataFiles`` empty (a tombstone).
+
+    ``data_files`` replaces the single ``(month, paths, row_count)`` entry when a month is made of
+    several separately written parts (one per streaming micro-batch).
+    """
+    if data_files is None:
+        data_files = F.when(F.size(paths) > 0, F.array(data_file_entry(billing_period, paths, row_count))
+                            ).otherwise(F.array().cast(DATA_FILES_TYPE))
     doc = F.struct(
         assembly_id.alias("assemblyId"),
         billing_period.alias("billing_period"),

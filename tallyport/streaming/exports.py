@@ -1,8 +1,9 @@
 """Continuous exports with Structured Streaming.
 
 * ``start_billing_stream`` appends billing rows to their month partitions as they arrive and
-  refreshes the manifest of every month a micro-batch touched. Each micro-batch is written with
-  dynamic partition overwrite into ``year=/month=/batch=<id>/``: a micro-batch that is replayed
+  refreshes the manifest of every month a micro-batch touched, reading only that batch's files.
+  Each micro-batch is written with dynamic partition overwrite into ``year=/month=/batch=<id>/``:
+  a micro-batch that is replayed
   after a failure replaces exactly its own earlier attempt, so together with the checkpointed
   offsets every input row lands exactly once, across stops and restarts.
 * ``start_recent_append`` appends rows at or after a recency cutoff through Spark's Parquet file
@@ -16,11 +17,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyport.functions.manifest_json import DATA_FILES_TYPE, data_file_entry, manifest_document
 from tallyport.functions.periods import period_columns, period_key
 from tallyport.operators import enrich, selection, sinks
 from tallyport.plans import monthly_export as me
@@ -42,16 +44,63 @@ def _trigger(writer, once: bool):
 
 # ---- billing month partitions with manifests --------------------------------------------------
 
+def refreshed_manifests(spark: SparkSession, table_root: str, periods: list[str], batch_id: int,
+                        settings: ExportSettings, table: str, date_col: str) -> DataFrame:
+    """``(path, text)`` of the refreshed manifest of each month a micro-batch touched.
+
+    Only the micro-batch's own files are read. Each batch is one ``dataFiles`` entry; the month's
+    existing manifest keeps its other entries, an earlier attempt of the same batch is replaced,
+    and the month's row count is the sum of its entries. Reprocessing a batch replays the same
+    rows, so the merged date span is unchanged by a replay.
+    """
+    batch_dirs = [f"{me.month_folder(table_root, p)}/batch={batch_id}" for p in periods]
+    files = (spark.read.option("pathGlobFilter", "*.parquet").parquet(*batch_dirs)
+             .select(date_col, F.col("_metadata.file_path").alias("_file")))
+    stats = (files.groupBy(period_key(date_col).alias("billing_period"))
+             .agg(F.count(F.lit(1)).alias("_rows"),
+                  F.date_format(F.min(date_col), "yyyy-MM-dd").alias("_from"),
+                  F.date_format(F.max(date_col), "yyyy-MM-dd").alias("_to"),
+                  F.array_sort(F.collect_set("_file")).alias("_paths")))
+    existing_paths = [f"{me.month_folder(table_root, p)}/manifest.json" for p in periods]
+    existing_paths = [p for p in existing_paths if _exists(p)]
+    if existing_paths:
+        docs = (spark.read.option("wholetext", "true").text(existing_paths)
+                .select(F.try_parse_json("value").alias("doc")))
+        old = docs.select(F.try_variant_get("doc", "$.billing_period", "string").alias("billing_period"),
+                          F.try_variant_get("doc", "$.dataFiles", DATA_FILES_TYPE).alias("_entries"),
+                          F.try_variant_get("doc", "$.date_range.from", "string").alias("_old_from"),
+                          F.try_variant_get("doc", "$.date_range.to", "string").alias("_old_to"))
+    else:
+        old = spark.createDataFrame([], f"billing_period string, _entries {DATA_FILES_TYPE}, "
+                                        "_old_from string, _old_to string")
+    merged = stats.join(old, "billing_period", "left")
+    marker = f"/batch={batch_id}/"
+    kept = F.filter(F.coalesce("_entries", F.array().cast(DATA_FILES_TYPE)),
+                    lambda e: ~F.exists(e["paths"], lambda p: p.contains(marker)))
+    entries = F.concat(kept, F.array(data_file_entry(F.col("billing_period"), F.col("_paths"), F.col("_rows"))))
+    rows = F.aggregate(entries, F.lit(0).cast("bigint"), lambda acc, e: acc + e["row_count"])
+    return merged.select(
+        F.concat(F.lit(table_root + "/year="), F.substring("billing_period", 1, 4), F.lit("/month="),
+                 F.substring("billing_period", 6, 2), F.lit("/manifest.json")).alias("path"),
+        manifest_document(F.expr("uuid()"), F.col("billing_period"), F.lit(table), F.lit(settings.run_ts),
+                          F.lit(settings.lookback), F.least("_old_from", "_from"), F.greatest("_old_to", "_to"),
+                          rows, F.col("_paths"), data_files=entries).alias("text"))
+
+
+def _exists(path: str) -> bool:
+    import pyarrow.fs as pafs
+
+    fs, local = sinks.open_filesystem(path)
+    return fs.get_file_info(local).type != pafs.FileType.NotFound
+
+
 def month_batch_writer(table_root: str, settings: ExportSettings, table: str, date_col: str):
     """The micro-batch function: write the batch into its months, then refresh those manifests."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = batch.withColumn("batch", F.lit(int(batch_id)))
         period = F.concat_ws("-", F.col("year"), F.col("month"))
-        obs_name = f"stream-batch-{batch_id}"
-        from pyspark.sql import Observation
-
-        obs = Observation(obs_name)
+        obs = Observation(f"stream-batch-{batch_id}")
         observed = sinks.cluster_by_month(staged).observe(obs, F.collect_set(period).alias("periods"))
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month", "batch").parquet(table_root))
@@ -60,9 +109,8 @@ def month_batch_writer(table_root: str, settings: ExportSettings, table: str, da
         except Exception:
             periods = []
         if periods:
-            spark = batch.sparkSession
-            docs = me.month_manifest_documents(spark, table_root, periods, settings, table, date_col,
-                                               recursive=True)
+            docs = refreshed_manifests(batch.sparkSession, table_root, periods, int(batch_id), settings,
+                                       table, date_col)
             sinks.write_documents(docs)
 
     return write_batch

@@ -80,3 +80,25 @@ def test_recent_append_resumes(spark, odd, scratch):
                            "start_time", settings.metric_cutoff).awaitTermination()
     expected = table.where(F.col("start_time") >= F.lit("2025-11-20 00:00:00").cast("timestamp"))
     assert spark_rows(spark.read.parquet(path)) == spark_rows(expected)
+
+
+def test_stream_manifests_sum_their_batches(spark, odd, scratch):
+    from tallyport.plans import monthly_export as me
+
+    table = spark.read.parquet(os.path.join(odd, "billing_usage.parquet"))
+    workspaces = spark.read.parquet(os.path.join(odd, "workspaces.parquet"))
+    inbox = os.path.join(scratch, "inbox")
+    settings = run_settings(bucket=os.path.join(scratch, "out"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    early = F.col("ingestion_date") < F.lit("2025-11-15").cast("date")
+    for name, part in (("a", early), ("b", ~early)):
+        _arrive(table.where(part), inbox, name)
+        sx.start_billing_stream(sx.read_stream(spark, inbox + "/*", table.schema), workspaces, settings,
+                                checkpoint).awaitTermination()
+    mans = me.read_manifests(spark, settings.table_path("billing_usage")).where("readable").collect()
+    expected = {r[0]: (r[1], r[2].isoformat(), r[3].isoformat()) for r in
+                table.where(F.col("usage_date").isNotNull())
+                .groupBy(F.date_format("usage_date", "yyyy-MM"))
+                .agg(F.count(F.lit(1)), F.min("usage_date"), F.max("usage_date")).collect()}
+    got = {m.billing_period: (m.row_count, m.date_from, m.date_to) for m in mans}
+    assert got == expected
