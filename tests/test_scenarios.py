@@ -257,3 +257,23 @@ def test_settings_are_validated():
         make_settings("/x", correction_lookback=-1).validate()
     with pytest.raises(ValueError):
         ExportSettings(bucket="/x", as_of=AS_OF).validate()
+
+
+def test_large_month_is_split_over_several_files(spark, sf001, scratch):
+    # Spread over several map tasks, as a table of many files is: a month can only be split
+    # between the outputs of different map tasks.
+    source = spark.read.parquet(os.path.join(sf001, "billing_usage.parquet")).repartition(8)
+    workspaces = spark.read.parquet(os.path.join(sf001, "workspaces.parquet"))
+    s = make_settings(scratch, backfill_months=3, region_overrides={})
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "16k")
+        result = me.export_monthly(spark, source, workspaces, s)
+    finally:
+        spark.conf.set(key, previous)
+    mans = manifests(spark, s)
+    assert max(len(mans[p].paths) for p in result.periods) > 1
+    for p in result.periods:
+        assert spark.read.parquet(*mans[p].paths).count() == mans[p].row_count
+    assert sum(mans[p].row_count for p in result.periods) == result.rows
