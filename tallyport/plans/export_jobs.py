@@ -65,8 +65,8 @@ MANIFEST_COLUMNS = ["billing_period", "table_name", "run_ts", "lookback_days", "
                     "row_count", "paths", "assembly_id"]
 
 
-def _published(spark: SparkSession, result) -> DataFrame:
-    mans = me.read_manifests(spark, result.table_root).where(F.col("readable"))
+def _published(spark: SparkSession, result, periods: list[str]) -> DataFrame:
+    mans = me.read_manifests(spark, result.table_root, periods).where(F.col("readable"))
     doc = F.try_parse_json("content")
     return mans.select(
         "billing_period",
@@ -80,15 +80,13 @@ def _published(spark: SparkSession, result) -> DataFrame:
 def monthly_manifest_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The manifests the daily export published for the months it wrote, read back from storage."""
     _, _, result = run_export(spark, folder, "manifests")
-    return (_published(spark, result).where(F.col("billing_period").isin(result.periods))
-            .select(*MANIFEST_COLUMNS))
+    return _published(spark, result, result.periods).select(*MANIFEST_COLUMNS)
 
 
 def retraction_tombstones(spark: SparkSession, folder: str) -> DataFrame:
     """The empty manifests the daily export published for retracted in-window months."""
     _, _, result = run_export(spark, folder, "tombstones")
-    return (_published(spark, result).where(F.col("billing_period").isin(result.retracted))
-            .select(*MANIFEST_COLUMNS))
+    return _published(spark, result, result.retracted).select(*MANIFEST_COLUMNS)
 
 
 def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +110,7 @@ def export_readback_check(spark: SparkSession, folder: str) -> DataFrame:
     expected = _with_period(_expected_selection(spark, folder, settings, source, result))
     compared = fingerprint.same_multisets(files, expected.select(*files.columns), "billing_period",
                                           [c for c in files.columns if c != "billing_period"])
-    mans = (me.read_manifests(spark, result.table_root).where(F.col("readable"))
+    mans = (me.read_manifests(spark, result.table_root, result.periods).where(F.col("readable"))
             .select("billing_period", F.col("row_count").alias("manifest_rows")))
     written = spark.createDataFrame([(p,) for p in result.periods], "billing_period string")
     out = written.join(mans, "billing_period", "left").join(compared, "billing_period", "left")

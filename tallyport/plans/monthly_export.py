@@ -29,7 +29,7 @@ from tallyport.functions.manifest_json import manifest_document
 from tallyport.functions.periods import period_columns, period_key
 from tallyport.operators import enrich, inventory, manifests, selection, sinks
 from tallyport.settings import ExportSettings, month_start_back
-from tallyport.sources.listing import list_export_tree
+from tallyport.sources.listing import empty_listing, list_export_tree
 
 DATE_COL = "usage_date"
 
@@ -175,9 +175,21 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
 
 # ---- reading an export back -------------------------------------------------------------------
 
-def read_manifests(spark: SparkSession, table_root: str) -> DataFrame:
-    """Parsed manifests stored under ``table_root`` (see ``operators.manifests.manifest_rows``)."""
-    listing = list_export_tree(spark, table_root)
+def read_manifests(spark: SparkSession, table_root: str, periods: list[str] | None = None) -> DataFrame:
+    """Parsed manifests stored under ``table_root`` (see ``operators.manifests.manifest_rows``).
+
+    With ``periods``, exactly those months' manifests are read, without listing the tree.
+    """
+    if periods is None:
+        return manifests.manifest_rows(list_export_tree(spark, table_root), None)
+    if not periods:
+        return manifests.manifest_rows(empty_listing(spark), None)
+    paths = [f"{month_folder(table_root, p)}/manifest.json" for p in periods]
+    docs = (spark.read.option("wholetext", "true").text(paths)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
+    listing = docs.select("path", F.lit("manifest.json").alias("name"), F.lit(None).cast("bigint").alias("size"),
+                          F.lit(None).cast("timestamp").alias("modification_time"), F.lit(False).alias("is_dir"),
+                          "content")
     return manifests.manifest_rows(listing, None)
 
 
@@ -197,8 +209,6 @@ def read_listed_files(spark: SparkSession, table_root: str, paths: list[str], da
 
 def read_back_export(spark: SparkSession, result: MonthlyExportResult, data_schema: StructType) -> DataFrame:
     """Rows of the files listed by the manifests this export published (tombstones list none)."""
-    mans = read_manifests(spark, result.table_root).where(F.col("readable"))
-    wanted = [p for p in result.periods]
-    rows = (mans.where(F.col("billing_period").isin(wanted))
-            .select(F.explode("paths").alias("p")).distinct().collect())
+    mans = read_manifests(spark, result.table_root, result.periods).where(F.col("readable"))
+    rows = mans.select(F.explode("paths").alias("p")).distinct().collect()
     return read_listed_files(spark, result.table_root, sorted(r["p"] for r in rows), data_schema)
