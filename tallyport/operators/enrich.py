@@ -17,6 +17,8 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.functions.regions import region_fallback
+
 WORKSPACE_KEY = "workspace_id"
 URL_COL = "workspace_url"
 REGION_COL = "region"
@@ -126,7 +128,7 @@ def attach_region(fact: DataFrame, workspaces: DataFrame | None, overrides: Data
         return fact.withColumn(REGION_COL, default)
     regions = region_lookup(workspaces, overrides, key)
     joined = fact.join(regions, fact[key] == F.col("_region_key"), "left")
-    region = F.coalesce(F.col("_override_region"), default).alias(REGION_COL)
+    region = region_fallback(F.col("_override_region"), default).alias(REGION_COL)
     out_cols = [region if c == REGION_COL else fact[c] for c in fact.columns]
     if REGION_COL not in fact.columns:
         out_cols.append(region)

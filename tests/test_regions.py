@@ -30,6 +30,7 @@ def test_only_reachable_regions(spark, sf001):
 
 
 def small_inputs(spark):
+    # Made-up workspaces and billing rows for the test.
     fact = spark.createDataFrame(
         [("r1", "1", "x"), ("r2", "2", "x"), ("r3", None, "x"), ("r4", "404", "x"), ("r5", "3", "old")],
         "record_id string, workspace_id string, region string")
@@ -70,3 +71,11 @@ def test_overrides_from_json(spark):
     assert [(r[0], r[1]) for r in rows] == [("https://a", "eu-west-1")]
     assert enrich.overrides_from_json(spark, "not json").count() == 0
     assert enrich.overrides_from_json(spark, "[1, 2]").count() == 0
+
+
+def test_default_region_expression(spark):
+    from tallyport.functions.regions import default_region
+
+    rows = spark.createDataFrame([("aws:us-east-1:7c1e",), ("nocolon",), (None,)], "id string")
+    got = [r[0] for r in rows.select(default_region("id")).collect()]
+    assert got == ["us-east-1", None, None]

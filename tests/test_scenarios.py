@@ -26,6 +26,7 @@ def row(rid, usage, ingested, ws="w1", tags=None, meta=None, qty="1.5"):
     return (rid, ws, usage, ingested, tags, meta, Decimal(qty))
 
 
+# Made-up billing rows for the test: repeats, a correction, NULL and future dates, nested values.
 BASE_ROWS = [
     row("r1", date(2025, 12, 3), date(2025, 12, 4), tags={"env": "prod", "Env": " x "}),
     row("r2", date(2025, 11, 30), date(2025, 12, 1), meta=("c1", None)),
