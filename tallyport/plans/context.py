@@ -10,11 +10,11 @@ runs published.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.session import shared_dir
 from tallyport.settings import ExportSettings
 from tallyport.sources.tables import read_folder_table
 
@@ -34,15 +34,6 @@ RUN_REGION_OVERRIDES = {
 LISTED_EXPORT_ROOT = "s3://billing-exports-demo"
 
 
-@dataclass(frozen=True)
-class FolderRun:
-    """What a table-folder job needs besides the folder: settings and where the listed tree lives."""
-
-    settings: ExportSettings
-    listed_root: str = LISTED_EXPORT_ROOT
-    extra: dict = field(default_factory=dict)
-
-
 def run_settings(bucket: str, **changes) -> ExportSettings:
     base = ExportSettings(bucket=bucket, as_of=RUN_AS_OF, org=RUN_ORG, cloud=RUN_CLOUD,
                           catalog_id=RUN_CATALOG_ID, region_overrides=RUN_REGION_OVERRIDES)
@@ -53,25 +44,6 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_folder_table(spark, folder, name)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared working folder: the session's checkpoint directory.
-
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when the
-    session has none, as in a local test session, is a fresh local folder created and set.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="tallyport-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def fresh_output_root(spark: SparkSession, purpose: str) -> str:
     """A new, empty export root for one run under the shared working folder."""
     return f"{shared_dir(spark)}/tallyport/{purpose}-{uuid.uuid4().hex[:12]}"

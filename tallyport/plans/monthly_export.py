@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyport.functions.manifest_json import manifest_document
 from tallyport.functions.periods import period_columns, period_key
 from tallyport.operators import enrich, inventory, manifests, selection, sinks
+from tallyport.session import checkpointed
 from tallyport.settings import ExportSettings, month_start_back
 from tallyport.sources.listing import empty_listing, list_export_tree
 
@@ -155,7 +156,7 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
         # Listed paths carry the filesystem's scheme, so the tree is matched without a root prefix.
         existing_root = None
         # Pinned before anything is written: the listing must describe the tree as it was.
-        existing_listing = list_export_tree(spark, settings.table_path(table)).checkpoint()
+        existing_listing = checkpointed(list_export_tree(spark, settings.table_path(table)))
     state = tree_state(existing_listing, settings, existing_root, table)
     cutoff, mode = export_window(settings, state.watermark)
     selection.require_month_start(cutoff)

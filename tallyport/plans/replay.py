@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.periods import period_key
+from tallyport.session import checkpointed
 from tallyport.settings import month_start_back
 
 STATE_SCHEMA = "billing_period string, row_count bigint, last_run date"
@@ -46,7 +47,7 @@ def replay_daily_exports(source: DataFrame, first_day: date, last_day: date, cor
     """
     spark = source.sparkSession
     views = month_day_views(source, first_day, last_day, correction_lookback, date_col, ingestion_col)
-    views = views.checkpoint()
+    views = checkpointed(views)
     state = spark.createDataFrame([], STATE_SCHEMA)
     day = first_day
     while day <= last_day:
@@ -66,6 +67,7 @@ def replay_daily_exports(source: DataFrame, first_day: date, last_day: date, cor
                               F.lit(day).alias("last_run")))
         touched = selected.unionByName(tombstoned)
         state = (state.join(touched.select("billing_period"), "billing_period", "left_anti")
-                 .unionByName(touched).checkpoint())
+                 .unionByName(touched))
+        state = checkpointed(state)
         day += timedelta(days=1)
     return state
