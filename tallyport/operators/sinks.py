@@ -69,14 +69,21 @@ def append_months(df: DataFrame, table_root: str) -> WriteResult:
     return WriteResult(rows=int(m.get("rows", 0)), periods=sorted(m.get("periods", []) or []))
 
 
-def snapshot_layout(df: DataFrame, num_files: int) -> DataFrame:
-    """One file for small tables (coalesce, no shuffle); ``num_files`` balanced files otherwise."""
+def snapshot_layout(df: DataFrame, num_files: int | None) -> DataFrame:
+    """File layout of a snapshot.
+
+    ``1``: one file (coalesce, no shuffle) for small tables. ``n``: ``n`` balanced files.
+    ``None``: files sized by adaptive execution (a rebalance to the advisory partition size), for
+    tables whose recent window is too large for a fixed number of writers.
+    """
+    if num_files is None:
+        return df.hint("rebalance")
     if num_files <= 1:
         return df.coalesce(1)
     return df.repartition(num_files)
 
 
-def overwrite_snapshot(df: DataFrame, path: str, num_files: int = 1) -> int:
+def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1) -> int:
     """Replace the folder ``path`` with the rows of ``df``; returns the rows written."""
     observed, obs = _observed(snapshot_layout(df, num_files), "snapshot")
     observed.write.mode("overwrite").parquet(path)

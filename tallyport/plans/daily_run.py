@@ -28,7 +28,7 @@ class TableSpec:
     source: str
     mode: str = "snapshot"          # "monthly" or "snapshot"
     time_col: str | None = None     # recent snapshot: keep rows from the metric cutoff on
-    num_files: int = 1
+    num_files: int | None = 1       # None: as many files as the data's size calls for
     required: bool = True
 
 

@@ -278,3 +278,22 @@ def test_large_month_is_split_over_several_files(spark, sf001, scratch):
     for p in result.periods:
         assert spark.read.parquet(*mans[p].paths).count() == mans[p].row_count
     assert sum(mans[p].row_count for p in result.periods) == result.rows
+
+
+def test_size_driven_snapshot_layout(spark, sf001, scratch):
+    table = spark.read.parquet(os.path.join(sf001, "node_timeline.parquet")).repartition(4)
+    s = make_settings(scratch)
+    spec = dr.TableSpec("node_timeline", "src.nodes", "snapshot", "start_time", None, True)
+    keys = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    previous = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        rows = dr.export_snapshot(table, spec, s)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    files = [f for f in os.listdir(s.table_path("node_timeline")) if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert spark.read.parquet(s.table_path("node_timeline")).count() == rows == dr.snapshot_rows(table, spec, s).count()
