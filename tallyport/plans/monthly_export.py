@@ -208,8 +208,19 @@ def read_listed_files(spark: SparkSession, table_root: str, paths: list[str], da
     return spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
 
 
+def read_published(spark: SparkSession, table_root: str, data_schema: StructType,
+                   periods: list[str] | None = None) -> DataFrame:
+    """The exported table as consumers must read it: exactly the files its manifests list.
+
+    A plain folder scan would also return the withdrawn files of tombstoned months and files no
+    manifest names; this reads only what the readable manifests (of ``periods``, or of every
+    month) list, with ``year`` and ``month`` as strings.
+    """
+    mans = read_manifests(spark, table_root, periods).where(F.col("readable"))
+    rows = mans.select(F.explode("paths").alias("p")).distinct().collect()
+    return read_listed_files(spark, table_root, sorted(r["p"] for r in rows), data_schema)
+
+
 def read_back_export(spark: SparkSession, result: MonthlyExportResult, data_schema: StructType) -> DataFrame:
     """Rows of the files listed by the manifests this export published (tombstones list none)."""
-    mans = read_manifests(spark, result.table_root, result.periods).where(F.col("readable"))
-    rows = mans.select(F.explode("paths").alias("p")).distinct().collect()
-    return read_listed_files(spark, result.table_root, sorted(r["p"] for r in rows), data_schema)
+    return read_published(spark, result.table_root, data_schema, result.periods)
