@@ -163,30 +163,64 @@ def export_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return result.summary
 
 
-def _snapshot_job(table: str):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        from tallyport.plans import daily_run as dr
-
-        spec = next(t for t in dr.DAILY_TABLES if t.output == table)
-        settings = run_settings(bucket=fresh_output_root(spark, f"snapshot-{table}"))
-        source = load(spark, folder, table)
-        dr.export_snapshot(source, spec, settings)
-        return spark.read.parquet(settings.table_path(table))
-    job.__name__ = f"{table}_snapshot"
-    job.__doc__ = f"Replace the tenant's copy of {table} and return the copy read back."
-    return job
-
-
-list_prices_snapshot = _snapshot_job("list_prices")
-clusters_snapshot = _snapshot_job("clusters")
-warehouses_snapshot = _snapshot_job("warehouses")
-jobs_snapshot = _snapshot_job("jobs")
-managed_etl_snapshot = _snapshot_job("pipelines")
-workspaces_snapshot = _snapshot_job("workspaces")
-node_timeline_recent_snapshot = _snapshot_job("node_timeline")
-warehouse_events_recent_snapshot = _snapshot_job("warehouse_events")
-job_run_timeline_recent_snapshot = _snapshot_job("job_run_timeline")
-query_history_recent_snapshot = _snapshot_job("query_history")
+def _snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Export one snapshot table of the daily run into a new root and read the copy back."""
+    from tallyport.plans import daily_run as dr
+
+    spec = next(t for t in dr.DAILY_TABLES if t.output == table)
+    settings = run_settings(bucket=fresh_output_root(spark, f"snapshot-{table}"))
+    dr.export_snapshot(load(spark, folder, table), spec, settings)
+    return spark.read.parquet(settings.table_path(table))
+
+
+def list_prices_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's full copy of the SKU price history; returns the copy read back."""
+    return _snapshot(spark, folder, "list_prices")
+
+
+def clusters_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's full copy of the cluster configuration history; returns the copy read back."""
+    return _snapshot(spark, folder, "clusters")
+
+
+def warehouses_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's full copy of the SQL warehouse configuration history; returns the copy read back."""
+    return _snapshot(spark, folder, "warehouses")
+
+
+def jobs_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's full copy of the job definition history; returns the copy read back."""
+    return _snapshot(spark, folder, "jobs")
+
+
+def managed_etl_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's full copy of the managed ETL pipeline definitions; returns the copy read back."""
+    return _snapshot(spark, folder, "pipelines")
+
+
+def workspaces_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's full copy of the workspace list with URLs; returns the copy read back."""
+    return _snapshot(spark, folder, "workspaces")
+
+
+def node_timeline_recent_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's copy of node utilisation with the last metric_lookback days; returns it read back."""
+    return _snapshot(spark, folder, "node_timeline")
+
+
+def warehouse_events_recent_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's copy of warehouse scaling events with the last metric_lookback days; returns it read back."""
+    return _snapshot(spark, folder, "warehouse_events")
+
+
+def job_run_timeline_recent_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's copy of the job run timeline with the last metric_lookback days; returns it read back."""
+    return _snapshot(spark, folder, "job_run_timeline")
+
+
+def query_history_recent_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the tenant's copy of the query history with the last metric_lookback days; returns it read back."""
+    return _snapshot(spark, folder, "query_history")
 
 
 def snapshot_readback_check(spark: SparkSession, folder: str) -> DataFrame:
