@@ -21,7 +21,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATA_FILES_TYPE = "array<struct<month:string,paths:array<string>,row_count:bigint>>"
-DATA_FILE_TYPE = "struct<month:string,paths:array<string>,row_count:bigint>"
 
 
 def data_file_entry(billing_period: Column, paths: Column, row_count: Column) -> Column:

@@ -85,9 +85,3 @@ def last_segment(path: str | Column) -> Column:
     """Last path segment, without the trailing ``/`` of a folder."""
     c = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(c, "([^/]+)/?$", 1)
-
-
-def parent_folder(path: str | Column) -> Column:
-    """Everything up to and including the last ``/`` of a file path."""
-    c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, "^(.*/)[^/]+$", 1)

@@ -67,7 +67,3 @@ def month_start_back(day: Column, months: int | Column) -> Column:
     """First day of the month ``months`` months before the month of ``day``."""
     n = F.lit(months) if isinstance(months, int) else months
     return F.add_months(F.trunc(day, "MM"), -n)
-
-
-def is_month_start(day: date) -> bool:
-    return day.day == 1

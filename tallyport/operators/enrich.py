@@ -108,6 +108,8 @@ def region_lookup(workspaces: DataFrame, overrides: DataFrame, key: str = WORKSP
         raise DuplicateLookupKeyError(f"workspace list repeats workspace ids: {listed}")
     schema = "_region_key string, _override_region string"
     if len(rows) > MAX_BROADCAST_ROWS:
+        # Too large to broadcast: check the whole list for duplicates, then join by shuffle.
+        assert_unique_workspaces(workspaces, key)
         return workspace_regions(workspaces, overrides, key)
     spark = workspaces.sparkSession
     return F.broadcast(spark.createDataFrame([(r["_region_key"], r["_override_region"]) for r in rows], schema))

@@ -17,7 +17,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.functions.periods import date_literal, instant_literal, period_key, period_start
+from tallyport.functions.periods import date_literal, instant_literal, period_key
 from tallyport.settings import month_start_back
 
 INGESTION_COL = "ingestion_date"
@@ -91,7 +91,7 @@ def month_ranges(periods: list[str]) -> list[tuple[date, date]]:
 def rows_in_periods(df: DataFrame, date_col: str, periods: list[str]) -> DataFrame:
     """Every row whose date falls in one of ``periods``, as date-range predicates Parquet can skip on."""
     if not periods:
-        return df.limit(0)
+        return df.where(F.lit(False))
     predicate = None
     for start, end in month_ranges(periods):
         term = (F.col(date_col) >= date_literal(start)) & (F.col(date_col) < date_literal(end))
@@ -130,9 +130,3 @@ def date_anomalies(df: DataFrame, date_col: str, as_of_day: date,
                .when(F.col(date_col) > date_literal(as_of_day), F.lit("future_date")))
     return (df.select(id_col, date_col, ingestion_col, anomaly.alias("anomaly"))
             .where(F.col("anomaly").isNotNull()))
-
-
-def month_bounds(period_col: str = "billing_period"):
-    """First day of a period and the first day of the next one."""
-    start = period_start(period_col)
-    return start, F.add_months(start, 1)

@@ -60,15 +60,6 @@ def overwrite_months(df: DataFrame, table_root: str, max_records_per_file: int |
     return WriteResult(rows=int(m.get("rows", 0)), periods=sorted(m.get("periods", []) or []))
 
 
-def append_months(df: DataFrame, table_root: str) -> WriteResult:
-    """Add the rows of ``df`` to their month partitions without touching existing files."""
-    period = F.concat_ws("-", F.col("year"), F.col("month"))
-    observed, obs = _observed(cluster_by_month(df), "append", F.collect_set(period).alias("periods"))
-    observed.write.mode("append").partitionBy("year", "month").parquet(table_root)
-    m = _metrics(obs)
-    return WriteResult(rows=int(m.get("rows", 0)), periods=sorted(m.get("periods", []) or []))
-
-
 def snapshot_layout(df: DataFrame, num_files: int | None) -> DataFrame:
     """File layout of a snapshot.
 
