@@ -79,3 +79,15 @@ def test_default_region_expression(spark):
     rows = spark.createDataFrame([("aws:us-east-1:7c1e",), ("nocolon",), (None,)], "id string")
     got = [r[0] for r in rows.select(default_region("id")).collect()]
     assert got == ["us-east-1", None, None]
+
+
+def test_shuffle_join_fallback_gives_same_regions(spark, monkeypatch):
+    fact, workspaces = small_inputs(spark)
+    overrides = {"https://a": "eu-west-1"}
+    broadcast = sorted(enrich.attach_region(fact, workspaces, overrides, "us-east-1").collect())
+    monkeypatch.setattr(enrich, "MAX_BROADCAST_ROWS", 0)
+    shuffled = sorted(enrich.attach_region(fact, workspaces, overrides, "us-east-1").collect())
+    assert shuffled == broadcast
+    dup = workspaces.unionByName(workspaces.where(F.col("workspace_id") == "2"))
+    with pytest.raises(enrich.DuplicateLookupKeyError):
+        enrich.attach_region(fact, dup, overrides, "us-east-1")
