@@ -297,3 +297,14 @@ def test_size_driven_snapshot_layout(spark, sf001, scratch):
     files = [f for f in os.listdir(s.table_path("node_timeline")) if f.endswith(".parquet")]
     assert len(files) > 1
     assert spark.read.parquet(s.table_path("node_timeline")).count() == rows == dr.snapshot_rows(table, spec, s).count()
+
+
+def test_missing_root_is_empty_but_other_listing_errors_fail(spark, source, workspaces, scratch):
+    assert list_export_tree(spark, os.path.join(scratch, "never-written")).count() == 0
+    with pytest.raises(Exception):
+        list_export_tree(spark, "nosuchfs://bucket/tree").count()
+    bad = make_settings("nosuchfs://bucket")
+    tables = [dr.TableSpec("billing_usage", "src.billing", "monthly", "usage_date", 1, True)]
+    run = dr.run_daily_export(spark, bad, lambda spec: source, lambda: workspaces, tables)
+    assert run.status == "FAILED"
+    assert run.audit.first().outcome == "failed"
