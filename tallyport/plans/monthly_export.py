@@ -94,19 +94,14 @@ def month_folder(table_root: str, period: str) -> str:
 
 
 def month_manifest_documents(spark: SparkSession, table_root: str, periods: list[str],
-                             settings: ExportSettings, table: str, date_col: str = DATE_COL,
-                             recursive: bool = False) -> DataFrame:
+                             settings: ExportSettings, table: str, date_col: str = DATE_COL) -> DataFrame:
     """``(path, text)`` of one manifest per written month, computed from the committed files.
 
-    Only the written months' folders are read (with ``recursive``, their sub-folders too), and only
-    the date column plus each row's file path.
+    Only the written months' folders are read, and only the date column plus each row's file path.
     """
     if not periods:
         return spark.createDataFrame([], "path string, text string")
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    files = (reader.parquet(*[month_folder(table_root, p) for p in periods])
+    files = (spark.read.option("pathGlobFilter", "*.parquet").parquet(*[month_folder(table_root, p) for p in periods])
              .select(date_col, F.col("_metadata.file_path").alias("_file")))
     stats = (files.groupBy(period_key(date_col).alias("billing_period"))
              .agg(F.count(F.lit(1)).alias("row_count"),
