@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyport.operators import fingerprint
@@ -24,7 +24,7 @@ def canon(row):
     return (k, n, None if tags is None else tuple(sorted(tags.items())), s)
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None)
 @given(left=st.lists(values, max_size=8), right=st.lists(values, max_size=8))
 def test_fingerprint_equals_multiset_equality(spark, left, right):
     a = spark.createDataFrame(left, SCHEMA)

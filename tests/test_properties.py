@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, timedelta
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyport.operators import enrich, selection
@@ -22,7 +22,7 @@ rows = st.lists(st.tuples(
 ), max_size=25)
 month_starts = st.sampled_from([date(2025, m, 1) for m in (8, 9, 10, 11, 12)])
 lookbacks = st.one_of(st.none(), st.integers(0, 60).map(lambda d: date(2025, 12, 20) - timedelta(days=d)))
-PROPS = settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+PROPS = settings(max_examples=20, deadline=None)
 
 
 def month(d):
