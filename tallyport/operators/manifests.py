@@ -80,3 +80,24 @@ def unlisted_month_files(listing: DataFrame, root: str | None = None) -> DataFra
     return (parquet.join(published, FOLDER_KEY, "left_semi")
             .join(named, FOLDER_KEY + ["path"], "left_anti")
             .select("path"))
+
+
+def stale_month_files(listing: DataFrame, root: str | None = None) -> DataFrame:
+    """Parquet files in months with a readable manifest that the manifest does not name.
+
+    ``reason`` is 'tombstoned' when the month's manifest is a tombstone (its old files were
+    withdrawn) and 'unlisted' otherwise. Months without a manifest are left out: the next run may
+    still complete them. Consumers that follow manifests never read these files, so they are
+    candidates for cleanup.
+    """
+    parquet = (month_folder_files(listing, root).where(is_parquet())
+               .select(*FOLDER_KEY, "path", "size", "modification_time"))
+    published = (manifest_rows(listing, root).where("readable")
+                 .select(*FOLDER_KEY, F.coalesce("is_tombstone", F.lit(False)).alias("_tombstone")))
+    named = manifest_data_paths(listing, root).select(*FOLDER_KEY, F.col("data_path").alias("path"))
+    stale = (parquet.join(published, FOLDER_KEY, "inner")
+             .join(named, FOLDER_KEY + ["path"], "left_anti"))
+    return stale.select("org", "cloud", "table_name",
+                        period_from_parts(F.col("year"), F.col("month")).alias("billing_period"),
+                        "path", "size", "modification_time",
+                        F.when(F.col("_tombstone"), F.lit("tombstoned")).otherwise(F.lit("unlisted")).alias("reason"))

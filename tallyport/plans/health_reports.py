@@ -4,6 +4,7 @@
   rewrite (and why) and which it will tombstone, with row counts, without writing anything.
 * ``tenant_export_health`` is one row per tenant summarising the state of its tree: last clean
   run, watermark and lag, and counts of every kind of inconsistency the tree reports find.
+* ``stale_month_files`` lists the Parquet files consumers never load, as cleanup candidates.
 """
 
 from __future__ import annotations
@@ -80,7 +81,12 @@ def tenant_export_health(spark: SparkSession, folder: str) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-# DuckDB statements for the two reports, built from the tree and billing statements they combine
+def stale_month_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parquet files no readable manifest names (withdrawn or unlisted), with size and age: cleanup candidates."""
+    return manifests.stale_month_files(load(spark, folder, "export_files"), ROOT)
+
+
+# DuckDB statements for the reports, built from the tree and billing statements they combine
 # (tenant org=1/aws, run of 2025-12-20, cutoff 2025-11-01).
 DAILY_EXPORT_PREVIEW_SQL = f"""
 SELECT billing_period, 'export' AS action,
@@ -110,3 +116,15 @@ FROM w
 LEFT JOIN runs USING (org, cloud) LEFT JOIN invalid USING (org, cloud) LEFT JOIN nomanifest USING (org, cloud)
 LEFT JOIN missing USING (org, cloud) LEFT JOIN unlisted USING (org, cloud)
 """
+
+STALE_MONTH_FILES_SQL = f"""
+WITH files AS ({tree_reports.MONTH_FILES_SQL}),
+pub AS (SELECT org, cloud, table_name, year, month, is_tombstone FROM ({tree_reports.PUBLISHED_MANIFESTS_SQL})),
+named AS ({tree_reports.MANIFEST_PATHS_SQL})
+SELECT f.org, f.cloud, f.table_name, f.year || '-' || f.month AS billing_period, f.path, f.size,
+       f.modification_time, CASE WHEN p.is_tombstone THEN 'tombstoned' ELSE 'unlisted' END AS reason
+FROM files f JOIN pub p USING (org, cloud, table_name, year, month)
+WHERE f.file_name LIKE '%.parquet'
+  AND NOT EXISTS (SELECT 1 FROM named n WHERE n.org = f.org AND n.cloud = f.cloud AND n.table_name = f.table_name
+                  AND n.year = f.year AND n.month = f.month AND n.data_path = f.path)
+"""
