@@ -219,3 +219,22 @@ def read_published(spark: SparkSession, table_root: str, data_schema: StructType
 def read_back_export(spark: SparkSession, result: MonthlyExportResult, data_schema: StructType) -> DataFrame:
     """Rows of the files listed by the manifests this export published (tombstones list none)."""
     return read_published(spark, result.table_root, data_schema, result.periods)
+
+
+def read_published_tree(spark: SparkSession, bucket: str, data_schema: StructType,
+                        table: str = "billing_usage") -> DataFrame:
+    """Every tenant's published rows of ``table`` under ``bucket``, with the path segments as columns.
+
+    Files come from the tenants' readable manifests only. ``org``, ``cloud``, ``source``, ``table``,
+    ``year`` and ``month`` are read back from the Hive-style folders as strings.
+    """
+    root = bucket.rstrip("/")
+    listing = list_export_tree(spark, root)
+    mans = manifests.manifest_rows(listing, None, table).where(F.col("readable"))
+    paths = sorted(r["p"] for r in mans.select(F.explode("paths").alias("p")).distinct().collect())
+    segments = [StructField(name, StringType()) for name in ("org", "cloud", "source", "table", "year", "month")]
+    fields = [f for f in data_schema.fields if f.name not in {s.name for s in segments}]
+    schema = StructType(fields + segments)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)

@@ -308,3 +308,16 @@ def test_missing_root_is_empty_but_other_listing_errors_fail(spark, source, work
     run = dr.run_daily_export(spark, bad, lambda spec: source, lambda: workspaces, tables)
     assert run.status == "FAILED"
     assert run.audit.first().outcome == "failed"
+
+
+def test_published_tree_reads_tenants_back(spark, source, workspaces, scratch):
+    a = make_settings(scratch, org="1")
+    b = make_settings(scratch, org="07", cloud="gcp")
+    me.export_monthly(spark, source, workspaces, a)
+    me.export_monthly(spark, source.where(F.col("record_id") != "r1"), workspaces, b)
+    tree = me.read_published_tree(spark, scratch, source.schema.add("region", "string"))
+    counts = {(r.org, r.cloud, r.table, r.year, r.month): r[5] for r in
+              tree.groupBy("org", "cloud", "table", "year", "month").count().collect()}
+    assert counts[("1", "aws", "billing_usage", "2025", "12")] == 1
+    assert ("07", "gcp", "billing_usage", "2025", "12") not in counts
+    assert counts[("07", "gcp", "billing_usage", "2025", "11")] == 2
