@@ -83,12 +83,25 @@ def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1) -> i
 
 # ---- exact-name documents ---------------------------------------------------------------------
 
+# Hadoop URI schemes and the scheme pyarrow uses for the same storage.
+HADOOP_TO_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gcs": "gs"}
+
+
+def arrow_uri(path: str) -> str:
+    """``path`` as pyarrow expects it: ``file:/x`` -> ``file:///x``, ``s3a://b/k`` -> ``s3://b/k``."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    scheme, sep, rest = path.partition("://")
+    if sep and scheme in HADOOP_TO_ARROW_SCHEMES:
+        return f"{HADOOP_TO_ARROW_SCHEMES[scheme]}://{rest}"
+    return path
+
+
 def open_filesystem(path: str):
     """A ``pyarrow.fs`` filesystem and the path inside it for a URI or local path."""
     import pyarrow.fs as pafs
 
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
+    path = arrow_uri(path)
     if "://" not in path:
         return pafs.LocalFileSystem(), path
     return pafs.FileSystem.from_uri(path)

@@ -67,3 +67,13 @@ def test_month_folder_fields(spark):
     out = df.select(P.folder_month_start(y, m).alias("start"), P.two_digit_month(m).alias("mm")).collect()
     assert [str(r.start) if r.start else None for r in out] == ["2025-03-01", None, None, None, None]
     assert out[0].mm == "03"
+
+
+def test_arrow_uris():
+    from tallyport.operators.sinks import arrow_uri
+
+    assert arrow_uri("file:/tmp/x/manifest.json") == "file:///tmp/x/manifest.json"
+    assert arrow_uri("file:///tmp/x") == "file:///tmp/x"
+    assert arrow_uri("s3a://bucket/org=1/_SUCCESS") == "s3://bucket/org=1/_SUCCESS"
+    assert arrow_uri("gs://bucket/k") == "gs://bucket/k"
+    assert arrow_uri("/tmp/plain") == "/tmp/plain"
