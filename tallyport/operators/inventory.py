@@ -126,7 +126,7 @@ def last_successful_runs(listing: DataFrame, root: str | None = None) -> DataFra
     return (listing.where(~F.col("is_dir"))
             .select(P.extract(p, rx, 1).alias("org"), P.extract(p, rx, 2).alias("cloud"),
                     F.substring_index(content, "\n", 1).alias("run_ts"),
-                    F.get_json_object(summary, "$.status").alias("status"))
+                    F.try_variant_get(F.try_parse_json(summary), "$.status", "string").alias("status"))
             .where(F.col("org") != ""))
 
 

@@ -77,3 +77,19 @@ def test_arrow_uris():
     assert arrow_uri("s3a://bucket/org=1/_SUCCESS") == "s3://bucket/org=1/_SUCCESS"
     assert arrow_uri("gs://bucket/k") == "gs://bucket/k"
     assert arrow_uri("/tmp/plain") == "/tmp/plain"
+
+
+def test_marker_status_needs_whole_json(spark):
+    from tallyport.operators.inventory import last_successful_runs
+
+    base = "s3://r/org=1/cloud=aws/source=system_tables/_SUCCESS"
+    # Made-up run markers for the test: a whole one, a cut-off one and one without a summary.
+    rows = [(base, "2025-12-19T01:00:00Z\n{\"status\": \"SUCCESS\", \"org\": \"1\"}"),
+            (base.replace("org=1", "org=2"), "2025-12-19T01:00:00Z\n{\"status\": \"SUCCESS\", \"org\""),
+            (base.replace("org=1", "org=3"), "2025-12-18T01:00:00Z")]
+    listing = spark.createDataFrame([(p, "_SUCCESS", 1, None, False, c) for p, c in rows],
+                                    "path string, name string, size bigint, modification_time timestamp, "
+                                    "is_dir boolean, content string")
+    got = {r.org: (r.run_ts, r.status) for r in last_successful_runs(listing, "s3://r").collect()}
+    assert got == {"1": ("2025-12-19T01:00:00Z", "SUCCESS"), "2": ("2025-12-19T01:00:00Z", None),
+                   "3": ("2025-12-18T01:00:00Z", None)}
