@@ -91,3 +91,10 @@ def test_shuffle_join_fallback_gives_same_regions(spark, monkeypatch):
     dup = workspaces.unionByName(workspaces.where(F.col("workspace_id") == "2"))
     with pytest.raises(enrich.DuplicateLookupKeyError):
         enrich.attach_region(fact, dup, overrides, "us-east-1")
+
+
+def test_fact_without_workspace_column_gets_default(spark):
+    fact, workspaces = small_inputs(spark)
+    out = enrich.attach_region(fact.drop("workspace_id"), workspaces, {"https://a": "eu-west-1"}, "us-east-1")
+    assert out.columns == ["record_id", "region"]
+    assert {r.region for r in out.collect()} == {"us-east-1"}
