@@ -160,10 +160,12 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
     enriched = enrich.attach_region(selected, workspaces, settings.region_overrides, settings.region())
     written = sinks.overwrite_months(period_columns(enriched, date_col), table_root, max_records_per_file)
 
-    sinks.write_documents(month_manifest_documents(spark, table_root, written.periods, settings, table, date_col))
+    # Manifests of the written months and tombstones of the retracted ones, in one job after the data.
     retracted = retracted_months(state, cutoff, written.periods)
+    documents = month_manifest_documents(spark, table_root, written.periods, settings, table, date_col)
     if retracted:
-        sinks.write_documents(tombstone_documents(spark, table_root, retracted, settings, table))
+        documents = documents.unionByName(tombstone_documents(spark, table_root, retracted, settings, table))
+    sinks.write_documents(documents)
     return MonthlyExportResult(table_root=table_root, cutoff=cutoff, cutoff_mode=mode,
                                correction_cutoff=settings.correction_cutoff, rows=written.rows,
                                periods=written.periods, retracted=retracted)
