@@ -88,15 +88,18 @@ def month_ranges(periods: list[str]) -> list[tuple[date, date]]:
     return ranges
 
 
-def rows_in_periods(df: DataFrame, date_col: str, periods: list[str]) -> DataFrame:
-    """Every row whose date falls in one of ``periods``, as date-range predicates Parquet can skip on."""
-    if not periods:
-        return df.where(F.lit(False))
+def period_predicate(date_col: str, periods: list[str]):
+    """True for dates in one of ``periods``: merged date ranges that Parquet row groups can skip on."""
     predicate = None
     for start, end in month_ranges(periods):
         term = (F.col(date_col) >= date_literal(start)) & (F.col(date_col) < date_literal(end))
         predicate = term if predicate is None else (predicate | term)
-    return df.where(predicate)
+    return F.lit(False) if predicate is None else predicate
+
+
+def rows_in_periods(df: DataFrame, date_col: str, periods: list[str]) -> DataFrame:
+    """Every row whose date falls in one of ``periods``."""
+    return df.where(period_predicate(date_col, periods))
 
 
 def select_with_corrections(df: DataFrame, date_col: str, cutoff: date,
@@ -104,9 +107,11 @@ def select_with_corrections(df: DataFrame, date_col: str, cutoff: date,
                             prune_scan: bool = True) -> DataFrame:
     """Window rows plus every row of each corrected older month, as one lazy DataFrame.
 
-    With ``prune_scan`` the (calendar-bounded) list of corrected months is resolved first and
-    turned into date ranges, so the corrected-month branch reads only those months' row groups
-    instead of scanning all history; without it the branch is a broadcast left semi-join.
+    With ``prune_scan`` the (calendar-bounded) list of corrected months is resolved first, and the
+    selection is one scan whose pushed-down predicate is "on or after the cutoff, or inside a
+    corrected month's date range": Parquet skips every other row group and the source is read
+    once. Without it, the corrected months are a broadcast left semi-join unioned with the window
+    rows; both forms return the same rows because the two parts are disjoint.
     """
     require_month_start(cutoff)
     window = cutoff_filter(df, date_col, cutoff)
@@ -117,10 +122,8 @@ def select_with_corrections(df: DataFrame, date_col: str, cutoff: date,
         periods = sorted(r["billing_period"] for r in months.collect())
         if not periods:
             return window
-        corrected = rows_in_periods(df, date_col, periods)
-    else:
-        corrected = corrected_month_rows(df, months, date_col)
-    return window.unionByName(corrected)
+        return df.where((F.col(date_col) >= date_literal(cutoff)) | period_predicate(date_col, periods))
+    return window.unionByName(corrected_month_rows(df, months, date_col))
 
 
 def date_anomalies(df: DataFrame, date_col: str, as_of_day: date,
