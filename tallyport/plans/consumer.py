@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyport.functions.periods import period_key
 from tallyport.operators.sinks import open_filesystem
 from tallyport.plans import monthly_export as me
 
@@ -70,15 +71,16 @@ def sync_consumer(spark: SparkSession, table_root: str, consumer_root: str, data
     plan = mans.join(held, "billing_period", "left")
     changed = plan.where(F.col("previous_assembly_id").isNull()
                          | (F.col("previous_assembly_id") != F.col("assembly_id")))
-    # Month and file lists are bounded by the calendar and the files per month.
-    to_load = changed.select("billing_period", "assembly_id", F.explode("paths").alias("_file")).collect()
-    paths = sorted({r["_file"] for r in to_load})
+    # The file list is what Spark's reader needs anyway; the version of each row is joined by its
+    # month, a lookup bounded by the calendar.
+    to_load = changed.where(F.size("paths") > 0).select("billing_period", "assembly_id", "paths").collect()
+    paths = sorted({p for r in to_load for p in r["paths"]})
     if paths:
-        version_of_file = spark.createDataFrame([(r["_file"], r["billing_period"], r["assembly_id"]) for r in to_load],
-                                                "_file string, billing_period string, assembly_id string")
+        versions_by_month = spark.createDataFrame([(r["billing_period"], r["assembly_id"]) for r in to_load],
+                                                  "billing_period string, assembly_id string")
         rows = (spark.read.schema(data_schema).parquet(*paths)
-                .withColumn("_file", F.col("_metadata.file_path"))
-                .join(F.broadcast(version_of_file), "_file", "inner").drop("_file"))
+                .withColumn("billing_period", period_key(date_col))
+                .join(F.broadcast(versions_by_month), "billing_period", "inner"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("billing_period", "assembly_id").parquet(f"{consumer_root}/data"))
     versions = _read_or_empty(spark, f"{consumer_root}/_versions", VERSIONS_SCHEMA)
