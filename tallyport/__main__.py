@@ -13,16 +13,17 @@ import json
 import sys
 from datetime import datetime, timezone
 
-from tallyport.settings import ExportSettings, parse_instant, parse_region_overrides
+from tallyport.settings import ExportSettings, parse_instant
 
 
 def _settings(args) -> ExportSettings:
     as_of = parse_instant(args.as_of) if args.as_of else datetime.now(timezone.utc)
-    return ExportSettings(bucket=args.bucket, as_of=as_of, org=args.org, cloud=args.cloud, lookback=args.lookback,
-                          metric_lookback=args.metric_lookback, backfill_months=args.backfill_months,
-                          correction_lookback=args.correction_lookback,
-                          region_overrides=parse_region_overrides(args.region_overrides),
-                          catalog_id=args.catalog_id, default_region=args.default_region).validate()
+    return ExportSettings.from_text(bucket=args.bucket, as_of=as_of, org=args.org, cloud=args.cloud,
+                                    lookback=args.lookback, metric_lookback=args.metric_lookback,
+                                    backfill_months=args.backfill_months,
+                                    correction_lookback=args.correction_lookback,
+                                    workspace_region_map=args.region_overrides, catalog_id=args.catalog_id,
+                                    default_region=args.default_region)
 
 
 def _daily(spark, args) -> int:
@@ -58,10 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--org", default="1")
     daily.add_argument("--cloud", default="aws")
     daily.add_argument("--as-of", help="run time, ISO-8601 (default: now, UTC)")
-    daily.add_argument("--lookback", type=int, default=3)
-    daily.add_argument("--metric-lookback", type=int, default=30)
-    daily.add_argument("--backfill-months", type=int, default=0)
-    daily.add_argument("--correction-lookback", type=int, default=7)
+    daily.add_argument("--lookback", default="3")
+    daily.add_argument("--metric-lookback", default="30")
+    daily.add_argument("--backfill-months", default="0")
+    daily.add_argument("--correction-lookback", default="7")
     daily.add_argument("--region-overrides", default="{}", help='JSON object {"<workspace url>": "<region>"}')
     daily.add_argument("--catalog-id", help="cloud:region:id; its region is the default")
     daily.add_argument("--default-region")

@@ -26,10 +26,6 @@ def parse_instant(text: str) -> datetime:
     return to_utc(datetime.fromisoformat(text.replace("Z", "+00:00")))
 
 
-def month_start(day: date) -> date:
-    return day.replace(day=1)
-
-
 def month_start_back(day: date, months: int) -> date:
     """First day of the month ``months`` calendar months before the month of ``day``."""
     index = day.year * 12 + (day.month - 1) - months
@@ -79,6 +75,29 @@ class ExportSettings:
         object.__setattr__(self, "as_of", to_utc(self.as_of))
         object.__setattr__(self, "region_overrides", dict(self.region_overrides))
 
+    @classmethod
+    def from_text(cls, *, bucket: str, as_of: datetime, org: str = "1", cloud: str = "aws", lookback: str = "3",
+                  metric_lookback: str = "30", backfill_months: str = "", correction_lookback: str = "7",
+                  workspace_region_map: str = "{}", catalog_id: str | None = None,
+                  default_region: str | None = None) -> "ExportSettings":
+        """Settings from text parameters as a job scheduler passes them, then validated.
+
+        Values are stripped; a blank ``backfill_months`` or ``correction_lookback`` means 0; the
+        region map is a JSON object (anything else means no overrides).
+        """
+        def number(text: str, blank_is_zero: bool = False) -> int:
+            text = (text or "").strip()
+            if not text and blank_is_zero:
+                return 0
+            return int(text)
+
+        return cls(bucket=bucket, as_of=as_of, org=org, cloud=cloud, lookback=number(lookback),
+                   metric_lookback=number(metric_lookback),
+                   backfill_months=number(backfill_months, blank_is_zero=True),
+                   correction_lookback=number(correction_lookback, blank_is_zero=True),
+                   region_overrides=parse_region_overrides(workspace_region_map),
+                   catalog_id=catalog_id, default_region=default_region).validate()
+
     def validate(self) -> "ExportSettings":
         """Fail fast, before any table is read, on a parameter the export cannot honour."""
         problems = []

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import pytest
+
 from tallyport.operators.selection import month_ranges
 from tallyport.settings import ExportSettings, month_start_back, parse_instant, parse_region_overrides
 
@@ -35,3 +37,14 @@ def test_derived_dates_and_paths():
     local = ExportSettings(bucket="/x", as_of=datetime(2025, 12, 20, 23, 30, tzinfo=timezone.utc).astimezone(
         timezone.utc), default_region="eu-west-1")
     assert local.today == date(2025, 12, 20) and local.region() == "eu-west-1"
+
+
+def test_text_parameters():
+    as_of = parse_instant("2025-12-20T00:00:00Z")
+    s = ExportSettings.from_text(bucket=" s3a://b/ ", as_of=as_of, org=" 1 ", cloud=" GCP ", lookback=" 3 ",
+                                 backfill_months="", correction_lookback=" ", workspace_region_map="{oops",
+                                 catalog_id="gcp:europe-west1:x")
+    assert (s.bucket, s.org, s.cloud) == ("s3a://b", "1", "gcp")
+    assert (s.backfill_months, s.correction_lookback, s.region_overrides) == (0, 0, {})
+    with pytest.raises(ValueError):
+        ExportSettings.from_text(bucket="b", as_of=as_of, lookback="0", catalog_id="aws:us-east-1:x")
