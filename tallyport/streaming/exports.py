@@ -38,8 +38,12 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
     return reader.parquet(folder)
 
 
-def _trigger(writer, once: bool):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+DEFAULT_INTERVAL = "15 minutes"
+
+
+def _trigger(writer, once: bool, interval: str = DEFAULT_INTERVAL):
+    """Process what is available and stop, or run continuously every ``interval``."""
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
 
 
 # ---- billing month partitions with manifests --------------------------------------------------
@@ -118,11 +122,14 @@ def month_batch_writer(table_root: str, settings: ExportSettings, table: str, da
 
 def start_billing_stream(source: DataFrame, workspaces: DataFrame | None, settings: ExportSettings,
                          checkpoint: str, *, table: str = "billing_usage", date_col: str = "usage_date",
-                         once: bool = True) -> StreamingQuery:
+                         once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Start the continuous billing export into ``settings.table_path(table)``.
 
     Rows without an event date are dropped; every other row is exported, with ``region`` (a
-    stream-static broadcast join) and its month partition.
+    stream-static broadcast join) and its month partition. Each micro-batch adds files and a
+    manifest entry to the months it touches; the monthly export compacts a month when it rewrites
+    it (its dynamic overwrite replaces the batch folders with whole-month files and a one-entry
+    manifest, which later batches extend).
     """
     settings.validate()
     spark = source.sparkSession
@@ -132,7 +139,7 @@ def start_billing_stream(source: DataFrame, workspaces: DataFrame | None, settin
     writer = (enriched.writeStream.queryName(f"export-{table}-{settings.org}-{settings.cloud}")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(month_batch_writer(settings.table_path(table), settings, table, date_col)))
-    return _trigger(writer, once).start()
+    return _trigger(writer, once, interval).start()
 
 
 def read_stream_export(spark: SparkSession, table_root: str, data_schema: StructType,
@@ -149,12 +156,12 @@ def read_stream_export(spark: SparkSession, table_root: str, data_schema: Struct
 # ---- recent rows through the file sink ---------------------------------------------------------
 
 def start_recent_append(source: DataFrame, path: str, checkpoint: str, time_col: str, cutoff: datetime,
-                        once: bool = True) -> StreamingQuery:
+                        once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append the rows whose ``time_col`` is at or after ``cutoff`` to the Parquet folder ``path``."""
     recent = selection.recency_filter(source, time_col, cutoff)
     writer = (recent.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, once).start()
+    return _trigger(writer, once, interval).start()
 
 
 # ---- per-month aggregates in streaming state ----------------------------------------------------
@@ -182,7 +189,8 @@ def late_arrivals_aggregate(source: DataFrame, date_col: str = "usage_date",
                  F.max(ingestion_col).alias("newest_ingestion")))
 
 
-def start_result_table(aggregate: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_result_table(aggregate: DataFrame, path: str, checkpoint: str, once: bool = True,
+                       interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Keep ``path`` equal to the full result of a streaming aggregate (complete output mode).
 
     The result has one row per calendar month, so rewriting it whole after each micro-batch is
@@ -193,4 +201,4 @@ def start_result_table(aggregate: DataFrame, path: str, checkpoint: str, once: b
 
     writer = (aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(replace))
-    return _trigger(writer, once).start()
+    return _trigger(writer, once, interval).start()
