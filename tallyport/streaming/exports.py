@@ -8,9 +8,10 @@
   offsets every input row lands exactly once, across stops and restarts.
 * ``start_recent_append`` appends rows at or after a recency cutoff through Spark's Parquet file
   sink, whose commit log gives exactly-once output.
-* ``start_monthly_stats`` and ``start_late_arrivals`` keep per-month aggregates in streaming state
-  (keyed by calendar month, so the state is bounded by the calendar, not by the data) and replace
-  a small result folder with the full result table after every micro-batch.
+* ``monthly_stats_aggregate`` and ``late_arrivals_aggregate`` are per-month aggregates kept in
+  streaming state (keyed by calendar month, so the state is bounded by the calendar, not by the
+  data); ``start_result_table`` replaces a small result folder with the full result table after
+  every micro-batch.
 """
 
 from __future__ import annotations
