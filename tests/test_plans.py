@@ -47,3 +47,22 @@ def test_tenant_listing_filter_is_pushed(spark, sf001):
     plan = plan_text(listing.where(F.col("path").startswith("s3://billing-exports-demo/org=1/cloud=aws/")))
     assert "StringStartsWith(path,s3://billing-exports-demo/org=1/cloud=aws/)" in plan
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def _partial_before_exchange(plan: str) -> bool:
+    """True when a map-side (partial) aggregate feeds the first hash exchange."""
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return any("HashAggregate" in line and "partial_" in line for line in lines[exchange + 1:])
+
+
+def test_hot_keys_are_pre_aggregated(spark, sf001):
+    from tallyport.functions.periods import period_key
+    from tallyport.operators import fingerprint
+    from tallyport.plans import billing_reports, region_reports
+
+    assert _partial_before_exchange(plan_text(billing_reports.monthly_stats(spark, sf001)))
+    assert _partial_before_exchange(plan_text(region_reports.unknown_workspace_rows(spark, sf001)))
+    source = context.load(spark, sf001, "billing_usage")
+    fp = fingerprint.fingerprint(source.withColumn("p", period_key("usage_date")), "p")
+    assert _partial_before_exchange(plan_text(fp))
