@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -93,8 +94,14 @@ def month_folder(table_root: str, period: str) -> str:
     return f"{table_root}/year={period[:4]}/month={period[5:7]}"
 
 
+def new_assembly_id() -> Column:
+    """A new random id per manifest row (every rewrite gets a new one)."""
+    return F.expr("uuid()")
+
+
 def month_manifest_documents(spark: SparkSession, table_root: str, periods: list[str],
-                             settings: ExportSettings, table: str, date_col: str = DATE_COL) -> DataFrame:
+                             settings: ExportSettings, table: str, date_col: str = DATE_COL,
+                             assembly_id: Callable[[], Column] = new_assembly_id) -> DataFrame:
     """``(path, text)`` of one manifest per written month, computed from the committed files.
 
     Only the written months' folders are read, and only the date column plus each row's file path.
@@ -111,20 +118,21 @@ def month_manifest_documents(spark: SparkSession, table_root: str, periods: list
     return stats.select(
         F.concat(F.lit(table_root + "/year="), F.substring("billing_period", 1, 4), F.lit("/month="),
                  F.substring("billing_period", 6, 2), F.lit("/manifest.json")).alias("path"),
-        manifest_document(F.expr("uuid()"), F.col("billing_period"), F.lit(table), F.lit(settings.run_ts),
+        manifest_document(assembly_id(), F.col("billing_period"), F.lit(table), F.lit(settings.run_ts),
                           F.lit(settings.lookback), F.col("date_from"), F.col("date_to"),
                           F.col("row_count"), F.col("paths")).alias("text"))
 
 
 def tombstone_documents(spark: SparkSession, table_root: str, periods: list[str],
-                        settings: ExportSettings, table: str) -> DataFrame:
+                        settings: ExportSettings, table: str,
+                        assembly_id: Callable[[], Column] = new_assembly_id) -> DataFrame:
     """``(path, text)`` of an empty manifest, with a new id, for each retracted month."""
     months = spark.createDataFrame([(p,) for p in periods], "billing_period string")
     first_day = F.concat(F.col("billing_period"), F.lit("-01"))
     return months.select(
         F.concat(F.lit(table_root + "/year="), F.substring("billing_period", 1, 4), F.lit("/month="),
                  F.substring("billing_period", 6, 2), F.lit("/manifest.json")).alias("path"),
-        manifest_document(F.expr("uuid()"), F.col("billing_period"), F.lit(table), F.lit(settings.run_ts),
+        manifest_document(assembly_id(), F.col("billing_period"), F.lit(table), F.lit(settings.run_ts),
                           F.lit(settings.lookback), first_day, first_day, F.lit(0).cast("bigint"),
                           F.array().cast("array<string>")).alias("text"))
 
@@ -139,11 +147,15 @@ def retracted_months(state: TreeState, cutoff: date, written: list[str]) -> list
 def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame | None,
                    settings: ExportSettings, *, table: str = "billing_usage", date_col: str = DATE_COL,
                    existing_listing: DataFrame | None = None, existing_root: str | None = None,
-                   max_records_per_file: int | None = None) -> MonthlyExportResult:
+                   max_records_per_file: int | None = None, correction_cutoff: date | None = None,
+                   assembly_id: Callable[[], Column] = new_assembly_id) -> MonthlyExportResult:
     """Run one incremental monthly export of ``source`` into ``settings.table_path(table)``.
 
     ``existing_listing``/``existing_root`` describe the already published tree used to find the
     watermark and the retracted months; by default the output tree itself is listed.
+    ``correction_cutoff`` replaces the one derived from ``correction_lookback`` (for instance the
+    day of the last clean run, after an outage longer than the lookback). ``assembly_id`` builds
+    the manifest ids (new random ones by default).
     """
     settings.validate()
     table_root = settings.table_path(table)
@@ -156,18 +168,20 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
     cutoff, mode = export_window(settings, state.watermark)
     selection.require_month_start(cutoff)
 
-    selected = selection.select_with_corrections(source, date_col, cutoff, settings.correction_cutoff)
+    corrections_from = correction_cutoff or settings.correction_cutoff
+    selected = selection.select_with_corrections(source, date_col, cutoff, corrections_from)
     enriched = enrich.attach_region(selected, workspaces, settings.region_overrides, settings.region())
     written = sinks.overwrite_months(period_columns(enriched, date_col), table_root, max_records_per_file)
 
     # Manifests of the written months and tombstones of the retracted ones, in one job after the data.
     retracted = retracted_months(state, cutoff, written.periods)
-    documents = month_manifest_documents(spark, table_root, written.periods, settings, table, date_col)
+    documents = month_manifest_documents(spark, table_root, written.periods, settings, table, date_col, assembly_id)
     if retracted:
-        documents = documents.unionByName(tombstone_documents(spark, table_root, retracted, settings, table))
+        documents = documents.unionByName(tombstone_documents(spark, table_root, retracted, settings, table,
+                                                              assembly_id))
     sinks.write_documents(documents)
     return MonthlyExportResult(table_root=table_root, cutoff=cutoff, cutoff_mode=mode,
-                               correction_cutoff=settings.correction_cutoff, rows=written.rows,
+                               correction_cutoff=corrections_from, rows=written.rows,
                                periods=written.periods, retracted=retracted)
 
 

@@ -321,3 +321,13 @@ def test_published_tree_reads_tenants_back(spark, source, workspaces, scratch):
     assert counts[("1", "aws", "billing_usage", "2025", "12")] == 1
     assert ("07", "gcp", "billing_usage", "2025", "12") not in counts
     assert counts[("07", "gcp", "billing_usage", "2025", "11")] == 2
+
+
+def test_explicit_correction_cutoff_and_ids(spark, source, workspaces, scratch):
+    s = make_settings(scratch)
+    # An outage longer than the lookback: corrections since December 1 are still caught.
+    result = me.export_monthly(spark, source, workspaces, s, correction_cutoff=date(2025, 12, 1),
+                               assembly_id=lambda: F.concat(F.lit("run-"), F.col("billing_period")))
+    assert result.periods == ["2025-09", "2025-10", "2025-11", "2025-12", "2026-02"]
+    ids = {p: m.assembly_id for p, m in manifests(spark, s).items()}
+    assert ids["2025-09"] == "run-2025-09"
