@@ -36,7 +36,8 @@ def _daily(spark, args) -> int:
         return read_table(spark, table_in_folder(args.tables, name) if args.tables else catalog_name)
 
     result = run_daily_export(spark, settings, read=lambda spec: source(spec.output, spec.source),
-                              workspaces=lambda: source("workspaces", "system.access.workspaces_latest"))
+                              workspaces=lambda: source("workspaces", "system.access.workspaces_latest"),
+                              corrections_since_last_run=args.corrections_since_last_run)
     for row in result.audit.collect():
         print(json.dumps(row.asDict()))
     return 0 if result.status == "SUCCESS" else 1
@@ -67,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--catalog-id", help="cloud:region:id; its region is the default")
     daily.add_argument("--default-region")
     daily.add_argument("--tables", help="folder of <table>.parquet files instead of catalog tables")
+    daily.add_argument("--corrections-since-last-run", action="store_true",
+                       help="also re-export months corrected since the last clean run")
     report = commands.add_parser("report", help="run one table-folder job and write its result as Parquet")
     report.add_argument("job", help="module.function under tallyport.plans, e.g. tree_reports.export_watermarks")
     report.add_argument("--tables", required=True, help="folder of <table>.parquet files")

@@ -10,6 +10,7 @@ newline, the summary as JSON), so the marker always names the last clean run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyport.operators import selection, sinks
 from tallyport.plans import monthly_export as me
 from tallyport.settings import ExportSettings
+from tallyport.sources.listing import read_marker
 
 
 @dataclass(frozen=True)
@@ -118,17 +120,36 @@ def marker_document(summary: DataFrame, settings: ExportSettings) -> DataFrame:
                           F.concat(F.lit(settings.run_ts + "\n"), body).alias("text"))
 
 
+def last_clean_run_day(settings: ExportSettings) -> date | None:
+    """Day of the tenant's last clean run, from its ``_SUCCESS`` marker (None without one)."""
+    text = read_marker(f"{settings.base}/_SUCCESS")
+    if not text:
+        return None
+    try:
+        return date.fromisoformat(text.split("\n", 1)[0].strip()[:10])
+    except ValueError:
+        return None
+
+
 def run_daily_export(spark: SparkSession, settings: ExportSettings,
                      read: Callable[[TableSpec], DataFrame],
                      workspaces: Callable[[], DataFrame] | None = None,
                      tables: list[TableSpec] = DAILY_TABLES,
                      existing_listing: DataFrame | None = None,
-                     existing_root: str | None = None) -> DailyRunResult:
+                     existing_root: str | None = None,
+                     corrections_since_last_run: bool = False) -> DailyRunResult:
     """Export every table in ``tables``; ``read`` returns the source DataFrame of a table.
 
-    Parameters are validated before any table is read.
+    Parameters are validated before any table is read. With ``corrections_since_last_run`` the
+    correction window also reaches back to the day of the last clean run, so corrections that
+    arrived during an outage longer than ``correction_lookback`` are not missed.
     """
     settings.validate()
+    correction_cutoff = settings.correction_cutoff
+    if corrections_since_last_run:
+        last = last_clean_run_day(settings)
+        if last is not None:
+            correction_cutoff = min(filter(None, [correction_cutoff, last]))
     outcomes = []
     cutoff = cutoff_mode = None
     for spec in tables:
@@ -137,7 +158,8 @@ def run_daily_export(spark: SparkSession, settings: ExportSettings,
             if spec.mode == "monthly":
                 result = me.export_monthly(spark, df, workspaces() if workspaces else None, settings,
                                            table=spec.output, date_col=spec.time_col or "usage_date",
-                                           existing_listing=existing_listing, existing_root=existing_root)
+                                           existing_listing=existing_listing, existing_root=existing_root,
+                                           correction_cutoff=correction_cutoff)
                 cutoff, cutoff_mode, rows = result.cutoff.isoformat(), result.cutoff_mode, result.rows
             else:
                 rows = export_snapshot(df, spec, settings)

@@ -331,3 +331,17 @@ def test_explicit_correction_cutoff_and_ids(spark, source, workspaces, scratch):
     assert result.periods == ["2025-09", "2025-10", "2025-11", "2025-12", "2026-02"]
     ids = {p: m.assembly_id for p, m in manifests(spark, s).items()}
     assert ids["2025-09"] == "run-2025-09"
+
+
+def test_corrections_since_last_clean_run(spark, source, workspaces, scratch):
+    tables = [dr.TableSpec("billing_usage", "src.billing", "monthly", "usage_date", 1, True)]
+    early = make_settings(scratch, as_of=datetime(2025, 12, 5, tzinfo=timezone.utc))
+    assert dr.run_daily_export(spark, early, lambda spec: source, lambda: workspaces, tables).status == "SUCCESS"
+    assert dr.last_clean_run_day(early) == date(2025, 12, 5)
+    # Fifteen days later, a 2-day lookback alone misses the corrections ingested on 2025-12-12 and -15.
+    later = make_settings(scratch, correction_lookback=2)
+    anchored = dr.run_daily_export(spark, later, lambda spec: source, lambda: workspaces, tables,
+                                   corrections_since_last_run=True)
+    elsewhere = make_settings(os.path.join(scratch, "fresh"), correction_lookback=2)
+    plain = dr.run_daily_export(spark, elsewhere, lambda spec: source, lambda: workspaces, tables)
+    assert (plain.audit.first().row_count, anchored.audit.first().row_count) == (4, 8)
