@@ -57,6 +57,11 @@ def overwrite_months(df: DataFrame, table_root: str, max_records_per_file: int |
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(table_root)
     m = _metrics(obs)
+    if not m:
+        # Metrics are reported whenever the write produced rows; without them, count the months
+        # of the data instead, so no written month goes without a manifest.
+        counts = df.groupBy(period.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
+        return WriteResult(rows=sum(r["n"] for r in counts), periods=sorted(r["p"] for r in counts))
     return WriteResult(rows=int(m.get("rows", 0)), periods=sorted(m.get("periods", []) or []))
 
 

@@ -345,3 +345,13 @@ def test_corrections_since_last_clean_run(spark, source, workspaces, scratch):
     elsewhere = make_settings(os.path.join(scratch, "fresh"), correction_lookback=2)
     plain = dr.run_daily_export(spark, elsewhere, lambda spec: source, lambda: workspaces, tables)
     assert (plain.audit.first().row_count, anchored.audit.first().row_count) == (4, 8)
+
+
+def test_months_are_found_without_write_metrics(spark, source, workspaces, scratch, monkeypatch):
+    from tallyport.operators import sinks
+
+    monkeypatch.setattr(sinks, "_metrics", lambda obs: {})
+    s = make_settings(scratch)
+    result = me.export_monthly(spark, source, workspaces, s)
+    assert result.periods == ["2025-10", "2025-11", "2025-12", "2026-02"] and result.rows == 6
+    assert set(manifests(spark, s)) == set(result.periods)
