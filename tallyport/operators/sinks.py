@@ -83,7 +83,11 @@ def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1) -> i
     """Replace the folder ``path`` with the rows of ``df``; returns the rows written."""
     observed, obs = _observed(snapshot_layout(df, num_files), "snapshot")
     observed.write.mode("overwrite").parquet(path)
-    return int(_metrics(obs).get("rows", 0))
+    m = _metrics(obs)
+    if not m:
+        # Without metrics, count the copy that was just written.
+        return df.sparkSession.read.parquet(path).count()
+    return int(m.get("rows", 0))
 
 
 # ---- exact-name documents ---------------------------------------------------------------------

@@ -355,3 +355,11 @@ def test_months_are_found_without_write_metrics(spark, source, workspaces, scrat
     result = me.export_monthly(spark, source, workspaces, s)
     assert result.periods == ["2025-10", "2025-11", "2025-12", "2026-02"] and result.rows == 6
     assert set(manifests(spark, s)) == set(result.periods)
+
+
+def test_snapshot_rows_without_write_metrics(spark, scratch, monkeypatch):
+    from tallyport.operators import sinks
+
+    monkeypatch.setattr(sinks, "_metrics", lambda obs: {})
+    df = spark.createDataFrame([(1,), (1,), (None,)], "n int")
+    assert sinks.overwrite_snapshot(df, os.path.join(scratch, "snap"), 1) == 3
