@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyport.plans import export_jobs as ej
 from tests.helpers import assert_same, duck
