@@ -114,11 +114,14 @@ def test_older_month_that_vanishes_is_untouched(spark, source, workspaces, scrat
     s = make_settings(scratch, backfill_months=4)
     me.export_monthly(spark, source, workspaces, s)
     before = manifests(spark, s)["2025-09"]
+    folder = me.month_folder(s.table_path("billing_usage"), "2025-09")
+    stamps = {name: os.stat(os.path.join(folder, name)).st_mtime_ns for name in os.listdir(folder)}
     daily = make_settings(scratch)
     without_sept = source.where(F.month("usage_date") != 9)
     result = me.export_monthly(spark, without_sept, workspaces, daily)
     assert "2025-09" not in result.retracted
     assert manifests(spark, s)["2025-09"].assembly_id == before.assembly_id
+    assert {name: os.stat(os.path.join(folder, name)).st_mtime_ns for name in os.listdir(folder)} == stamps
 
 
 def test_empty_source_tombstones_window(spark, source, workspaces, scratch):
