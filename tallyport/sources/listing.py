@@ -49,8 +49,29 @@ def list_export_tree(spark: SparkSession, root: str) -> DataFrame:
                  .option("wholetext", "true").text(root)
                  .select(F.col("_metadata.file_path").alias("_mpath"), F.col("value").alias("content")))
     listed = files.join(manifests, files["path"] == manifests["_mpath"], "left")
-    return listed.select("path", F.regexp_extract("path", "([^/]+)$", 1).alias("name"), "size",
-                         "modification_time", F.lit(False).alias("is_dir"), "content")
+    file_rows = listed.select("path", F.regexp_extract("path", "([^/]+)$", 1).alias("name"), "size",
+                              "modification_time", F.lit(False).alias("is_dir"), "content")
+    return file_rows.unionByName(folder_rows(files.select("path"), root))
+
+
+def folder_rows(files: DataFrame, root: str) -> DataFrame:
+    """One row per folder below ``root`` that holds a file, derived from the files' parent paths.
+
+    Object stores have no real folders and Spark lists files only; these rows give a storage
+    listing the same shape as a listing that names folders (paths ending in ``/``).
+    """
+    parts = F.split(F.col("path"), "/")
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
+                           lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
+    # Depth counts named segments only, so "/r", "file:/r" and "file:///r" are the same root.
+    depth = len([seg for seg in root.split("/") if seg and not seg.endswith(":")])
+    named = F.filter(F.split(F.col("path"), "/"), lambda seg: (seg != "") & ~seg.endswith(":"))
+    folders = (files.select(F.explode(prefixes).alias("path"))
+               .where(F.size(named) > depth)
+               .distinct())
+    return folders.select("path", F.regexp_extract("path", "([^/]+)/$", 1).alias("name"),
+                          F.lit(0).cast("bigint").alias("size"), F.lit(None).cast("timestamp").alias("modification_time"),
+                          F.lit(True).alias("is_dir"), F.lit(None).cast("string").alias("content"))
 
 
 def read_marker(path: str) -> str | None:

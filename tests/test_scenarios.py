@@ -366,3 +366,19 @@ def test_snapshot_rows_without_write_metrics(spark, scratch, monkeypatch):
     monkeypatch.setattr(sinks, "_metrics", lambda obs: {})
     df = spark.createDataFrame([(1,), (1,), (None,)], "n int")
     assert sinks.overwrite_snapshot(df, os.path.join(scratch, "snap"), 1) == 3
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_storage_listing_names_folders(spark, scratch, scheme):
+    from tallyport.operators import inventory
+
+    table = os.path.join(scratch, "org=1/cloud=aws/source=system_tables/table=billing_usage")
+    for sub in ("year=2025/month=13", "year=2025/month=03"):
+        os.makedirs(os.path.join(table, sub))
+        with open(os.path.join(table, sub, "part-0.parquet"), "w") as fh:
+            fh.write("made up for the test")
+    listing = list_export_tree(spark, scheme + scratch)
+    folders = {r.path.split(scratch, 1)[1] for r in listing.where("is_dir").collect()}
+    assert "/org=1/" in folders and "/" not in folders
+    bad = [r.path.split(scratch, 1)[1] for r in inventory.malformed_partition_dirs(listing).collect()]
+    assert bad == ["/org=1/cloud=aws/source=system_tables/table=billing_usage/year=2025/month=13/"]
