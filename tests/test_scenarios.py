@@ -382,3 +382,20 @@ def test_storage_listing_names_folders(spark, scratch, scheme):
     assert "/org=1/" in folders and "/" not in folders
     bad = [r.path.split(scratch, 1)[1] for r in inventory.malformed_partition_dirs(listing).collect()]
     assert bad == ["/org=1/cloud=aws/source=system_tables/table=billing_usage/year=2025/month=13/"]
+
+
+def test_readers_skip_withdrawn_rows(spark, source, workspaces, scratch):
+    s = make_settings(scratch)
+    me.export_monthly(spark, source, workspaces, s)
+    shrunk = source.where(~F.col("usage_date").between(date(2025, 11, 1), date(2025, 11, 30))
+                          | F.col("usage_date").isNull())
+    me.export_monthly(spark, shrunk, workspaces, s)
+    schema = source.schema.add("region", "string")
+    scan = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(
+        s.table_path("billing_usage"))
+    assert scan.where(F.col("record_id") == "r2").count() == 2          # a folder scan still sees them
+    published = me.read_published(spark, s.table_path("billing_usage"), schema)
+    assert published.where(F.col("record_id") == "r2").count() == 0
+    tree = me.read_published_tree(spark, scratch, schema)
+    assert tree.where(F.col("record_id") == "r2").count() == 0
+    assert published.count() == tree.count() == 4
