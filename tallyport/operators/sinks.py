@@ -79,8 +79,18 @@ def snapshot_layout(df: DataFrame, num_files: int | None) -> DataFrame:
     return df.repartition(num_files)
 
 
-def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1) -> int:
-    """Replace the folder ``path`` with the rows of ``df``; returns the rows written."""
+def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1, protect_previous: bool = False) -> int:
+    """Replace the folder ``path`` with the rows of ``df``; returns the rows written.
+
+    Spark's overwrite clears the folder before the new rows are computed, so a source that fails
+    mid-read loses the previous copy. With ``protect_previous`` the rows are first materialised in
+    the shared checkpoint folder: a failing source then fails before the previous copy is touched,
+    at the cost of writing the rows twice.
+    """
+    if protect_previous:
+        from tallyport.session import checkpointed
+
+        df = checkpointed(df)
     observed, obs = _observed(snapshot_layout(df, num_files), "snapshot")
     observed.write.mode("overwrite").parquet(path)
     m = _metrics(obs)

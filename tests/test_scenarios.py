@@ -399,3 +399,22 @@ def test_readers_skip_withdrawn_rows(spark, source, workspaces, scratch):
     tree = me.read_published_tree(spark, scratch, schema)
     assert tree.where(F.col("record_id") == "r2").count() == 0
     assert published.count() == tree.count() == 4
+
+
+def test_protected_snapshot_keeps_previous_copy(spark, scratch):
+    from tallyport.operators import sinks
+
+    good = spark.createDataFrame([(1,), (2,)], "n int")
+    # A made-up source that fails while its rows are computed.
+    failing = spark.createDataFrame([(1,), (2,)], "n int").withColumn(
+        "n", F.when(F.col("n") > 1, F.raise_error(F.lit("source went away"))).otherwise(F.col("n")))
+    kept, lost = os.path.join(scratch, "kept"), os.path.join(scratch, "lost")
+    for path in (kept, lost):
+        sinks.overwrite_snapshot(good, path)
+    with pytest.raises(Exception):
+        sinks.overwrite_snapshot(failing, kept, protect_previous=True)
+    assert spark.read.parquet(kept).count() == 2
+    with pytest.raises(Exception):
+        sinks.overwrite_snapshot(failing, lost)
+    remaining = [f for f in os.listdir(lost) if f.endswith(".parquet")] if os.path.exists(lost) else []
+    assert remaining == []                      # without protection the previous copy is gone
