@@ -27,7 +27,9 @@ def _settings(args) -> ExportSettings:
 
 
 def _daily(spark, args) -> int:
-    from tallyport.plans.daily_run import run_daily_export
+    from dataclasses import replace
+
+    from tallyport.plans.daily_run import DAILY_TABLES, run_daily_export
     from tallyport.sources.tables import read_table, table_in_folder
 
     settings = _settings(args)
@@ -35,9 +37,11 @@ def _daily(spark, args) -> int:
     def source(name: str, catalog_name: str):
         return read_table(spark, table_in_folder(args.tables, name) if args.tables else catalog_name)
 
+    tables = [replace(spec, protect_previous=args.protect_snapshots and spec.mode == "snapshot")
+              for spec in DAILY_TABLES]
     result = run_daily_export(spark, settings, read=lambda spec: source(spec.output, spec.source),
                               workspaces=lambda: source("workspaces", "system.access.workspaces_latest"),
-                              corrections_since_last_run=args.corrections_since_last_run)
+                              tables=tables, corrections_since_last_run=args.corrections_since_last_run)
     for row in result.audit.collect():
         print(json.dumps(row.asDict()))
     return 0 if result.status == "SUCCESS" else 1
@@ -70,6 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--tables", help="folder of <table>.parquet files instead of catalog tables")
     daily.add_argument("--corrections-since-last-run", action="store_true",
                        help="also re-export months corrected since the last clean run")
+    daily.add_argument("--protect-snapshots", action="store_true",
+                       help="materialise snapshot rows first so a failing source keeps the previous copy")
     report = commands.add_parser("report", help="run one table-folder job and write its result as Parquet")
     report.add_argument("job", help="module.function under tallyport.plans, e.g. tree_reports.export_watermarks")
     report.add_argument("--tables", required=True, help="folder of <table>.parquet files")
