@@ -99,12 +99,6 @@ def unlisted_month_files(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- jobs that combine the tree with the billing source --------------------------------------
 
-def tenant_cutoff(listing: DataFrame, settings: ExportSettings, root: str | None,
-                  table: str = BILLING) -> tuple[date, str]:
-    """Cutoff and mode of one tenant's run, resolved from the listing of its export tree."""
-    return resolve_cutoff(listing.sparkSession, listing, settings, root, table)
-
-
 def selected_periods(source: DataFrame, cutoff: date, correction_cutoff: date | None) -> DataFrame:
     """``billing_period`` of every month a run with these cutoffs exports (bounded by the calendar)."""
     return (selection.select_with_corrections(source.select(DATE_COL, "ingestion_date"), DATE_COL,
@@ -116,7 +110,7 @@ def retracted_months(spark: SparkSession, folder: str) -> DataFrame:
     """In-window months of the tenant that have a manifest but no selected rows now, ascending."""
     s = _settings()
     listing = _listing(spark, folder)
-    cutoff, _ = tenant_cutoff(listing, s, ROOT)
+    cutoff, _ = resolve_cutoff(spark, listing, s, ROOT, BILLING)
     source = load(spark, folder, BILLING)
     return retracted_periods(listing, ROOT, s, cutoff, selected_periods(source, cutoff, s.correction_cutoff))
 
@@ -141,7 +135,7 @@ def incomplete_month_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupted months of the tenant and whether the next daily run rewrites (repairs) them."""
     s = _settings()
     listing = _listing(spark, folder)
-    cutoff, _ = tenant_cutoff(listing, s, ROOT)
+    cutoff, _ = resolve_cutoff(spark, listing, s, ROOT, BILLING)
     source = load(spark, folder, BILLING)
     missing = (manifests.months_missing_manifest(listing, ROOT, BILLING)
                .where((F.col("org") == s.org) & (F.col("cloud") == s.cloud))
@@ -174,7 +168,7 @@ def missed_correction_months(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = _settings()
     listing = _listing(spark, folder)
-    cutoff, _ = tenant_cutoff(listing, s, ROOT)
+    cutoff, _ = resolve_cutoff(spark, listing, s, ROOT, BILLING)
     source = load(spark, folder, BILLING)
     selected = selected_periods(source, cutoff, s.correction_cutoff)
     published = (manifests.manifest_rows(listing, ROOT, BILLING)
