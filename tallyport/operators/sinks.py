@@ -26,7 +26,10 @@ class WriteResult:
 
 
 def _observed(df: DataFrame, name: str, *extra: Column) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    import uuid
+
+    # A unique name per write, so concurrent exports in one session never share metrics.
+    obs = Observation(f"{name}-{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra), obs
 
 

@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -105,7 +106,7 @@ def month_batch_writer(table_root: str, settings: ExportSettings, table: str, da
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = batch.withColumn("batch", F.lit(int(batch_id)))
         period = F.concat_ws("-", F.col("year"), F.col("month"))
-        obs = Observation(f"stream-batch-{batch_id}")
+        obs = Observation(f"stream-batch-{batch_id}-{uuid.uuid4().hex}")
         observed = sinks.cluster_by_month(staged).observe(obs, F.collect_set(period).alias("periods"))
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month", "batch").parquet(table_root))
