@@ -418,3 +418,14 @@ def test_protected_snapshot_keeps_previous_copy(spark, scratch):
         sinks.overwrite_snapshot(failing, lost)
     remaining = [f for f in os.listdir(lost) if f.endswith(".parquet")] if os.path.exists(lost) else []
     assert remaining == []                      # without protection the previous copy is gone
+
+
+def test_concurrent_exports_keep_their_own_metrics(spark, source, workspaces, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    small = source.where(F.col("record_id") != "r2")
+    jobs = [(make_settings(os.path.join(scratch, "a")), source), (make_settings(os.path.join(scratch, "b")), small)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = list(pool.map(lambda job: me.export_monthly(spark, job[1], workspaces, job[0]), jobs))
+    assert [r.rows for r in results] == [6, 4]
+    assert results[1].periods == ["2025-10", "2025-12", "2026-02"]
