@@ -9,6 +9,9 @@ The package is organised by what each layer does:
 * ``plans``      - whole jobs composed from the operators: the monthly billing export, snapshot
   exports, the daily multi-table run, read-back audits, replays and the consumer merge.
 * ``streaming``  - Structured Streaming versions of the exports and of the monthly statistics.
+
+``python -m tallyport daily ...`` runs a tenant's daily export; ``python -m tallyport report ...``
+runs one ready-made job over a folder of tables (see ``tallyport.__main__``).
 """
 
 from tallyport.settings import ExportSettings
