@@ -3,7 +3,7 @@
 The package is organised by what each layer does:
 
 * ``functions``  - column expressions: billing periods, partition path fields, manifest JSON, regions.
-* ``sources``    - readers: source tables, export-tree listings, region overrides.
+* ``sources``    - readers: source tables and export-tree listings (with run markers).
 * ``operators``  - DataFrame -> DataFrame building blocks: selection with corrections, region
   enrichment, monthly statistics, export-tree inventory, manifest checks, sinks.
 * ``plans``      - whole jobs composed from the operators: the monthly billing export, snapshot
