@@ -15,6 +15,10 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 SEEDS = (42, 4242)
 
+# Nested values are hashed as JSON written with full timestamp precision and explicit NULL fields.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+
 
 def _canonical(c: Column, dtype: DataType) -> Column:
     """A hashable, order-independent form of a value: maps become key-sorted entry arrays."""
@@ -28,10 +32,25 @@ def _canonical(c: Column, dtype: DataType) -> Column:
     return c
 
 
+def _hash_parts(c: Column, dtype: DataType) -> list[Column]:
+    """What is hashed for one column: its value and whether it is NULL.
+
+    ``xxhash64`` skips NULL inputs, which would make ``(NULL, 5)`` and ``(5, NULL)`` or a NULL and
+    an empty map hash alike; the NULL flag keeps them apart. Nested values are hashed as the JSON
+    of their canonical form, which also keeps empty and NULL apart inside them.
+    """
+    if isinstance(dtype, (MapType, StructType, ArrayType)):
+        value = F.to_json(_canonical(c, dtype) if not isinstance(dtype, MapType) else
+                          F.struct(_canonical(c, dtype).alias("entries")), JSON_OPTIONS)
+    else:
+        value = c
+    return [value, c.isNull()]
+
+
 def row_hash(df: DataFrame, columns: list[str], seed: int) -> Column:
     """A 64-bit hash of the listed columns of a row (NULLs included), as a decimal for summing."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    parts = [_canonical(F.col(c), fields[c]) for c in columns]
+    parts = [part for c in columns for part in _hash_parts(F.col(c), fields[c])]
     return F.xxhash64(F.lit(seed), *parts).cast("decimal(38,0)")
 
 

@@ -24,7 +24,7 @@ def canon(row):
     return (k, n, None if tags is None else tuple(sorted(tags.items())), s)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=60, deadline=None)
 @given(left=st.lists(values, max_size=8), right=st.lists(values, max_size=8))
 def test_fingerprint_equals_multiset_equality(spark, left, right):
     a = spark.createDataFrame(left, SCHEMA)
@@ -45,3 +45,15 @@ def test_repeated_row_counts(spark):
     a = spark.createDataFrame([("a", 1, None, None)] * 2, SCHEMA)
     b = spark.createDataFrame([("a", 1, None, None)], SCHEMA)
     assert not fingerprint.same_multisets(a, b, "k", ["n", "tags", "s"]).first().same
+
+
+def test_null_positions_and_empty_values_differ(spark):
+    a = spark.createDataFrame([("a", None, {}, ("p", None))], SCHEMA)
+    b = spark.createDataFrame([("a", None, None, ("p", None))], SCHEMA)
+    c = spark.createDataFrame([("a", None, {}, None)], SCHEMA)
+    d = spark.createDataFrame([("a", None, {}, (None, None))], SCHEMA)
+    for other in (b, c, d):
+        assert not fingerprint.same_multisets(a, other, "k", ["n", "tags", "s"]).first().same
+    x = spark.createDataFrame([(None, 5)], "p int, q int").selectExpr("'k' AS k", "p", "q")
+    y = spark.createDataFrame([(5, None)], "p int, q int").selectExpr("'k' AS k", "p", "q")
+    assert not fingerprint.same_multisets(x, y, "k", ["p", "q"]).first().same
