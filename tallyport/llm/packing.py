@@ -7,9 +7,9 @@ finds that window. Each task packs its own documents, so no text moves between e
 
 from __future__ import annotations
 
+import base64
 import os
-import re
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,38 +21,18 @@ from tallyport.llm.words import slices
 PIECES = "id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 #: Windows that end a batch emptier than this are opened again for the next one.
 FULL = 0.99
-BESIDE_SPACE = re.compile(r"\s | \s")
-BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+#: How the vocabulary splits a text before it merges bytes, and its one special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 
 
-class Encoder:
-    """Token ids as little-endian 32-bit bytes; each distinct word is encoded once.
+@lru_cache(maxsize=1)
+def encoder(ranks: bytes):
+    """The byte-level tokenizer of a rank file, one for all tasks of a worker process."""
+    import tiktoken
 
-    The byte-level vocabulary splits a text before every single space between two words, whatever
-    stands around, so encoded words can be put together.
-    """
-
-    def __init__(self, vocabulary: str, most_cached: int = 300_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
-        self.most_cached = most_cached
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = []
-        for text in texts:
-            if BESIDE_SPACE.search(text):
-                pieces.append(BEFORE_WORD.split(text))
-            else:
-                words = text.split(" ")
-                pieces.append([words[0], *[" " + w for w in words[1:]]] if words[0] else [text])
-        if len(self.known) > self.most_cached:
-            self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=known, special_tokens={SPECIAL: len(known)})
 
 
 class OpenWindows:
@@ -107,8 +87,8 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return windows
 
 
-def _pack(batches, vocabulary: str, size: int, end_id: int):
-    encoder, ended = Encoder(vocabulary), np.array([end_id], "<u4").tobytes()
+def _pack(batches, ranks: bytes, size: int, end_id: int):
+    encode, ended = encoder(ranks).encode_to_numpy, np.array([end_id], "<u4").tobytes()
     sequence = TaskContext.get().partitionId() << 36
     waiting: list[tuple] = []
 
@@ -132,10 +112,9 @@ def _pack(batches, vocabulary: str, size: int, end_id: int):
                                           names=["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"])
 
     for whole in batches:
-        for batch in slices(whole, 1, 8 << 20):
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
-                ids += ended
+        for batch in slices(whole, 1, 2 << 20):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + ended
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start:4 * (start + size)]
@@ -152,14 +131,15 @@ def packed_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     is that one token. Columns: id_col, ``start`` (the document's tokens before the piece),
     ``length``, ``token_ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` there. Pieces of a sequence follow each other without a gap. Repeated rows are packed
-    each by itself. The vocabulary is a byte-level file for the ``tokenizers`` library, by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names; it is read once and sent to the tasks.
+    each by itself. The vocabulary is a rank file of a byte-level tokenizer, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names, which gives the same ids as
+    ``byte_bpe_50k.json`` does in the ``tokenizers`` library. It is read once and sent to the tasks.
     """
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        vocabulary = file.read()
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = file.read()
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-            .mapInArrow(partial(_pack, vocabulary=vocabulary, size=size, end_id=end_id), PIECES)
+            .mapInArrow(partial(_pack, ranks=ranks, size=size, end_id=end_id), PIECES)
             .withColumnRenamed("id", id_col))
 
 
