@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyport.llm.scratch import stored
+from tallyport.llm.texts import restore, squeezed
 from tallyport.llm.words import MULTIPLIER, Words, mix, slices
 
 #: Words in an anchor, and bytes kept of a word's hash in a stretch.
@@ -67,21 +68,34 @@ def _anchors(batches, window: int, places: bool):
 
 
 def _stretches(batches, window: int):
-    """The words around each repeated anchor, as bytes of their hashes, with a digest of them."""
-    for batch in batches:
-        for part in slices(batch, 1):
-            words = Words(part.column(1))
+    """The stretches of words around repeated anchors, each with a digest of its words.
+
+    A stretch that stood further up in the same text has no digest. The words themselves, as bytes of
+    their hashes, come only with the first stretch of a digest in the task.
+    """
+    known: set[bytes] = set()
+    for whole in batches:
+        for packed in slices(whole, 1, 1 << 19):
+            words = Words(restore(packed.column(1)))
             data = np.ascontiguousarray(words.hashes.view(np.uint8).reshape(-1, 8)[:, :BYTES]).tobytes()
             rows = []
-            for doc, first, spots in zip(part.column(0).to_pylist(), words.first.tolist(), part.column(2).to_pylist()):
-                for spot in spots:
-                    start, length = spot["place"] >> 8, (spot["place"] & 255) + window - 1
+            for doc, first, spots in zip(packed.column(0).to_pylist(), words.first.tolist(), packed.column(2).to_pylist()):
+                above: set[bytes] = set()
+                for place, anchor in sorted((spot["place"], spot["anchor"]) for spot in spots):
+                    start, length = place >> 8, (place & 255) + window - 1
                     piece = data[(first + start) * BYTES:(first + start + length) * BYTES]
-                    rows.append((spot["anchor"], hashlib.blake2b(piece, digest_size=16).digest(), doc, start, length, piece))
+                    digest = hashlib.blake2b(piece, digest_size=16).digest()
+                    if digest in above:
+                        rows.append((None, doc, start, length, None, None))
+                        continue
+                    above.add(digest)
+                    new = digest not in known
+                    known.add(digest)
+                    rows.append((digest, doc, start, length, anchor if new else None, piece if new else None))
             if rows:
-                kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 names=["anchor", "digest", "id", "start", "length", "words"])
+                                                 names=["digest", "id", "start", "length", "anchor", "words"])
 
 
 class WaveletMatrix:
@@ -180,6 +194,8 @@ def _matches(batches, window: int):
 
     def searched(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.sort_by([("id", "ascending"), ("start", "ascending")])
+        place = np.stack([rows["id"].to_numpy(), rows["start"].to_numpy()])
+        rows = rows.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))))  # one from each task
         lengths = rows["length"].to_numpy()
         data = np.zeros((lengths.sum(), 8), np.uint8)
         data[:, :BYTES] = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint8).reshape(-1, BYTES)
@@ -225,15 +241,18 @@ def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     common = keys.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = texts.mapInArrow(partial(_anchors, window=window, places=True), "anchor long, id long, place long")
     spots = stored(places.join(common, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("spots")))
-    stretches = stored(texts.join(spots, "id").mapInArrow(
-        partial(_stretches, window=window), "anchor long, digest binary, id long, start long, length long, words binary"))
+    packed = texts.select("id", squeezed("text").alias("text"))
+    stretches = stored(packed.join(spots, "id").mapInArrow(
+        partial(_stretches, window=window), "digest binary, id long, start int, length int, anchor long, words binary"))
 
     # Of equal stretches only the first is searched; the others repeat from end to end.
-    firsts = stretches.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"))
-    at = F.struct("id", "start")
-    copies = stretches.select("digest", "id", "start", "length").join(firsts, "digest").where(at != F.col("first"))
-    single = stretches.join(firsts.select(F.col("first.id").alias("id"), F.col("first.start").alias("start")), ["id", "start"]) \
-        .select("anchor", "id", "start", "length", "words")
+    firsts = stored(stretches.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("id").alias("first"), F.min_by("start", "id").alias("start")))
+    copies = (stretches.select("digest", "id", "start", "length").join(firsts.select("digest", "first"), "digest", "left")
+              .where("digest IS NULL OR id != first"))
+    single = (stretches.where("words IS NOT NULL").select("digest", "length", "anchor", "words").join(firsts, "digest")
+              .select("anchor", F.col("first").alias("id"), F.col("start").cast("long").alias("start"),
+                      F.col("length").cast("long").alias("length"), "words"))
     crowded = single.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRETCHES)
     dealt = single.join(crowded, "anchor", "left")
     pieces = F.when(F.col("n").isNull(), F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("length").alias("size")))).otherwise(
@@ -245,14 +264,14 @@ def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     shards = shards.select(F.when(F.col("n").isNull(), F.col("anchor")).otherwise(F.xxhash64("words")).alias("anchor"),
                            "id", "start", "length", "words")
     found = shards.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_matches, window=window), "id long, start long, end long")
-    return found.union(copies.select("id", "start", (F.col("start") + F.col("length")).alias("end")))
+    return found.union(copies.select("id", F.col("start").cast("long"), (F.col("start") + F.col("length")).cast("long")))
 
 
 def _kept(batches):
     for whole in batches:
-        for batch in slices(whole, 1):
+        for batch in slices(whole, 1, 1 << 19):
             totals, removed, texts = [], [], []
-            for text, stretches in zip(batch.column(1), batch.column(2).to_pylist()):
+            for text, stretches in zip(restore(batch.column(1)), batch.column(2).to_pylist()):
                 words = (text.as_py() or "").encode().split()
                 change = np.zeros(len(words) + 1, np.int64)
                 for stretch in stretches or ():
@@ -278,7 +297,7 @@ def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
     """
     stretches = stored(repeated_words(docs, window, id_col, text_col))
     removed = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), squeezed(F.col(text_col).cast("string")).alias("text"))
     return (texts.join(removed, "id", "left").mapInArrow(_kept, "id long, n_words long, n_removed long, kept string")
             .withColumnRenamed("id", id_col))
 
