@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyport.llm.components import connected_components
 from tallyport.llm.scratch import stored
+from tallyport.llm.texts import restore, squeezed
 from tallyport.llm.words import Words, mix, shingles, slices
 
 HASHES, ROWS, BITS = 128, 4, 4
@@ -73,8 +74,8 @@ def _signatures(batches, size: int):
 
 def _sets(batches, size: int):
     for whole in batches:
-        for batch in slices(whole, 1):
-            sets = distinct_sets(batch.column(1), size)
+        for batch in slices(whole, 1, 1 << 19):
+            sets = distinct_sets(restore(batch.column(1)), size)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.view(np.int64) for s in sets],
                                                                         pa.list_(pa.int64()))], names=["id", "set"])
 
@@ -136,7 +137,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         nonlocal sets
         pairs = stored(pairs)
         if sets is None:
-            sets = stored(texts.join(active, "id", "left_semi").dropDuplicates(["id"])
+            sets = stored(texts.select("id", squeezed("text").alias("text")).join(active, "id", "left_semi").dropDuplicates(["id"])
                           .mapInArrow(partial(_sets, size=shingle_words), "id long, set array<long>"))
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
