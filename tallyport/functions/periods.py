@@ -61,9 +61,3 @@ def instant_literal(instant: datetime) -> Column:
     utc = to_utc(instant)
     micros = int(utc.timestamp()) * 1_000_000 + utc.microsecond
     return F.timestamp_micros(F.lit(micros))
-
-
-def month_start_back(day: Column, months: int | Column) -> Column:
-    """First day of the month ``months`` months before the month of ``day``."""
-    n = F.lit(months) if isinstance(months, int) else months
-    return F.add_months(F.trunc(day, "MM"), -n)

@@ -6,15 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def default_region(catalog_id: str | Column) -> Column:
-    """Second field of a colon-separated catalog id (``aws:us-east-1:abcd`` -> ``us-east-1``).
-
-    An id without a colon gives NULL rather than an error.
-    """
-    c = F.col(catalog_id) if isinstance(catalog_id, str) else catalog_id
-    return F.get(F.split(c, ":"), 1)
-
-
 def region_fallback(override: Column, default: Column) -> Column:
     """The override when present, else the default."""
     return F.coalesce(override, default)

@@ -6,8 +6,9 @@ match) or else the account's default region. The URL comes from the workspace li
 
 Plan shape: the two small inputs (workspace list and override table) are joined with each other
 first, giving at most one ``(workspace_id, region)`` row per overridden workspace; only that
-result meets the fact table, through a broadcast left join whose size is checked before it is
-broadcast. The fact table is never shuffled and keeps its row count and column order.
+result meets the fact table. Spark chooses the join by the sizes it knows: a broadcast for the usual
+small list, else a shuffle join whose large keys adaptive execution splits. The fact table keeps its
+row count and column order.
 """
 
 from __future__ import annotations
@@ -23,17 +24,15 @@ WORKSPACE_KEY = "workspace_id"
 URL_COL = "workspace_url"
 REGION_COL = "region"
 
-# Largest (workspace_id, region) table that is broadcast to every task; larger ones use a
-# shuffle join instead.
-MAX_BROADCAST_ROWS = 100_000
-
 
 class DuplicateLookupKeyError(ValueError):
     """The workspace list repeats a workspace id, which would multiply billing rows."""
 
 
-def override_table(spark: SparkSession, overrides: Mapping[str, str]) -> DataFrame:
-    """A mapping of workspace URL -> region as a two-string-column DataFrame."""
+def override_table(spark: SparkSession, overrides: Mapping[str, str] | str) -> DataFrame:
+    """Workspace URL -> region, a mapping or its JSON text, as a two-string-column DataFrame."""
+    if isinstance(overrides, str):
+        return overrides_from_json(spark, overrides)
     rows = [(str(url), str(region)) for url, region in overrides.items() if region is not None]
     return spark.createDataFrame(rows, f"{URL_COL} string, {REGION_COL} string")
 
@@ -41,10 +40,11 @@ def override_table(spark: SparkSession, overrides: Mapping[str, str]) -> DataFra
 def overrides_from_json(spark: SparkSession, text: str | None) -> DataFrame:
     """Expand a JSON object ``{url: region}`` into override rows; bad JSON or a non-object gives none.
 
-    JSON nulls mean "no override" and are dropped.
+    A repeated key takes its last value. JSON nulls mean "no override" and are dropped.
     """
     doc = spark.createDataFrame([(text or "",)], "doc string")
-    entries = doc.select(F.explode(F.from_json("doc", "map<string,string>")).alias(URL_COL, REGION_COL))
+    entries = (doc.select(F.posexplode(F.map_entries(F.from_json("doc", "map<string,string>"))).alias("at", "entry"))
+               .groupBy(F.col("entry.key").alias(URL_COL)).agg(F.max_by("entry.value", "at").alias(REGION_COL)))
     return entries.where(F.col(REGION_COL).isNotNull())
 
 
@@ -64,22 +64,14 @@ def assert_unique_workspaces(workspaces: DataFrame, key: str = WORKSPACE_KEY) ->
 def workspace_url_lookup(fact: DataFrame, workspaces: DataFrame, key: str = WORKSPACE_KEY) -> DataFrame:
     """Every fact row with the URL of its workspace, NULL when the workspace is unknown.
 
-    The workspace list is a dimension whose size is checked before it is broadcast; duplicate
-    keys are rejected because they would multiply fact rows.
+    Duplicate keys are rejected because they would multiply fact rows.
     """
     assert_unique_workspaces(workspaces, key)
     lookup = workspaces.select(F.col(key).alias("_ws_key"), F.col(URL_COL).alias("_ws_url"))
-    lookup = broadcast_if_small(lookup)
     joined = fact.join(lookup, fact[key] == F.col("_ws_key"), "left")
     return joined.select(*[fact[c] for c in fact.columns], F.col("_ws_url").alias(URL_COL))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; big inputs are left to a shuffle join."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def workspace_regions(workspaces: DataFrame, overrides: DataFrame, key: str = WORKSPACE_KEY) -> DataFrame:
     """``(workspace_id, region)`` for each workspace whose URL has an override (small x small)."""
     ws = workspaces.where(F.col(URL_COL).isNotNull()).select(key, URL_COL)
@@ -89,42 +81,21 @@ def workspace_regions(workspaces: DataFrame, overrides: DataFrame, key: str = WO
 
 
 def region_lookup(workspaces: DataFrame, overrides: DataFrame, key: str = WORKSPACE_KEY) -> DataFrame:
-    """The checked ``(workspace_id, region)`` lookup, ready to broadcast.
-
-    One small job both rejects duplicate workspace ids and resolves the overridden workspaces. The
-    result has at most one row per overridden workspace; it is materialised on the driver only
-    while it stays under ``MAX_BROADCAST_ROWS``, otherwise it is returned as a plain DataFrame for a
-    shuffle join.
-    """
-    dupes = duplicate_workspace_keys(workspaces, key).select(
-        F.lit("duplicate").alias("_kind"), F.col(key).alias("_region_key"),
-        F.col("copies").cast("string").alias("_override_region"))
-    regions = workspace_regions(workspaces, overrides, key).select(
-        F.lit("region").alias("_kind"), "_region_key", "_override_region")
-    rows = dupes.unionByName(regions).limit(MAX_BROADCAST_ROWS + 1).collect()
-    dup_rows = [r for r in rows if r["_kind"] == "duplicate"]
-    if dup_rows:
-        listed = ", ".join(f"{r['_region_key']} x{r['_override_region']}" for r in dup_rows[:5])
-        raise DuplicateLookupKeyError(f"workspace list repeats workspace ids: {listed}")
-    schema = "_region_key string, _override_region string"
-    if len(rows) > MAX_BROADCAST_ROWS:
-        # Too large to broadcast: check the whole list for duplicates, then join by shuffle.
-        assert_unique_workspaces(workspaces, key)
-        return workspace_regions(workspaces, overrides, key)
-    spark = workspaces.sparkSession
-    return F.broadcast(spark.createDataFrame([(r["_region_key"], r["_override_region"]) for r in rows], schema))
+    """``(workspace_id, region)`` of the overridden workspaces, after a check for repeated ids."""
+    assert_unique_workspaces(workspaces, key)
+    return workspace_regions(workspaces, overrides, key)
 
 
-def attach_region(fact: DataFrame, workspaces: DataFrame | None, overrides: DataFrame | Mapping[str, str] | None,
+def attach_region(fact: DataFrame, workspaces: DataFrame | None, overrides: DataFrame | Mapping[str, str] | str | None,
                   default_region: str, key: str = WORKSPACE_KEY) -> DataFrame:
     """Add ``region`` without changing the row count or the order of existing columns.
 
-    ``overrides`` is a mapping of workspace URL -> region or a DataFrame of such rows. Without
+    ``overrides`` is a mapping of workspace URL -> region, its JSON text, or a DataFrame of such rows. Without
     overrides, without a workspace list or without ``workspace_id`` every row gets the default
     region. An existing ``region`` column is replaced in place.
     """
     default = F.lit(default_region)
-    if isinstance(overrides, Mapping):
+    if isinstance(overrides, (Mapping, str)):
         overrides = override_table(fact.sparkSession, overrides) if overrides else None
     if overrides is None or workspaces is None or key not in fact.columns:
         return fact.withColumn(REGION_COL, default)

@@ -71,14 +71,14 @@ def overwrite_months(df: DataFrame, table_root: str, max_records_per_file: int |
 def snapshot_layout(df: DataFrame, num_files: int | None) -> DataFrame:
     """File layout of a snapshot.
 
-    ``1``: one file (coalesce, no shuffle) for small tables. ``n``: ``n`` balanced files.
+    ``1``: one file; the source is still read and filtered by many tasks. ``n``: ``n`` balanced files.
     ``None``: files sized by adaptive execution (a rebalance to the advisory partition size), for
     tables whose recent window is too large for a fixed number of writers.
     """
     if num_files is None:
         return df.hint("rebalance")
     if num_files <= 1:
-        return df.coalesce(1)
+        return df.repartition(1)
     return df.repartition(num_files)
 
 

@@ -233,19 +233,22 @@ def snapshot_readback_check(spark: SparkSession, folder: str) -> DataFrame:
 
     specs = [t for t in dr.DAILY_TABLES if t.mode == "snapshot"]
     result = _daily_run(spark, folder, "snapshot-check", tables=specs)
-    checks = []
-    for spec in specs:
+    exported = {row["source_table"] for row in result.audit.where("outcome = 'exported'").select("source_table").collect()}
+    written = [spec for spec in specs if spec.source in exported]
+    checks = spark.createDataFrame([], "table_name string, left_rows bigint, right_rows bigint, same boolean")
+    for spec in written:
         expected = dr.snapshot_rows(load(spark, folder, spec.output), spec, result.settings)
         copy = spark.read.parquet(result.settings.table_path(spec.output)).select(*expected.columns)
         key = F.lit(spec.output).alias("table_name")
         compared = fingerprint.same_multisets(expected.select(key, "*"), copy.select(key, "*"), "table_name",
                                               expected.columns)
-        checks.append(compared)
-    union = checks[0]
-    for more in checks[1:]:
-        union = union.unionByName(more)
-    return union.select("table_name", F.col("left_rows").cast("bigint").alias("source_rows"),
-                        F.col("right_rows").cast("bigint").alias("file_rows"), F.col("same").alias("matches"))
+        checks = checks.unionByName(compared.select(checks.columns))
+    # A table without rows has nothing to compare and matches; one that was not written does not.
+    names = spark.createDataFrame([(spec.output, spec in written) for spec in specs], "table_name string, written boolean")
+    return names.join(checks, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("left_rows").cast("bigint"), F.lit(0)).alias("source_rows"),
+        F.coalesce(F.col("right_rows").cast("bigint"), F.lit(0)).alias("file_rows"),
+        F.coalesce("same", "written").alias("matches"))
 
 
 # DuckDB statements for the jobs above, over views named after the tables (run of 2025-12-20,

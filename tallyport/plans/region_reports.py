@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyport.operators import enrich
 from tallyport.plans.context import load, run_settings
@@ -30,6 +32,31 @@ def unmatched_region_overrides(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.unmatched_overrides(overrides, load(spark, folder, "workspaces"))
 
 
+OVERRIDE_TEXTS = (
+    '{"https://ws5120384471920032.cloud.example.com": "eu-west-1", "https://ws5120384471920047.cloud.example.com": "us-west-2"}',
+    '{"https://ws5120384471920032.cloud.example.com": "eu-west-1", "https://ws5120384471920047.cloud.example.com": "us-west-2"',
+    '["eu-west-1"]',
+    '{"https://ws5120384471920032.cloud.example.com": "us-west-2", "https://ws5120384471920032.cloud.example.com": "eu-west-1"}',
+)
+
+
+def region_override_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What override texts, as typed into the job's parameter, would do to the billing rows' regions.
+
+    Billing rows are counted per workspace once; each text then only moves those counts.
+    """
+    workspaces = load(spark, folder, "workspaces")
+    counts = load(spark, folder, "billing_usage").groupBy("workspace_id").agg(F.count("*").alias("n"))
+    results = []
+    for number, text in enumerate(OVERRIDE_TEXTS, 1):
+        overrides = enrich.overrides_from_json(spark, text)
+        regions = enrich.attach_region(counts, workspaces, overrides, "us-east-1")
+        results.append(regions.groupBy("region").agg(F.sum("n").alias("row_count"))
+                       .select(F.lit(number).alias("text_no"), F.lit(overrides.count()).cast("int").alias("override_count"),
+                               "region", "row_count"))
+    return reduce(DataFrame.unionByName, results)
+
+
 def unknown_workspace_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Workspace ids of billing rows that are missing from the workspace list, with row counts."""
     return enrich.unknown_workspace_rows(load(spark, folder, "billing_usage"),

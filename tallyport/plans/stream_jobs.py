@@ -2,8 +2,8 @@
 
 Each job streams one table of the folder (the Parquet files named after it), runs until all
 available input is processed (``availableNow``), and returns the final published result. The
-checkpoint and output live in a new folder under the session's shared working folder, so a
-caller that restarts the job with the same checkpoint resumes where it stopped.
+checkpoint and output live in a new folder under the session's shared working folder. A stream
+that must resume is started with ``tallyport.streaming.exports`` and a checkpoint of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from tallyport.streaming import exports as sx
 
 def _source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     schema = load(spark, folder, table).schema
-    return sx.read_stream(spark, folder, schema, file_glob=f"{table}.parquet")
+    # One file or a folder of part files: the pattern matches both.
+    return sx.read_stream(spark, f"{folder}/{table}.parquet*", schema)
 
 
 def _finish(query) -> None:

@@ -150,7 +150,7 @@ def changed_months_since_last_run(spark: SparkSession, folder: str) -> DataFrame
     s = _settings()
     runs = (inventory.last_successful_runs(_listing(spark, folder), ROOT)
             .where((F.col("org") == s.org) & (F.col("cloud") == s.cloud))
-            .select(F.to_date(F.substring("run_ts", 1, 10)).alias("run_day")))
+            .select(F.expr("try_cast(substring(run_ts, 1, 10) AS date)").alias("run_day")))
     source = load(spark, folder, BILLING)
     marker = runs.first()
     if marker is None or marker["run_day"] is None:

@@ -6,12 +6,15 @@ day and month offsets). No table data is touched.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 from typing import Mapping
 
+import numpy as np
+
 VALID_CLOUDS = ("aws", "azure", "gcp")
+#: Smallest value of each number of days or months.
+LEAST = {"lookback": 1, "metric_lookback": 1, "backfill_months": 0, "correction_lookback": 0}
 
 
 def to_utc(instant: datetime) -> datetime:
@@ -28,22 +31,7 @@ def parse_instant(text: str) -> datetime:
 
 def month_start_back(day: date, months: int) -> date:
     """First day of the month ``months`` calendar months before the month of ``day``."""
-    index = day.year * 12 + (day.month - 1) - months
-    return date(index // 12, index % 12 + 1, 1)
-
-
-def parse_region_overrides(text: str | None) -> dict[str, str]:
-    """Decode a JSON object of workspace URL -> region; anything else gives no overrides.
-
-    Entries whose value is JSON null mean "no override" and are dropped.
-    """
-    try:
-        value = json.loads((text or "").strip() or "{}")
-    except (ValueError, TypeError):
-        return {}
-    if not isinstance(value, dict):
-        return {}
-    return {str(k): str(v) for k, v in value.items() if v is not None}
+    return (np.datetime64(day, "M") - months).astype("datetime64[D]").item()
 
 
 @dataclass(frozen=True)
@@ -64,7 +52,7 @@ class ExportSettings:
     metric_lookback: int = 30
     backfill_months: int = 0
     correction_lookback: int = 7
-    region_overrides: Mapping[str, str] = field(default_factory=dict)
+    region_overrides: Mapping[str, str] | str = field(default_factory=dict)
     catalog_id: str | None = None
     default_region: str | None = None
 
@@ -73,7 +61,8 @@ class ExportSettings:
         object.__setattr__(self, "org", str(self.org).strip())
         object.__setattr__(self, "cloud", str(self.cloud).strip().lower())
         object.__setattr__(self, "as_of", to_utc(self.as_of))
-        object.__setattr__(self, "region_overrides", dict(self.region_overrides))
+        if not isinstance(self.region_overrides, str):
+            object.__setattr__(self, "region_overrides", dict(self.region_overrides))
 
     @classmethod
     def from_text(cls, *, bucket: str, as_of: datetime, org: str = "1", cloud: str = "aws", lookback: str = "3",
@@ -95,28 +84,18 @@ class ExportSettings:
                    metric_lookback=number(metric_lookback),
                    backfill_months=number(backfill_months, blank_is_zero=True),
                    correction_lookback=number(correction_lookback, blank_is_zero=True),
-                   region_overrides=parse_region_overrides(workspace_region_map),
+                   region_overrides=workspace_region_map,
                    catalog_id=catalog_id, default_region=default_region).validate()
 
     def validate(self) -> "ExportSettings":
         """Fail fast, before any table is read, on a parameter the export cannot honour."""
-        problems = []
-        if not self.bucket:
-            problems.append("bucket must not be empty")
-        if not self.org:
-            problems.append("org must not be empty")
+        problems = [f"{name} {getattr(self, name)} is less than {least}" for name, least in LEAST.items()
+                    if getattr(self, name) < least]
+        problems += [f"no {name} is given" for name in ("bucket", "org") if not getattr(self, name)]
         if self.cloud not in VALID_CLOUDS:
-            problems.append(f"cloud must be one of {'|'.join(VALID_CLOUDS)} (got: {self.cloud})")
-        if self.lookback < 1:
-            problems.append(f"lookback must be >= 1 (got: {self.lookback})")
-        if self.metric_lookback < 1:
-            problems.append(f"metric_lookback must be >= 1 (got: {self.metric_lookback})")
-        if self.backfill_months < 0:
-            problems.append(f"backfill_months must be >= 0 (got: {self.backfill_months})")
-        if self.correction_lookback < 0:
-            problems.append(f"correction_lookback must be >= 0 (got: {self.correction_lookback})")
+            problems.append(f"cloud {self.cloud!r} is unknown; known are {', '.join(VALID_CLOUDS)}")
         if self.region() is None:
-            problems.append("a default region is needed: pass default_region or a catalog_id like cloud:region:id")
+            problems.append("neither default_region nor the second part of catalog_id names a region")
         if problems:
             raise ValueError("; ".join(problems))
         return self

@@ -2,7 +2,7 @@
 
 * ``start_billing_stream`` appends billing rows to their month partitions as they arrive and
   refreshes the manifest of every month a micro-batch touched, reading only that batch's files.
-  Each micro-batch is written with dynamic partition overwrite into ``year=/month=/batch=<id>/``:
+  Each micro-batch is written with dynamic partition overwrite into ``year=/month=/batch=<stream>-<id>/``:
   a micro-batch that is replayed
   after a failure replaces exactly its own earlier attempt, so together with the checkpointed
   offsets every input row lands exactly once, across stops and restarts.
@@ -16,7 +16,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,7 +52,7 @@ def _trigger(writer, once: bool, interval: str = DEFAULT_INTERVAL):
 
 # ---- billing month partitions with manifests --------------------------------------------------
 
-def refreshed_manifests(spark: SparkSession, table_root: str, periods: list[str], batch_id: int,
+def refreshed_manifests(spark: SparkSession, table_root: str, periods: list[str], batch_id: str,
                         settings: ExportSettings, table: str, date_col: str) -> DataFrame:
     """``(path, text)`` of the refreshed manifest of each month a micro-batch touched.
 
@@ -100,11 +102,17 @@ def _exists(path: str) -> bool:
     return fs.get_file_info(local).type != pafs.FileType.NotFound
 
 
-def month_batch_writer(table_root: str, settings: ExportSettings, table: str, date_col: str):
-    """The micro-batch function: write the batch into its months, then refresh those manifests."""
+def month_batch_writer(table_root: str, settings: ExportSettings, table: str, date_col: str, stream: str = "0",
+                       prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """The micro-batch function: write the batch into its months, then refresh those manifests.
+
+    ``stream`` names the folders of one stream, so that no other stream's batch replaces them;
+    ``prepare`` is applied to every micro-batch first.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("batch", F.lit(int(batch_id)))
+        name = f"{stream}-{batch_id}"
+        staged = (prepare(batch) if prepare else batch).withColumn("batch", F.lit(name))
         period = F.concat_ws("-", F.col("year"), F.col("month"))
         obs = Observation(f"stream-batch-{batch_id}-{uuid.uuid4().hex}")
         observed = sinks.cluster_by_month(staged).observe(obs, F.collect_set(period).alias("periods"))
@@ -112,35 +120,45 @@ def month_batch_writer(table_root: str, settings: ExportSettings, table: str, da
          .partitionBy("year", "month", "batch").parquet(table_root))
         try:
             periods = sorted(obs.get.get("periods", []) or [])
-        except Exception:
-            periods = []
+        except Exception:  # lost metrics: take the months from the data
+            periods = sorted(r["p"] for r in staged.select(period.alias("p")).distinct().collect())
         if periods:
-            docs = refreshed_manifests(batch.sparkSession, table_root, periods, int(batch_id), settings,
+            docs = refreshed_manifests(batch.sparkSession, table_root, periods, name, settings,
                                        table, date_col)
             sinks.write_documents(docs)
 
     return write_batch
 
 
-def start_billing_stream(source: DataFrame, workspaces: DataFrame | None, settings: ExportSettings,
+def start_billing_stream(source: DataFrame, workspaces: DataFrame | Callable[[], DataFrame] | None, settings: ExportSettings,
                          checkpoint: str, *, table: str = "billing_usage", date_col: str = "usage_date",
                          once: bool = True, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Start the continuous billing export into ``settings.table_path(table)``.
 
-    Rows without an event date are dropped; every other row is exported, with ``region`` (a
-    stream-static broadcast join) and its month partition. Each micro-batch adds files and a
-    manifest entry to the months it touches; the monthly export compacts a month when it rewrites
-    it (its dynamic overwrite replaces the batch folders with whole-month files and a one-entry
-    manifest, which later batches extend).
+    Rows without an event date are dropped; every other row is exported, with its month partition and
+    a ``region`` looked up as each micro-batch is written (``workspaces`` may be a function that
+    reads the current list). Each micro-batch adds files and a manifest entry to the months it touches.
+
+    The stream needs a table folder of its own: a new checkpoint would read the source from its start
+    and repeat rows, so it is refused on a folder that exists. For the same reason the daily export
+    must write to another folder.
     """
     settings.validate()
+    table_root = settings.table_path(table)
+    if _exists(table_root) and not _exists(checkpoint):
+        raise ValueError(f"{table_root} holds an export already; continue it with its own checkpoint")
     spark = source.sparkSession
     rows = source.where(F.col(date_col).isNotNull())
     overrides = enrich.override_table(spark, settings.region_overrides)
-    enriched = period_columns(enrich.attach_region(rows, workspaces, overrides, settings.region()), date_col)
-    writer = (enriched.writeStream.queryName(f"export-{table}-{settings.org}-{settings.cloud}")
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        current = workspaces() if callable(workspaces) else workspaces
+        return period_columns(enrich.attach_region(batch, current, overrides, settings.region()), date_col)
+
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    writer = (rows.writeStream.queryName(f"export-{table}-{settings.org}-{settings.cloud}")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(month_batch_writer(settings.table_path(table), settings, table, date_col)))
+              .foreachBatch(month_batch_writer(table_root, settings, table, date_col, stream, prepare)))
     return _trigger(writer, once, interval).start()
 
 

@@ -70,23 +70,21 @@ def test_overrides_from_json(spark):
     rows = enrich.overrides_from_json(spark, '{"https://a": "eu-west-1", "https://b": null}').collect()
     assert [(r[0], r[1]) for r in rows] == [("https://a", "eu-west-1")]
     assert enrich.overrides_from_json(spark, "not json").count() == 0
+    twice = enrich.overrides_from_json(spark, '{"https://a": "us-west-2", "https://a": "eu-west-1"}').collect()
+    assert [tuple(r) for r in twice] == [("https://a", "eu-west-1")]
     assert enrich.overrides_from_json(spark, "[1, 2]").count() == 0
 
 
-def test_default_region_expression(spark):
-    from tallyport.functions.regions import default_region
-
-    rows = spark.createDataFrame([("aws:us-east-1:7c1e",), ("nocolon",), (None,)], "id string")
-    got = [r[0] for r in rows.select(default_region("id")).collect()]
-    assert got == ["us-east-1", None, None]
-
-
-def test_shuffle_join_fallback_gives_same_regions(spark, monkeypatch):
+def test_shuffle_join_fallback_gives_same_regions(spark):
     fact, workspaces = small_inputs(spark)
     overrides = {"https://a": "eu-west-1"}
     broadcast = sorted(enrich.attach_region(fact, workspaces, overrides, "us-east-1").collect())
-    monkeypatch.setattr(enrich, "MAX_BROADCAST_ROWS", 0)
-    shuffled = sorted(enrich.attach_region(fact, workspaces, overrides, "us-east-1").collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(enrich.attach_region(fact, workspaces, overrides, "us-east-1").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert shuffled == broadcast
     dup = workspaces.unionByName(workspaces.where(F.col("workspace_id") == "2"))
     with pytest.raises(enrich.DuplicateLookupKeyError):

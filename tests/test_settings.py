@@ -5,15 +5,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from tallyport.operators.selection import month_ranges
-from tallyport.settings import ExportSettings, month_start_back, parse_instant, parse_region_overrides
-
-
-def test_region_override_text():
-    # Made-up override documents for the test.
-    assert parse_region_overrides('{"https://a": "eu-west-1", "https://b": null}') == {"https://a": "eu-west-1"}
-    assert parse_region_overrides("") == {}
-    assert parse_region_overrides("{bad json") == {}
-    assert parse_region_overrides("[1, 2]") == {}
+from tallyport.settings import ExportSettings, month_start_back, parse_instant
 
 
 def test_month_arithmetic_crosses_years():
@@ -45,6 +37,6 @@ def test_text_parameters():
                                  backfill_months="", correction_lookback=" ", workspace_region_map="{oops",
                                  catalog_id="gcp:europe-west1:x")
     assert (s.bucket, s.org, s.cloud) == ("s3a://b", "1", "gcp")
-    assert (s.backfill_months, s.correction_lookback, s.region_overrides) == (0, 0, {})
+    assert (s.backfill_months, s.correction_lookback, s.region_overrides) == (0, 0, "{oops")
     with pytest.raises(ValueError):
         ExportSettings.from_text(bucket="b", as_of=as_of, lookback="0", catalog_id="aws:us-east-1:x")

@@ -125,3 +125,42 @@ def test_monthly_export_compacts_stream_months(spark, odd, scratch):
     assert out.count() == table.where(F.col("usage_date").isNotNull()).count()
     december = me.read_manifests(spark, settings.table_path("billing_usage"), ["2025-12"]).first()
     assert december.row_count == table.where(F.date_format("usage_date", "yyyy-MM") == "2025-12").count()
+
+
+def test_new_checkpoint_on_an_exported_folder_is_refused(spark, odd, scratch):
+    table = spark.read.parquet(os.path.join(odd, "billing_usage.parquet"))
+    workspaces = spark.read.parquet(os.path.join(odd, "workspaces.parquet"))
+    inbox = os.path.join(scratch, "inbox")
+    settings = run_settings(bucket=os.path.join(scratch, "out"))
+    _arrive(table, inbox, "a")
+    stream = sx.read_stream(spark, inbox + "/*", table.schema)
+    sx.start_billing_stream(stream, workspaces, settings, os.path.join(scratch, "one")).awaitTermination()
+    with pytest.raises(ValueError):
+        sx.start_billing_stream(stream, workspaces, settings, os.path.join(scratch, "two"))
+
+
+def test_regions_follow_the_workspace_list_of_each_batch(spark, scratch):
+    # Made-up billing rows and workspaces for the test.
+    rows = spark.sql("SELECT 'r' AS record_id, 'w1' AS workspace_id, DATE'2025-12-01' AS usage_date")
+    inbox, checkpoint = os.path.join(scratch, "inbox"), os.path.join(scratch, "checkpoint")
+    settings = run_settings(bucket=os.path.join(scratch, "out"), region_overrides={"https://w1": "eu-west-1"})
+    known = []
+    listed = lambda: spark.createDataFrame(known, "workspace_id string, workspace_url string")
+    for name in ("a", "b"):
+        _arrive(rows, inbox, name)
+        sx.start_billing_stream(sx.read_stream(spark, inbox + "/*", rows.schema), listed, settings, checkpoint).awaitTermination()
+        known.append(("w1", "https://w1"))
+    out = sx.read_stream_export(spark, settings.table_path("billing_usage"), rows.schema.add("region", "string"))
+    assert sorted(r.region for r in out.collect()) == ["eu-west-1", settings.region()]
+
+
+def test_stream_jobs_read_tables_in_part_files(spark, odd, scratch):
+    from tallyport.plans import stream_jobs
+
+    for table in ("billing_usage", "workspaces", "node_timeline", "query_history"):
+        source = spark.read.parquet(os.path.join(odd, f"{table}.parquet"))
+        source.repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    for job in (stream_jobs.billing_usage_stream_export, stream_jobs.billing_monthly_stats_stream,
+                stream_jobs.late_arrivals_stream, stream_jobs.node_timeline_stream_append,
+                stream_jobs.query_history_stream_append):
+        assert spark_rows(job(spark, scratch)) == spark_rows(job(spark, odd))
