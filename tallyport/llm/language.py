@@ -145,7 +145,7 @@ def _label(batches, model: Model, penalty: float):
             new = np.ones(len(labels), bool)
             new[1:] = (labels[1:] != labels[:-1]) | (texts[1:] != texts[:-1])
             spans = np.flatnonzero(new)
-            ends = np.append(spans[1:], len(labels)) - 1
+            ends = np.append(spans[1:], len(labels))[:len(spans)] - 1
             shift = found.begins[texts[spans]]
             struct = pa.StructArray.from_arrays(
                 [pa.array((found.start[spans] - shift).astype(np.int32)), pa.array((found.end[ends] - shift).astype(np.int32)),

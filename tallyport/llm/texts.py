@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType
 
 
 @F.arrow_udf(BinaryType())
@@ -25,9 +25,3 @@ def restore(packed: pa.Array) -> pa.Array:
 
     unpack = zstandard.ZstdDecompressor().decompress
     return pa.array([unpack(p.as_buffer()) if p.is_valid else None for p in packed], pa.binary()).cast(pa.string())
-
-
-@F.arrow_udf(StringType())
-def restored(packed: pa.Array) -> pa.Array:
-    """The text of a squeezed one; null stays null."""
-    return restore(packed)
