@@ -18,7 +18,7 @@ from tallyport.llm.words import mix, powers, text_bytes
 #: Levels of phrases whose names count; a phrase of the first has about 12 bytes, and each level about
 #: triples that. Hash values kept in a sketch, and hexadecimal digits of each.
 LEVELS, SLOTS, DIGITS = (2, 3, 4), 64, 4
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def coin_table(size: int) -> np.ndarray:

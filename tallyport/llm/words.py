@@ -24,7 +24,7 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the multiplier and of its inverse, modulo 2**64."""
     global _powers
     if _powers.ndim == 1 or _powers.shape[1] < n:
-        size = max(n, 1 << 20)
+        size = max(n, 1 << 18)
         table = np.ones((2, size), np.uint64)
         table[0, 1:] = MULTIPLIER
         table[1, 1:] = pow(MULTIPLIER, -1, 1 << 64)
