@@ -24,6 +24,8 @@ HASHES, ROWS, BITS = 128, 4, 4
 BANDS = HASHES // ROWS
 #: Candidates stay while their estimate is above the threshold less this many standard errors.
 ERRORS = 5
+#: Shingles in a part of a family that is compared in blocks; every node counts as NODE more.
+BLOCK, NODE = 1 << 20, 500
 SIGNATURES = "id long, n_shingles long, set_key binary, signature array<long>, bands array<long>"
 
 
@@ -103,6 +105,94 @@ def alike(a: str, b: str, threshold_percent: int) -> Column:
             & (estimate(f"{a}.signature", f"{b}.signature") >= share - ERRORS * error))
 
 
+def _between(buckets: DataFrame, hubs: DataFrame, marks: DataFrame, families: DataFrame, threshold_percent: int) -> DataFrame:
+    """Links (a, b) between families that share a bucket and hold an alike pair there, one for each two."""
+    rows = (buckets.join(families, "node", "left").select("band", "node", F.coalesce("component", "node").alias("family")))
+    of_hub = rows.join(hubs.withColumnRenamed("hub", "node"), ["band", "node"]).select("band", F.col("family").alias("hub_family"))
+    several = stored(rows.join(of_hub, "band").where("family != hub_family").select("band").distinct())
+    rows = stored(rows.join(of_hub, "band").join(several, "band", "left_semi").join(marks.withColumnRenamed("id", "node"), "node"))
+    x, y = rows.where("family != hub_family").alias("x"), rows.alias("y")
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.family") != F.col("y.family"))
+                   & alike("x", "y", threshold_percent))
+            .select(F.col("x.family").alias("a"), F.col("y.family").alias("b")).distinct())
+
+
+def common_counts(sets: list[np.ndarray], cells: int = 1 << 24) -> np.ndarray:
+    """The size of the intersection of every two of the sets, by products of 0/1 matrices of ``cells`` cells."""
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses > 1
+    keep = shared[column]
+    rows, column = rows[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    width = max(1, cells // len(sets))
+    for start in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(column, [start, start + width])
+        part = np.zeros((len(sets), width), np.float32)
+        part[rows[a:b], column[a:b] - start] = 1
+        common += part @ part.T
+    np.fill_diagonal(common, [len(s) for s in sets])
+    return common.astype(np.int64)
+
+
+def _block_links(block: pa.Table, threshold_percent: int) -> pa.Table:
+    """(a, b) for every node b of the block that a chain of links ties to an earlier node a."""
+    ids = block.column("node").to_numpy()
+    column = block.column("set").combine_chunks()
+    ends, values = column.offsets.to_numpy(), column.values.to_numpy()
+    sizes = np.diff(ends)
+    common = common_counts([values[a:b] for a, b in zip(ends[:-1], ends[1:])])
+    linked = 100 * common >= threshold_percent * (sizes[:, None] + sizes[None, :] - common)
+    waiting, first, second = np.ones(len(ids), bool), [], []
+    for root in range(len(ids)):
+        if not waiting[root]:
+            continue
+        waiting[root] = False
+        reached = np.array([root])
+        while len(reached):
+            reached = np.flatnonzero(linked[reached].any(axis=0) & waiting)
+            waiting[reached] = False
+            first.append(np.full(len(reached), ids[root]))
+            second.append(ids[reached])
+    return pa.table({"a": np.concatenate(first), "b": np.concatenate(second)})
+
+
+def _joined_in_blocks(families: DataFrame, groups: DataFrame, sets: DataFrame, marks: DataFrame,
+                      threshold_percent: int) -> DataFrame:
+    """Pairs (a, b) that tie together what links on full sets connect within families of several components.
+
+    A family is split into parts of about BLOCK shingles. Parts of the largest component meet all
+    other parts but not each other.
+    """
+    nodes = (families.select("node", F.col("component").alias("family")).join(groups, "node", "left")
+             .join(marks.select(F.col("id").alias("node"), "n_shingles"), "node")
+             .select("node", "family", F.coalesce("component", "node").alias("component"),
+                     (F.col("n_shingles") + NODE).alias("weight")))
+    parts = (nodes.groupBy("family", "component").agg(F.sum("weight").alias("weight")).groupBy("family")
+             .agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"),
+                  F.count("*").alias("n")).where("n > 1"))
+    small = F.col("weight") <= BLOCK
+    parts = parts.select("family", F.col("main.component").alias("main"),
+                         F.when(small, 1).otherwise(F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK)).alias("others"),
+                         F.when(small, 0).otherwise(F.ceil(F.col("main.weight") / BLOCK)).alias("mains"))
+    in_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    draw = F.xxhash64("node")
+    placed = nodes.join(parts, "family").select(
+        "family", "node",
+        F.when(in_main, F.col("others") + F.pmod(draw, "mains")).otherwise(F.pmod(draw, "others")).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1))
+        .alias("other"))
+    placed = placed.select("family", "node", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+
+    def links(block: pa.Table) -> pa.Table:
+        return _block_links(block, threshold_percent)
+
+    return (placed.join(sets.withColumnRenamed("id", "node"), "node").groupBy("family", "i", "j")
+            .applyInArrow(links, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     threshold_percent: int = 80) -> DataFrame:
     """Groups of near copies: (id_col, n_shingles, component_id, kept) for every row of ``docs``.
@@ -114,10 +204,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts that are null or hold no word are linked with nothing. Repeated rows of one id count as
     one document. Other columns of ``docs`` are not read.
 
-    Documents with equal sets are one node. The nodes of a band's bucket are compared with one hub
-    each, first the smallest, then the one with the most links; only nodes that still lie in another
-    component than their hub are compared with the whole bucket. So a bucket of thousands of near
-    copies costs a few comparisons for each of them.
+    Documents with equal sets are one node. The nodes of a band's bucket are compared with one hub,
+    the smallest; those that their signatures leave possible form families, and every link lies
+    within a family. Links to hubs are confirmed first. A family that they leave in several
+    components is compared on full sets in blocks, all but its largest component with everything,
+    and a block returns only which nodes belong together, never its pairs.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = stored(texts.where("text IS NOT NULL").mapInArrow(partial(_signatures, size=shingle_words), SIGNATURES))
@@ -130,54 +221,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = stored(in_bands.join(shared, "band"))
     active = buckets.select(F.col("node").alias("id")).distinct()
     marks = stored(nodes.select("id", "n_shingles", "signature").join(active, "id", "left_semi"))
-    sets = None
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) that reach the threshold on their full sets."""
-        nonlocal sets
-        pairs = stored(pairs)
-        if sets is None:
-            sets = stored(texts.select("id", squeezed("text").alias("text")).join(active, "id", "left_semi").dropDuplicates(["id"])
-                          .mapInArrow(partial(_sets, size=shingle_words), "id long, set array<long>"))
-        both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        return both.where(100 * common >= threshold_percent * (F.size("set_a") + F.size("set_b") - common)) \
-            .select("a", "b")
-
-    def marked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) that their sizes and signatures leave possible."""
-        return (pairs.join(marks.alias("x"), F.col("a") == F.col("x.id")).join(marks.alias("y"), F.col("b") == F.col("y.id"))
-                .where(alike("x", "y", threshold_percent)).select("a", "b"))
+    sets = stored(texts.select("id", squeezed("text").alias("text")).join(active, "id", "left_semi").dropDuplicates(["id"])
+                  .mapInArrow(partial(_sets, size=shingle_words), "id long, set array<long>"))
 
     hubs = buckets.groupBy("band").agg(F.min("node").alias("hub"))
     pairs = buckets.join(hubs, "band").where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = stored(confirmed(marked(pairs.distinct())))
+    possible = stored(pairs.distinct().join(marks.alias("x"), F.col("a") == F.col("x.id"))
+                      .join(marks.alias("y"), F.col("b") == F.col("y.id"))
+                      .where(alike("x", "y", threshold_percent)).select("a", "b"))
+
+    both = (possible.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    links = stored(both.where(100 * common >= threshold_percent * (F.size("set_a") + F.size("set_b") - common))
+                   .select("a", "b"))
     groups = stored(connected_components(links))
 
-    def apart(groups: DataFrame, links: DataFrame) -> DataFrame:
-        """Bucket rows with their component and their hub's, in buckets that still hold several."""
-        degree = (links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node")
-                  .agg(F.count("*").alias("degree")))
-        rows = (buckets.join(groups, "node", "left").join(degree, "node", "left")
-                .select("band", "node", F.coalesce("component", "node").alias("component"),
-                        F.struct(-F.coalesce("degree", F.lit(0)), "node", F.coalesce("component", "node")
-                                 .alias("component")).alias("rank")))
-        several = rows.groupBy("band").agg(F.min("rank").alias("hub"), F.min("component").alias("low"),
-                                           F.max("component").alias("high")).where("low != high")
-        return rows.join(several.select("band", "hub"), "band").select(
-            "band", "node", "component", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-
-    left = apart(groups, links).where("component != hub_component")
-    more = left.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-    links = stored(links.union(confirmed(marked(more))).distinct())
-    groups = stored(connected_components(links))
-    rows = stored(apart(groups, links).join(marks.withColumnRenamed("id", "node"), "node"))
-    x, y = rows.where("component != hub_component").alias("x"), rows.alias("y")
-    more = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                  & alike("x", "y", threshold_percent))
-    more = more.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    groups = stored(connected_components(links.union(confirmed(more))))
+    families = stored(connected_components(possible.union(_between(buckets, hubs, marks, connected_components(possible),
+                                                                   threshold_percent))))
+    joined = _joined_in_blocks(families, groups, sets, marks, threshold_percent)
+    groups = stored(connected_components(links.union(joined)))
 
     found = (members.join(groups, "node", "left")
              .select(F.col("id"), "n_shingles", F.coalesce("component", "node").alias("component_id")))
