@@ -16,6 +16,7 @@ from tallyport.functions.periods import period_columns
 from tallyport.plans import monthly_export as me
 from tallyport.plans.context import LISTED_EXPORT_ROOT, fresh_output_root, load, run_settings
 from tallyport.settings import ExportSettings
+from tallyport.sources.listing import read_marker
 
 TABLE = "billing_usage"
 
@@ -138,13 +139,18 @@ def _expected_selection(spark: SparkSession, folder: str, settings: ExportSettin
 
 # ---- the daily multi-table run ----------------------------------------------------------------
 
-def _daily_run(spark: SparkSession, folder: str, purpose: str, tables=None):
+def _daily_run(spark: SparkSession, folder: str, purpose: str, tables=None, unreadable=()):
     from tallyport.plans import daily_run as dr
 
     settings = run_settings(bucket=fresh_output_root(spark, purpose))
+
+    def read(spec: dr.TableSpec) -> DataFrame:
+        if spec.output in unreadable:
+            raise PermissionError(f"no access to {spec.source}")
+        return load(spark, folder, spec.output)
+
     return dr.run_daily_export(
-        spark, settings,
-        read=lambda spec: load(spark, folder, spec.output),
+        spark, settings, read=read,
         workspaces=lambda: load(spark, folder, "workspaces"),
         tables=tables or dr.DAILY_TABLES,
         existing_listing=load(spark, folder, "export_files"), existing_root=LISTED_EXPORT_ROOT)
@@ -163,6 +169,18 @@ def export_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return result.summary
 
 
+def daily_run_with_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Drill of a daily run that loses access to an optional and a required table.
+
+    Query history is skipped, clusters fail the run, the other nine tables are exported whole. One
+    row per table, each with the run's status and whether the run left a marker of a clean run.
+    """
+    result = _daily_run(spark, folder, "failure-drill", unreadable=("query_history", "clusters"))
+    marker = read_marker(f"{result.settings.base}/_SUCCESS")
+    return result.audit.select("table_name", "required", "outcome", "row_count", "error",
+                               F.lit(result.status).alias("run_status"), F.lit(marker is not None).alias("marker_written"))
+
+
 def _snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Export one snapshot table of the daily run into a new root and read the copy back."""
     from tallyport.plans import daily_run as dr

@@ -67,3 +67,15 @@ def test_manifests_and_tombstones(spark, sf001):
     tomb = ej.retraction_tombstones(spark, sf001).collect()
     assert [(t.billing_period, t.row_count, t.paths, t.date_from, t.date_to) for t in tomb] == [
         ("2026-04", 0, [], "2026-04-01", "2026-04-01")]
+
+
+def test_failure_drill(spark, odd):
+    rows = {r.table_name: r for r in ej.daily_run_with_failures(spark, odd).collect()}
+    clean = {r.table_name: r.row_count for r in ej.system_tables_daily_export(spark, odd).collect()}
+    outcomes = {"query_history": "skipped", "clusters": "failed"}
+    assert len(rows) == 11
+    for name, row in rows.items():
+        assert row.outcome == outcomes.get(name, "exported")
+        assert row.row_count == (None if name in outcomes else clean[name])
+        assert (row.error is None) == (name not in outcomes)
+        assert (row.run_status, row.marker_written) == ("FAILED", False)
