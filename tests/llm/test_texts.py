@@ -6,9 +6,11 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyport.llm import near_dedup
 from tallyport.llm.fingerprints import fingerprint, likeness
 from tallyport.llm.language import Model, language_spans
 from tallyport.llm.mixing import mixed
@@ -36,8 +38,9 @@ def shingle_set(text, size):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
-def test_near_duplicates(spark, size, percent):
+@pytest.mark.parametrize("size, percent, block", [(3, 85, near_dedup.BLOCK), (5, 80, 1300)])
+def test_near_duplicates(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)  # the small one splits families of a few copies
     texts = [None, "", " ", "one", "ONE", "one two", " "]
     for seed in range(6):
         base = prose(120, seed).split()
@@ -58,6 +61,13 @@ def test_near_duplicates(spark, size, percent):
         i: (len(s), least[i], least[i] == i) for i, s in enumerate(sets)}
 
 
+def test_common_counts_in_narrow_pieces():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 60, n)) for n in (1, 5, 40, 40, 90, 2)]
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    assert near_dedup.common_counts(sets, cells=30).tolist() == want
+
+
 def test_repeats_match_brute_force(spark):
     draw = random.Random(5)
     passages = [prose(30, seed) for seed in range(3)]
