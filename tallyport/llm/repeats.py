@@ -23,7 +23,7 @@ from tallyport.llm.words import MULTIPLIER, Words, mix, slices
 
 #: Words in an anchor, and bytes kept of a word's hash in a stretch.
 ANCHOR, BYTES = 6, 6
-#: Anchors with more different stretches than this are dealt out window by window.
+#: Anchors with more different stretches than this are not indexed; their windows are compared one by one.
 MOST_STRETCHES = 1000
 #: Words of stretches that one index takes.
 INDEXED = 1 << 19
@@ -227,6 +227,23 @@ def _matches(batches, window: int):
         yield searched(pa.concat_tables(held))
 
 
+def repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """(id, start, end) of every window in ``stretches`` that also begins earlier in them.
+
+    Windows are only compared as wholes, so no index is needed: the first place of each is found by
+    an aggregate, to which a passage in very many texts sends one row per task.
+    """
+    words = F.expr(f"substring(words, cast(skipped * {BYTES} + 1 as int), {window * BYTES})")
+    start = F.col("start") + F.col("skipped")
+    windows = (stretches.select("id", "start", "words", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - window)).alias("skipped"))
+               .select(F.unhex(F.md5(words)).alias("window"), "id", start.alias("start"),
+                       (F.col("id").cast("decimal(20,0)") * (1 << 31) + start).alias("place")))
+    places = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    firsts = stored(places.where("first < last").select("window", "first"))  # a join with a stored table can split a common key
+    return (windows.join(firsts, "window").where("place > first")
+            .select("id", "start", (F.col("start") + window).alias("end")))
+
+
 def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, end): stretches of words, end exclusive, that windows cover which also begin earlier.
 
@@ -238,7 +255,7 @@ def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         raise ValueError("window must have 12 to 200 words")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     keys = texts.mapInArrow(partial(_anchors, window=window, places=False), "anchor long")
-    common = keys.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    common = stored(keys.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     places = texts.mapInArrow(partial(_anchors, window=window, places=True), "anchor long, id long, place long")
     spots = stored(places.join(common, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("spots")))
     packed = texts.select("id", squeezed("text").alias("text"))
@@ -250,20 +267,16 @@ def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         F.min("id").alias("first"), F.min_by("start", "id").alias("start")))
     copies = (stretches.select("digest", "id", "start", "length").join(firsts.select("digest", "first"), "digest", "left")
               .where("digest IS NULL OR id != first"))
-    single = (stretches.where("words IS NOT NULL").select("digest", "length", "anchor", "words").join(firsts, "digest")
-              .select("anchor", F.col("first").alias("id"), F.col("start").cast("long").alias("start"),
-                      F.col("length").cast("long").alias("length"), "words"))
-    crowded = single.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRETCHES)
-    dealt = single.join(crowded, "anchor", "left")
-    pieces = F.when(F.col("n").isNull(), F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("length").alias("size")))).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("length") - window), lambda i: F.struct(i.alias("from"), F.lit(window).cast("long").alias("size"))))
-    cut = dealt.select("anchor", "n", "id", "start", "words", F.explode(pieces).alias("piece"))
-    words = F.expr(f"substring(words, cast(piece.from * {BYTES} + 1 as int), cast(piece.size * {BYTES} as int))")
-    shards = cut.select("n", "anchor", "id", (F.col("start") + F.col("piece.from")).alias("start"), F.col("piece.size").alias("length"),
-                        words.alias("words"))
-    shards = shards.select(F.when(F.col("n").isNull(), F.col("anchor")).otherwise(F.xxhash64("words")).alias("anchor"),
-                           "id", "start", "length", "words")
-    found = shards.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_matches, window=window), "id long, start long, end long")
+    single = stretches.where("words IS NOT NULL").select("digest", "length", "anchor", "words")
+    crowded = stored(single.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRETCHES).select("anchor"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(firsts, "digest").select("anchor", F.col("first").alias("id"), F.col("start").cast("long").alias("start"),
+                                                  F.col("length").cast("long").alias("length"), "words")
+
+    shards = placed(single.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
+    found = shards.mapInArrow(partial(_matches, window=window), "id long, start long, end long")
+    found = found.union(repeated_windows(placed(single.join(crowded, "anchor", "left_semi")), window))
     return found.union(copies.select("id", F.col("start").cast("long"), (F.col("start") + F.col("length")).cast("long")))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyport.llm import near_dedup
+from tallyport.llm import near_dedup, repeats
 from tallyport.llm.fingerprints import fingerprint, likeness
 from tallyport.llm.language import Model, language_spans
 from tallyport.llm.mixing import mixed
@@ -87,6 +88,27 @@ def test_repeats_match_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == want
 
 
+def test_passage_with_many_surroundings_fills_no_index(spark, monkeypatch):
+    most, search = 20, repeats._matches
+
+    def bounded(batches, window):
+        batches = list(batches)
+        rows = Counter(anchor for batch in batches for anchor in batch.column("anchor").to_pylist())
+        assert max(rows.values(), default=0) <= most
+        return search(batches, window)
+
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", most)
+    monkeypatch.setattr(repeats, "_matches", bounded)
+    passage = prose(22, 1)
+    own = [(prose(15, 2 * k + 100, 10**9), prose(15, 2 * k + 101, 10**9)) for k in range(80)]
+    texts = [f"{a} {passage} {b}" for a, b in own] + [f"{passage} x {passage} y"]
+    got = {r.doc_id: r.kept for r in without_repeats(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], **{k: f"{a} {b}" for k, (a, b) in enumerate(own) if k}, 80: "x y"}
+    alone = documents(spark, ["", f"{passage} x {passage} y"] + texts[:80])
+    got = {r.doc_id: r.kept for r in without_repeats(alone).collect()}
+    assert got == {0: "", 1: f"{passage} x y", **{k + 2: f"{a} {b}" for k, (a, b) in enumerate(own)}}
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
