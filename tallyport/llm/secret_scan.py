@@ -10,13 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tallyport.llm.scratch import stored
 
+#: A break between the lines of a key, also one written out as in a string literal.
+BREAK = r"(?:\s|\\[nr])"
+LAST_LINE = "-----END [A-Z ]*PRIVATE KEY-----"
+#: What follows a private key's first line: all up to its last line or, where that is missing, its
+#: headers and base64 text, of which only the end may be shorter than 16 letters.
+KEY = (rf"(?:(?!-----)[\s\S])*+(?={LAST_LINE})"
+       rf"|(?:{BREAK}*+(?:Proc-Type|DEK-Info): \S*+)*+(?:{BREAK}*+[A-Za-z0-9+/]{{16,}}+)++"
+       rf"(?:={{1,2}}+|{BREAK}++[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[\"'\\\r\n]|\s*+\z)))?")
 #: Kind, pattern, the pattern's group that holds the value, and the value's least length. The first
 #: three are the base kinds.
 KINDS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("pem", f"-----BEGIN [A-Z ]*PRIVATE KEY-----({KEY})(?:{LAST_LINE})?", 1, 1),
 ]
 BASE = 3
 REDACTED = "[REDACTED]"
@@ -25,7 +33,8 @@ REDACTED = "[REDACTED]"
 def spans_of(text: Column, number: int) -> Column:
     """All matches of one kind as (start, kind number, end, hash, varied), in code points.
 
-    The text between matches and the matches themselves add up to the positions.
+    The text between matches and the matches themselves add up to the positions. A key has one hash
+    however its lines are broken.
     """
     _, pattern, group, least = KINDS[number]
     regex = F.lit(pattern)
@@ -39,7 +48,7 @@ def spans_of(text: Column, number: int) -> Column:
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         value = part["value"]
         span = F.struct(start.cast("long").alias("start"), F.lit(number).alias("kind"), end.cast("long").alias("end"),
-                        F.sha2(value, 256).alias("hash"),
+                        F.sha2(F.regexp_replace(value, BREAK, ""), 256).alias("hash"),
                         (F.size(F.array_distinct(F.split(value, ""))) >= 6).alias("varied"))
         fits = F.coalesce(F.length(value) >= least, F.lit(False))
         return F.struct(end.cast("long").alias("at"),

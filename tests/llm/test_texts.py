@@ -171,6 +171,25 @@ def test_secrets(spark):
     assert {i: clean[i] for i in (0, 1, 3, 4, 5, 6)} == {i: texts[i] for i in (0, 1, 3, 4, 5, 6)}
 
 
+def test_private_keys(spark):
+    # Made-up keys for the test: random letters between the lines of a key file.
+    draw = random.Random(4)
+    lines = lambda: ["".join(draw.choices("ABCDEFGHabcdefgh0123456789+/", k=n)) for n in (64, 64, 64, 30)]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole = ["\n".join([first, *lines(), last]) for _ in range(4)]
+    shared = lines()
+    texts = [f"a {key} b" for key in whole] + [
+        "a " + "\n".join([first, "Proc-Type: 4,ENCRYPTED", "", *lines()]) + "==\nand more text",  # without its last line
+        "a " + "\n".join([first, *lines()]), f"files begin with {first} as a rule",
+        *[f"a {first}{gap}{gap.join(shared)}{gap}{last} b" for gap in ("\n", "\r\n", "\\n")],
+        f"{whole[0]}\n{whole[1]}", "a " + "\n".join([first, *lines() * 5000, last]) + " b"]
+    docs = documents(spark, texts, tuple("abcdefghijkl"))
+    assert [r.n_live for r in secrets(docs).orderBy("doc_id").collect()] == [1] * 6 + [0] * 4 + [2, 1]
+    clean = [r.text for r in without_live_secrets(docs).orderBy("doc_id").collect()]
+    assert clean == [f"a {REDACTED} b"] * 4 + [f"a {REDACTED}\nand more text", f"a {REDACTED}", *texts[6:10],
+                                               f"{REDACTED}\n{REDACTED}", f"a {REDACTED} b"]
+
+
 def test_language_spans(spark):
     # Made-up sentences of two invented languages and a third script.
     rows = [("kala mana tika lana kima " * 5, "one"), ("strog blenk drusk fremp glost " * 5, "two"), ("привет мир как дела " * 5, "three")]
