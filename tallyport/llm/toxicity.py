@@ -7,6 +7,8 @@ the earlier model has not seen, as it will meet them later.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from functools import partial
 
@@ -18,7 +20,18 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tallyport.llm.scratch import stored
 
 #: Beginnings of words that may be features, in bytes, and how many documents of the sample need one.
+#: Shorter words are features as wholes.
 SHORTEST, LONGEST, LEAST = 4, 9, 5
+#: Letters in a row that may be a feature, at any place, in scripts that put no spaces between words.
+LETTERS_IN_A_ROW = 3
+#: Those scripts (Thai, Lao, Burmese, Khmer, Japanese, Chinese), and pictographs.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2600-\u27bf\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u31f0-\u31ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U0001f000-\U0001faff\U00020000-\U0003ffff")
+#: Punctuation and spaces beyond ASCII.
+MARKS = "".join(c for c in map(chr, range(128, 1 << 16)) if unicodedata.category(c)[0] in "PZ")
+RUN = re.compile(f"[{re.escape(MARKS)}]+|([{UNSPACED}]+)")
+#: Most different features that a task counts before it hands them on.
+COUNTED = 1 << 19
 #: A longer beginning must tell a category apart by this much more than the one a letter shorter.
 GAIN = 0.1
 #: Texts with at least this probability of the last category are toxic.
@@ -28,25 +41,49 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 els
 
 
 def plain(text: str | None) -> bytes:
-    return b" " + (text or "").lower().encode().translate(LETTERS)
+    """Words in lower case, each after a space; a run of an unspaced script is one word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = RUN.sub(lambda run: f" {run[1] or ''} ", text)
+    return b" " + text.encode().translate(LETTERS) + b" "
+
+
+def parts(text: str | None) -> set[bytes]:
+    """What may be a feature of a text, as it stands in the plain text: beginnings of words after a space,
+    short words between two, and letters in a row of unspaced scripts."""
+    found = set()
+    for word in set(plain(text).split()):
+        letters = "" if word.isascii() else word.decode()
+        if letters and RUN.match(letters):
+            found |= {letters[k:k + n].encode() for n in range(1, LETTERS_IN_A_ROW + 1) for k in range(len(letters) - n + 1)}
+        elif len(word) < SHORTEST:
+            found.add(b" " + word + b" ")
+        else:
+            found |= {b" " + word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    return found
 
 
 def _beginnings(batches, categories: int):
-    """Documents with each beginning of a word, and how many of them are in each category."""
+    """Documents with each possible feature, and how many of them are in each category."""
     counts: Counter = Counter()
-    for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            own = tuple(row[f"y{k}"] for k in range(categories))
-            words = set(plain(row["text"]).split())
-            counts.update((b, own) for b in {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
-    if counts:
+
+    def table() -> pa.RecordBatch:
         sums: dict[bytes, np.ndarray] = {}
         for (beginning, own), n in counts.items():
             sums.setdefault(beginning, np.zeros(categories + 1, np.int64))[:] += n * np.array([1, *own])
-        table = np.stack(list(sums.values()))
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.binary()), *[pa.array(c) for c in table.T]],
-                                         names=["beginning", "n", *[f"y{k}" for k in range(categories)]])
+        columns = np.stack(list(sums.values())).T
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.binary()), *[pa.array(c) for c in columns]],
+                                          names=["beginning", "n", *[f"y{k}" for k in range(categories)]])
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            own = tuple(row[f"y{k}"] for k in range(categories))
+            counts.update((part, own) for part in parts(row["text"]))
+            if len(counts) > COUNTED:
+                yield table()
+                counts.clear()
+    if counts:
+        yield table()
 
 
 class Finder:
@@ -57,7 +94,7 @@ class Finder:
 
         self.size, self.machine = len(features), ahocorasick.Automaton()
         for number, feature in enumerate(features):
-            self.machine.add_word((b" " + feature).decode("latin-1"), number)
+            self.machine.add_word(feature.decode("latin-1"), number)
         if features:
             self.machine.make_automaton()
 
@@ -100,8 +137,8 @@ class ChainModel:
     """A classifier chain over ``categories``, columns of 0 or 1 in ``labels``.
 
     It is fitted on at most ``most_rows`` labelled documents, chosen by a hash of their ids; each is
-    read whole. Rows with a null id or label are left out. Features are the beginnings of words that
-    tell a category apart best, ``features`` for each. Without labelled documents every probability is 0.
+    read whole. Rows with a null id or label are left out. Features are the beginnings of words, short
+    words and letters in a row (see ``parts``) that tell a category apart best, ``features`` for each. Without labelled documents every probability is 0.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id",
@@ -145,7 +182,8 @@ class ChainModel:
             excess = (F.col(name) - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
             shorter = totals.select(F.col("beginning").alias("parent"), (F.col(name) / F.col("n")).alias("parent_rate"))
             own = F.col(name) / F.col("n")
-            parent = F.expr("substring(beginning, 1, length(beginning) - 1)")
+            parent = F.expr("""if(startswith(beginning, X'20'), substring(beginning, 1, length(beginning) - 1),
+                cast(substring(cast(beginning AS string), 1, char_length(cast(beginning AS string)) - 1) AS binary))""")
             best = (totals.join(shorter, parent == F.col("parent"), "left")
                     .where(F.col("parent").isNull() | (F.abs(own - rate) > F.abs(F.col("parent_rate") - rate) + GAIN))
                     .orderBy(F.desc(F.abs(excess)), "beginning").limit(most))

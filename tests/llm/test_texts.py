@@ -222,6 +222,18 @@ def test_toxicity(spark):
     assert without_toxic(docs, nothing).count() == len(texts)
 
 
+@pytest.mark.parametrize("insult, text", [
+    ("zug", "{} zug, {}"), ("zug", "{} \u201czug\u201d {}"), ("\u574f\u86cb", "\u4eca\u5929\u5929\u6c14\u5f88\u597d\uff0c\u4f60\u662f\u574f\u86cb\u3002{} {}")])
+def test_toxicity_of_short_and_unspaced_words(spark, insult, text):
+    # Made-up texts; "zug" and the Chinese for "bad egg" stand for insults.
+    texts = [text.format(prose(20, k, 60), prose(20, k + 500, 60)) for k in range(200)]
+    texts = [t if k % 4 == 0 else t.replace(insult, "" if k % 2 else "zugabe" if insult == "zug" else "\u597d\u4eba") for k, t in enumerate(texts)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(k, k % 4 == 0) for k in range(100)], "doc_id long, toxic boolean")
+    kept = {r.doc_id for r in without_toxic(docs, ChainModel(docs, labels, ["toxic"])).collect()}
+    assert kept == {k for k in range(200) if k % 4}
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for result in (near_duplicates(empty), without_repeats(empty), packed_sequences(empty), mixed(empty), secrets(empty)):
