@@ -6,9 +6,10 @@ match) or else the account's default region. The URL comes from the workspace li
 
 Plan shape: the two small inputs (workspace list and override table) are joined with each other
 first, giving at most one ``(workspace_id, region)`` row per overridden workspace; only that
-result meets the fact table. Spark chooses the join by the sizes it knows: a broadcast for the usual
-small list, else a shuffle join whose large keys adaptive execution splits. The fact table keeps its
-row count and column order.
+result meets the fact table. Overrides that come from the job's parameter name a handful of
+workspaces, so their lookup is broadcast and the fact table is not shuffled. For an override table of
+unknown size Spark chooses: a broadcast if its statistics say so, else a shuffle join whose large keys
+adaptive execution splits. The fact table keeps its row count and column order.
 """
 
 from __future__ import annotations
@@ -95,12 +96,13 @@ def attach_region(fact: DataFrame, workspaces: DataFrame | None, overrides: Data
     region. An existing ``region`` column is replaced in place.
     """
     default = F.lit(default_region)
-    if isinstance(overrides, (Mapping, str)):
+    bounded = isinstance(overrides, (Mapping, str))
+    if bounded:
         overrides = override_table(fact.sparkSession, overrides) if overrides else None
     if overrides is None or workspaces is None or key not in fact.columns:
         return fact.withColumn(REGION_COL, default)
     regions = region_lookup(workspaces, overrides, key)
-    joined = fact.join(regions, fact[key] == F.col("_region_key"), "left")
+    joined = fact.join(F.broadcast(regions) if bounded else regions, fact[key] == F.col("_region_key"), "left")
     region = region_fallback(F.col("_override_region"), default).alias(REGION_COL)
     out_cols = [region if c == REGION_COL else fact[c] for c in fact.columns]
     if REGION_COL not in fact.columns:

@@ -95,8 +95,7 @@ def region_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     s = run_settings(bucket=LISTED_EXPORT_ROOT)
     source = load(spark, folder, TABLE)
     selected = selection.select_with_corrections(source, "usage_date", s.previous_month_start, s.correction_cutoff)
-    overrides = enrich.override_table(spark, s.region_overrides)
-    enriched = enrich.attach_region(selected, load(spark, folder, "workspaces"), overrides, s.region())
+    enriched = enrich.attach_region(selected, load(spark, folder, "workspaces"), s.region_overrides, s.region())
     return enrich.region_row_counts(enriched)
 
 
@@ -132,8 +131,8 @@ def _expected_selection(spark: SparkSession, folder: str, settings: ExportSettin
     """The selection the export should have written, recomputed independently from the source."""
     selected = selection.select_with_corrections(source, "usage_date", result.cutoff, settings.correction_cutoff,
                                                  prune_scan=False)
-    overrides = enrich.override_table(spark, settings.region_overrides)
-    enriched = enrich.attach_region(selected, load(spark, folder, "workspaces"), overrides, settings.region())
+    enriched = enrich.attach_region(selected, load(spark, folder, "workspaces"), settings.region_overrides,
+                                    settings.region())
     return period_columns(enriched, "usage_date")
 
 

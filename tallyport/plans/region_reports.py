@@ -15,8 +15,7 @@ def attach_region(spark: SparkSession, folder: str) -> DataFrame:
     s = run_settings(bucket="unused")
     fact = load(spark, folder, "billing_usage")
     workspaces = load(spark, folder, "workspaces")
-    overrides = enrich.override_table(spark, s.region_overrides)
-    return enrich.attach_region(fact, workspaces, overrides, s.region())
+    return enrich.attach_region(fact, workspaces, s.region_overrides, s.region())
 
 
 def workspace_url_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,11 +149,10 @@ def start_billing_stream(source: DataFrame, workspaces: DataFrame | Callable[[],
         raise ValueError(f"{table_root} holds an export already; continue it with its own checkpoint")
     spark = source.sparkSession
     rows = source.where(F.col(date_col).isNotNull())
-    overrides = enrich.override_table(spark, settings.region_overrides)
 
     def prepare(batch: DataFrame) -> DataFrame:
         current = workspaces() if callable(workspaces) else workspaces
-        return period_columns(enrich.attach_region(batch, current, overrides, settings.region()), date_col)
+        return period_columns(enrich.attach_region(batch, current, settings.region_overrides, settings.region()), date_col)
 
     stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     writer = (rows.writeStream.queryName(f"export-{table}-{settings.org}-{settings.cloud}")
