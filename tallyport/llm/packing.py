@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache, partial
 
 import numpy as np
@@ -24,6 +25,10 @@ FULL = 0.99
 #: How the vocabulary splits a text before it merges bytes, and its one special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: A run of white space that the splitting pattern cannot take in one step, up to where it would end it.
+GAP = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONGEST_GAP = 100_000
+LONG_GAP = re.compile(f"(?<!{GAP}){GAP}{{{LONGEST_GAP},}}(?={GAP}|\\Z)")
 
 
 @lru_cache(maxsize=1)
@@ -35,6 +40,16 @@ def encoder(ranks: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=known, special_tokens={SPECIAL: len(known)})
 
 
+def byte_ids(encoding, text: str, special: str | set = "all") -> np.ndarray:
+    """The ids of a whole text. Strings of ``special`` tokens in it are those tokens, others plain text."""
+    encode = partial(encoding.encode_to_numpy, allowed_special=special, disallowed_special=())
+    parts, at = [], 0
+    for gap in LONG_GAP.finditer(text) if len(text) >= LONGEST_GAP else ():
+        parts += [encode(text[at:gap.start()]), encoding._encode_single_piece(gap[0])]
+        at = gap.end()
+    return np.concatenate([*parts, encode(text[at:])]).astype("<u4")
+
+
 class OpenWindows:
     """Open windows by the room they have left, under a segment tree of which rooms occur."""
 
@@ -88,7 +103,7 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
 
 
 def _pack(batches, ranks: bytes, size: int, end_id: int):
-    encode, ended = encoder(ranks).encode_to_numpy, np.array([end_id], "<u4").tobytes()
+    encoding, ended = encoder(ranks), np.array([end_id], "<u4").tobytes()
     sequence = TaskContext.get().partitionId() << 36
     waiting: list[tuple] = []
 
@@ -114,7 +129,7 @@ def _pack(batches, ranks: bytes, size: int, end_id: int):
     for whole in batches:
         for batch in slices(whole, 1, 2 << 20):
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + ended
+                ids = byte_ids(encoding, text.as_py() or "").tobytes() + ended
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start:4 * (start + size)]
