@@ -85,3 +85,8 @@ def last_segment(path: str | Column) -> Column:
     """Last path segment, without the trailing ``/`` of a folder."""
     c = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(c, "([^/]+)/?$", 1)
+
+
+def stored_path() -> Column:
+    """The path of the file a row was read from, as it is on storage (Spark's metadata column escapes it)."""
+    return F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))

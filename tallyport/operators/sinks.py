@@ -2,10 +2,9 @@
 
 * Month partitions are written with dynamic partition overwrite: the months present in the
   DataFrame are replaced, every other month folder is left exactly as it was.
-* Snapshots replace a whole folder.
+* Snapshots replace a whole folder once its new rows are complete.
 * Documents (manifests, the run marker) must have exact file names, which DataFrame writers
-  cannot produce; they are written by the executors with ``pyarrow.fs`` from a DataFrame of
-  ``(path, text)`` rows, one small file per row.
+  cannot produce; they are written under other names and then renamed.
 
 Row counts and the set of written months come from ``Observation`` metrics of the write itself,
 so the data is computed exactly once per export.
@@ -13,11 +12,14 @@ so the data is computed exactly once per export.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyport.sources import storage
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -26,8 +28,6 @@ class WriteResult:
 
 
 def _observed(df: DataFrame, name: str, *extra: Column) -> tuple[DataFrame, Observation]:
-    import uuid
-
     # A unique name per write, so concurrent exports in one session never share metrics.
     obs = Observation(f"{name}-{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra), obs
@@ -82,77 +82,34 @@ def snapshot_layout(df: DataFrame, num_files: int | None) -> DataFrame:
     return df.repartition(num_files)
 
 
-def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1, protect_previous: bool = False) -> int:
-    """Replace the folder ``path`` with the rows of ``df``; returns the rows written.
+def overwrite_snapshot(df: DataFrame, path: str, num_files: int | None = 1) -> int:
+    """Replace the folder ``path``, named ``<key>=<name>``, with the rows of ``df``; returns the rows written.
 
-    Spark's overwrite clears the folder before the new rows are computed, so a source that fails
-    mid-read loses the previous copy. With ``protect_previous`` the rows are first materialised in
-    the shared checkpoint folder: a failing source then fails before the previous copy is touched,
-    at the cost of writing the rows twice.
+    The folder is written as one partition of the folder above it. Spark replaces a partition when all its
+    rows are written, so a source that fails midway leaves the previous copy, and no row is written twice.
     """
-    if protect_previous:
-        from tallyport.session import checkpointed
-
-        df = checkpointed(df)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    key, _, value = name.partition("=")
+    if not value or key in df.columns:
+        raise ValueError(f"a snapshot folder is named <key>=<name>, with a key that is no column: {path}")
     observed, obs = _observed(snapshot_layout(df, num_files), "snapshot")
-    observed.write.mode("overwrite").parquet(path)
-    m = _metrics(obs)
-    if not m:
-        # Without metrics, count the copy that was just written.
-        return df.sparkSession.read.parquet(path).count()
-    return int(m.get("rows", 0))
-
-
-# ---- exact-name documents ---------------------------------------------------------------------
-
-# Hadoop URI schemes and the scheme pyarrow uses for the same storage.
-HADOOP_TO_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "gcs": "gs"}
-
-
-def arrow_uri(path: str) -> str:
-    """``path`` as pyarrow expects it: ``file:/x`` -> ``file:///x``, ``s3a://b/k`` -> ``s3://b/k``."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    scheme, sep, rest = path.partition("://")
-    if sep and scheme in HADOOP_TO_ARROW_SCHEMES:
-        return f"{HADOOP_TO_ARROW_SCHEMES[scheme]}://{rest}"
-    return path
+    (observed.withColumn(key, F.lit(value)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key).parquet(parent))
+    rows = _metrics(obs).get("rows")
+    if not rows and df.isEmpty():
+        df.write.mode("overwrite").parquet(path)  # without rows no partition is written, so none is replaced
+    # Without metrics, count the copy that was just written.
+    return df.sparkSession.read.parquet(path).count() if rows is None else int(rows)
 
 
-def open_filesystem(path: str):
-    """A ``pyarrow.fs`` filesystem and the path inside it for a URI or local path."""
-    import pyarrow.fs as pafs
+def write_documents(docs: DataFrame, folder: str) -> None:
+    """Write each ``(path, text)`` row, all below ``folder``, as a file of exactly that name.
 
-    path = arrow_uri(path)
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
-
-
-def write_text_file(path: str, text: str) -> None:
-    """Write one small document; on a local filesystem it appears atomically (write, then rename)."""
-    import uuid
-
-    import pyarrow.fs as pafs
-
-    fs, local = open_filesystem(path)
-    parent = local.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    if isinstance(fs, pafs.LocalFileSystem):
-        staging = f"{parent}/.{uuid.uuid4().hex}.tmp"
-        with fs.open_output_stream(staging) as out:
-            out.write(text.encode("utf-8"))
-        fs.move(staging, local)
-    else:
-        with fs.open_output_stream(local) as out:
-            out.write(text.encode("utf-8"))
-
-
-def _write_partition(rows) -> None:
-    for row in rows:
-        write_text_file(row["path"], row["text"])
-
-
-def write_documents(docs: DataFrame) -> None:
-    """Write each ``(path, text)`` row as a file of exactly that name, from the executors."""
-    docs.select("path", "text").foreachPartition(_write_partition)
+    Executors write the texts into a staging folder with Spark's own writer, one file each; the files are
+    then renamed into place. A failure before that leaves every old document as it was.
+    """
+    folder = folder.rstrip("/")
+    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
+    name = F.expr(f"substring(path, {len(folder) + 2})")
+    docs.select(name.alias("document"), "text").write.partitionBy("document").text(staging)
+    storage.publish(staging, folder, "document")

@@ -16,23 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyport.functions.periods import period_key
-from tallyport.operators.sinks import open_filesystem
 from tallyport.plans import monthly_export as me
+from tallyport.session import checkpointed
+from tallyport.sources import storage
 
 VERSIONS_SCHEMA = "billing_period string, assembly_id string, sync bigint"
 
 
-def _exists(path: str) -> bool:
-    import pyarrow.fs as pafs
-
-    fs, local = open_filesystem(path)
-    return fs.get_file_info(local).type != pafs.FileType.NotFound
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet folder ``path`` read with ``schema``, or no rows when it does not exist yet."""
-    if not _exists(path):
+    if not storage.exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -54,8 +47,7 @@ def consumer_rows(spark: SparkSession, consumer_root: str, data_schema: StructTy
     return data.join(F.broadcast(current), ["billing_period", "assembly_id"], "left_semi")
 
 
-def sync_consumer(spark: SparkSession, table_root: str, consumer_root: str, data_schema: StructType,
-                  date_col: str = "usage_date") -> DataFrame:
+def sync_consumer(spark: SparkSession, table_root: str, consumer_root: str, data_schema: StructType) -> DataFrame:
     """Bring the consumer copy up to date with the manifests under ``table_root``; returns a report.
 
     Report columns: billing_period, previous_assembly_id, assembly_id, action ('replace', 'clear'
@@ -63,24 +55,15 @@ def sync_consumer(spark: SparkSession, table_root: str, consumer_root: str, data
     """
     mans = (me.read_manifests(spark, table_root).where(F.col("readable"))
             .select("billing_period", "assembly_id", "paths", "is_tombstone"))
-    # The held versions (one row per month) are pinned now: the versions table changes below.
-    held_rows = current_versions(spark, consumer_root).collect()
-    held = spark.createDataFrame([(r["billing_period"], r["assembly_id"]) for r in held_rows],
-                                 "billing_period string, previous_assembly_id string")
-    mans = spark.createDataFrame(mans.collect(), mans.schema)
-    plan = mans.join(held, "billing_period", "left")
+    # Both sides are pinned now: manifests may be replaced, and the versions table changes below.
+    held = checkpointed(current_versions(spark, consumer_root).withColumnRenamed("assembly_id", "previous_assembly_id"))
+    plan = checkpointed(mans.join(held, "billing_period", "left"))
     changed = plan.where(F.col("previous_assembly_id").isNull()
                          | (F.col("previous_assembly_id") != F.col("assembly_id")))
-    # The file list is what Spark's reader needs anyway; the version of each row is joined by its
-    # month, a lookup bounded by the calendar.
-    to_load = changed.where(F.size("paths") > 0).select("billing_period", "assembly_id", "paths").collect()
-    paths = sorted({p for r in to_load for p in r["paths"]})
-    if paths:
-        versions_by_month = spark.createDataFrame([(r["billing_period"], r["assembly_id"]) for r in to_load],
-                                                  "billing_period string, assembly_id string")
-        rows = (spark.read.schema(data_schema).parquet(*paths)
-                .withColumn("billing_period", period_key(date_col))
-                .join(F.broadcast(versions_by_month), "billing_period", "inner"))
+    listed = changed.select(F.explode("paths").alias("path"), "billing_period", "assembly_id")
+    periods = [r["billing_period"] for r in listed.select("billing_period").distinct().collect()]
+    if periods:
+        rows = me.read_listed_files(spark, [me.month_folder(table_root, p) for p in periods], listed, data_schema)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("billing_period", "assembly_id").parquet(f"{consumer_root}/data"))
     versions = _read_or_empty(spark, f"{consumer_root}/_versions", VERSIONS_SCHEMA)

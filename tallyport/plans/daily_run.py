@@ -32,7 +32,6 @@ class TableSpec:
     time_col: str | None = None     # recent snapshot: keep rows from the metric cutoff on
     num_files: int | None = 1       # None: as many files as the data's size calls for
     required: bool = True
-    protect_previous: bool = False  # materialise first, so a failing source keeps the old copy
 
 
 # The eleven tables of the daily run, in run order: output folder, source table, export mode,
@@ -65,7 +64,7 @@ def snapshot_rows(df: DataFrame, spec: TableSpec, settings: ExportSettings) -> D
 def export_snapshot(df: DataFrame, spec: TableSpec, settings: ExportSettings) -> int:
     """Replace the tenant's copy of one snapshot table; returns rows written."""
     return sinks.overwrite_snapshot(snapshot_rows(df, spec, settings), settings.table_path(spec.output),
-                                    spec.num_files, spec.protect_previous)
+                                    spec.num_files)
 
 
 def describe_error(err: BaseException) -> str:
@@ -172,5 +171,5 @@ def run_daily_export(spark: SparkSession, settings: ExportSettings,
     summary = summarize(audit, settings, cutoff, cutoff_mode)
     status = summary.select("status").first()["status"]
     if status == "SUCCESS":
-        sinks.write_documents(marker_document(summary, settings))
+        sinks.write_documents(marker_document(summary, settings), settings.base)
     return DailyRunResult(settings, cutoff, cutoff_mode, audit, summary, status)

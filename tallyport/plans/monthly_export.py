@@ -18,6 +18,7 @@ Steps, in publishing order:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from typing import Callable
@@ -27,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyport.functions.manifest_json import manifest_document
+from tallyport.functions.paths import stored_path
 from tallyport.functions.periods import period_columns, period_key
 from tallyport.operators import enrich, inventory, manifests, selection, sinks
-from tallyport.session import checkpointed
 from tallyport.settings import ExportSettings, month_start_back
+from tallyport.sources import storage
 from tallyport.sources.listing import empty_listing, list_export_tree
 
 DATE_COL = "usage_date"
+MONTH_FOLDER = re.compile("year=([0-9]{4})/month=(0?[1-9]|1[0-2])(?:/|$)")
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,20 @@ class TreeState:
         newest = max(self.folders)
         return date(int(newest[:4]), int(newest[5:7]), 1)
 
+    def retracted(self, cutoff: date, written: list[str]) -> list[str]:
+        """Months in the window that have a manifest, a tombstone included, but were not written now."""
+        return sorted({p for p in self.with_manifest if p >= cutoff.isoformat()[:7]} - set(written))
+
+
+def stored_tree_state(table_root: str) -> TreeState:
+    """The state of a table folder on storage. Its month folders are listed themselves, so one that an
+    interrupted run left empty counts."""
+    def periods(pattern: str) -> list[str]:
+        names = [MONTH_FOLDER.match(path) for path in storage.matching(table_root, pattern)]
+        return sorted({f"{name[1]}-{int(name[2]):02}" for name in names if name})
+
+    return TreeState(periods("year=*/month=*"), periods("year=*/month=*/manifest.json"))
+
 
 def tree_state(listing: DataFrame, settings: ExportSettings, root: str | None, table: str) -> TreeState:
     """Month folders (bounded by the calendar) of the tenant's table, read with one small job."""
@@ -109,7 +126,7 @@ def month_manifest_documents(spark: SparkSession, table_root: str, periods: list
     if not periods:
         return spark.createDataFrame([], "path string, text string")
     files = (spark.read.option("pathGlobFilter", "*.parquet").parquet(*[month_folder(table_root, p) for p in periods])
-             .select(date_col, F.col("_metadata.file_path").alias("_file")))
+             .select(date_col, stored_path().alias("_file")))
     stats = (files.groupBy(period_key(date_col).alias("billing_period"))
              .agg(F.count(F.lit(1)).alias("row_count"),
                   F.date_format(F.min(date_col), "yyyy-MM-dd").alias("date_from"),
@@ -137,13 +154,6 @@ def tombstone_documents(spark: SparkSession, table_root: str, periods: list[str]
                           F.array().cast("array<string>")).alias("text"))
 
 
-def retracted_months(state: TreeState, cutoff: date, written: list[str]) -> list[str]:
-    """Months at or after the cutoff month that have a manifest (tombstones too) and no rows now."""
-    cutoff_period = cutoff.strftime("%Y-%m")
-    present = set(written)
-    return [p for p in state.with_manifest if p >= cutoff_period and p not in present]
-
-
 def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame | None,
                    settings: ExportSettings, *, table: str = "billing_usage", date_col: str = DATE_COL,
                    existing_listing: DataFrame | None = None, existing_root: str | None = None,
@@ -159,12 +169,12 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
     """
     settings.validate()
     table_root = settings.table_path(table)
+    if storage.matching(table_root, "year=*/month=*/batch=*"):
+        raise ValueError(f"{table_root} belongs to a continuous export, which would add these rows again")
     if existing_listing is None:
-        # Listed paths carry the filesystem's scheme, so the tree is matched without a root prefix.
-        existing_root = None
-        # Pinned before anything is written: the listing must describe the tree as it was.
-        existing_listing = checkpointed(list_export_tree(spark, settings.table_path(table)))
-    state = tree_state(existing_listing, settings, existing_root, table)
+        state = stored_tree_state(table_root)
+    else:
+        state = tree_state(existing_listing, settings, existing_root, table)
     cutoff, mode = export_window(settings, state.watermark)
     selection.require_month_start(cutoff)
 
@@ -174,12 +184,13 @@ def export_monthly(spark: SparkSession, source: DataFrame, workspaces: DataFrame
     written = sinks.overwrite_months(period_columns(enriched, date_col), table_root, max_records_per_file)
 
     # Manifests of the written months and tombstones of the retracted ones, in one job after the data.
-    retracted = retracted_months(state, cutoff, written.periods)
+    retracted = state.retracted(cutoff, written.periods)
     documents = month_manifest_documents(spark, table_root, written.periods, settings, table, date_col, assembly_id)
     if retracted:
         documents = documents.unionByName(tombstone_documents(spark, table_root, retracted, settings, table,
                                                               assembly_id))
-    sinks.write_documents(documents)
+    if written.periods or retracted:
+        sinks.write_documents(documents, table_root)
     return MonthlyExportResult(table_root=table_root, cutoff=cutoff, cutoff_mode=mode,
                                correction_cutoff=corrections_from, rows=written.rows,
                                periods=written.periods, retracted=retracted)
@@ -198,7 +209,7 @@ def read_manifests(spark: SparkSession, table_root: str, periods: list[str] | No
         return manifests.manifest_rows(empty_listing(spark), None)
     paths = [f"{month_folder(table_root, p)}/manifest.json" for p in periods]
     docs = (spark.read.option("wholetext", "true").text(paths)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")))
+            .select(stored_path().alias("path"), F.col("value").alias("content")))
     listing = docs.select("path", F.lit("manifest.json").alias("name"), F.lit(None).cast("bigint").alias("size"),
                           F.lit(None).cast("timestamp").alias("modification_time"), F.lit(False).alias("is_dir"),
                           "content")
@@ -211,12 +222,21 @@ def with_partition_strings(schema: StructType) -> StructType:
     return StructType(fields + [StructField("year", StringType()), StructField("month", StringType())])
 
 
-def read_listed_files(spark: SparkSession, table_root: str, paths: list[str], data_schema: StructType) -> DataFrame:
-    """Rows of exactly ``paths`` (files below ``table_root``), with string ``year``/``month``."""
-    schema = with_partition_strings(data_schema)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths)
+def read_listed_files(spark: SparkSession, roots: list[str], listed: DataFrame, data_schema: StructType) -> DataFrame:
+    """Rows of the files below ``roots`` that ``listed`` names in ``path``, with its other columns added.
+
+    The names are joined with each row's own file, so no list of files passes through the driver. Spark
+    broadcasts them while they are few; files that are not named are read, but give no rows.
+    """
+    schema = StructType([f for f in data_schema.fields if f.name not in listed.columns])
+    wanted = [f"`{c}`" for c in schema.names] + [c for c in listed.columns if c != "path"]
+    rows = (spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .parquet(*roots).withColumn("_file", stored_path()))
+    return rows.join(listed.distinct(), F.col("_file") == F.col("path")).select(*wanted)
+
+
+def period_parts() -> list[Column]:
+    return [F.substring("billing_period", 1, 4).alias("year"), F.substring("billing_period", 6, 2).alias("month")]
 
 
 def read_published(spark: SparkSession, table_root: str, data_schema: StructType,
@@ -227,9 +247,12 @@ def read_published(spark: SparkSession, table_root: str, data_schema: StructType
     manifest names; this reads only what the readable manifests (of ``periods``, or of every
     month) list, with ``year`` and ``month`` as strings.
     """
-    mans = read_manifests(spark, table_root, periods).where(F.col("readable"))
-    rows = mans.select(F.explode("paths").alias("p")).distinct().collect()
-    return read_listed_files(spark, table_root, sorted(r["p"] for r in rows), data_schema)
+    listed = (read_manifests(spark, table_root, periods).where("readable")
+              .select(F.explode("paths").alias("path"), *period_parts()))
+    roots = [table_root] if periods is None else [month_folder(table_root, p) for p in periods]
+    if not roots or not storage.exists(table_root):
+        return spark.createDataFrame([], with_partition_strings(data_schema))
+    return read_listed_files(spark, roots, listed, data_schema)
 
 
 def read_back_export(spark: SparkSession, result: MonthlyExportResult, data_schema: StructType) -> DataFrame:
@@ -245,12 +268,10 @@ def read_published_tree(spark: SparkSession, bucket: str, data_schema: StructTyp
     ``year`` and ``month`` are read back from the Hive-style folders as strings.
     """
     root = bucket.rstrip("/")
-    listing = list_export_tree(spark, root)
-    mans = manifests.manifest_rows(listing, None, table).where(F.col("readable"))
-    paths = sorted(r["p"] for r in mans.select(F.explode("paths").alias("p")).distinct().collect())
-    segments = [StructField(name, StringType()) for name in ("org", "cloud", "source", "table", "year", "month")]
-    fields = [f for f in data_schema.fields if f.name not in {s.name for s in segments}]
-    schema = StructType(fields + segments)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+    mans = manifests.manifest_rows(list_export_tree(spark, root), None, table).where("readable")
+    listed = mans.select(F.explode("paths").alias("path"), "org", "cloud", F.lit("system_tables").alias("source"),
+                         F.col("table_name").alias("table"), "year", "month")
+    if not storage.exists(root):
+        return spark.createDataFrame([], StructType([f for f in data_schema.fields if f.name not in listed.columns]
+                                                    + listed.schema.fields[1:]))
+    return read_listed_files(spark, [root], listed, data_schema)

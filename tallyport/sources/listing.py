@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tallyport.functions import paths as P
+from tallyport.sources import storage
+
 LISTING_SCHEMA = ("path string, name string, size bigint, modification_time timestamp, "
                   "is_dir boolean, content string")
 
@@ -47,7 +50,7 @@ def list_export_tree(spark: SparkSession, root: str) -> DataFrame:
         raise
     manifests = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "manifest.json")
                  .option("wholetext", "true").text(root)
-                 .select(F.col("_metadata.file_path").alias("_mpath"), F.col("value").alias("content")))
+                 .select(P.stored_path().alias("_mpath"), F.col("value").alias("content")))
     listed = files.join(manifests, files["path"] == manifests["_mpath"], "left")
     file_rows = listed.select("path", F.regexp_extract("path", "([^/]+)$", 1).alias("name"), "size",
                               "modification_time", F.lit(False).alias("is_dir"), "content")
@@ -76,12 +79,5 @@ def folder_rows(files: DataFrame, root: str) -> DataFrame:
 
 def read_marker(path: str) -> str | None:
     """Text of a run marker file, or None when it does not exist."""
-    from tallyport.operators.sinks import open_filesystem
-
-    fs, local = open_filesystem(path)
-    import pyarrow.fs as pafs
-
-    if fs.get_file_info(local).type == pafs.FileType.NotFound:
-        return None
-    with fs.open_input_stream(local) as stream:
-        return stream.read().decode("utf-8")
+    text = storage.read_text(path)
+    return text if text is None else text.rstrip("\n")

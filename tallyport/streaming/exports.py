@@ -27,10 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyport.functions.manifest_json import DATA_FILES_TYPE, data_file_entry, manifest_document
+from tallyport.functions.paths import stored_path
 from tallyport.functions.periods import period_columns, period_key
 from tallyport.operators import enrich, selection, sinks
 from tallyport.plans import monthly_export as me
 from tallyport.settings import ExportSettings
+from tallyport.sources import storage
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
@@ -63,14 +65,14 @@ def refreshed_manifests(spark: SparkSession, table_root: str, periods: list[str]
     """
     batch_dirs = [f"{me.month_folder(table_root, p)}/batch={batch_id}" for p in periods]
     files = (spark.read.option("pathGlobFilter", "*.parquet").parquet(*batch_dirs)
-             .select(date_col, F.col("_metadata.file_path").alias("_file")))
+             .select(date_col, stored_path().alias("_file")))
     stats = (files.groupBy(period_key(date_col).alias("billing_period"))
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.date_format(F.min(date_col), "yyyy-MM-dd").alias("_from"),
                   F.date_format(F.max(date_col), "yyyy-MM-dd").alias("_to"),
                   F.array_sort(F.collect_set("_file")).alias("_paths")))
     existing_paths = [f"{me.month_folder(table_root, p)}/manifest.json" for p in periods]
-    existing_paths = [p for p in existing_paths if _exists(p)]
+    existing_paths = [p for p in existing_paths if storage.exists(p)]
     if existing_paths:
         docs = (spark.read.option("wholetext", "true").text(existing_paths)
                 .select(F.try_parse_json("value").alias("doc")))
@@ -95,13 +97,6 @@ def refreshed_manifests(spark: SparkSession, table_root: str, periods: list[str]
                           rows, F.col("_paths"), data_files=entries).alias("text"))
 
 
-def _exists(path: str) -> bool:
-    import pyarrow.fs as pafs
-
-    fs, local = sinks.open_filesystem(path)
-    return fs.get_file_info(local).type != pafs.FileType.NotFound
-
-
 def month_batch_writer(table_root: str, settings: ExportSettings, table: str, date_col: str, stream: str = "0",
                        prepare: Callable[[DataFrame], DataFrame] | None = None):
     """The micro-batch function: write the batch into its months, then refresh those manifests.
@@ -125,7 +120,7 @@ def month_batch_writer(table_root: str, settings: ExportSettings, table: str, da
         if periods:
             docs = refreshed_manifests(batch.sparkSession, table_root, periods, name, settings,
                                        table, date_col)
-            sinks.write_documents(docs)
+            sinks.write_documents(docs, table_root)
 
     return write_batch
 
@@ -141,11 +136,11 @@ def start_billing_stream(source: DataFrame, workspaces: DataFrame | Callable[[],
 
     The stream needs a table folder of its own: a new checkpoint would read the source from its start
     and repeat rows, so it is refused on a folder that exists. For the same reason the daily export
-    must write to another folder.
+    refuses the stream's folder.
     """
     settings.validate()
     table_root = settings.table_path(table)
-    if _exists(table_root) and not _exists(checkpoint):
+    if storage.exists(table_root) and not storage.exists(checkpoint):
         raise ValueError(f"{table_root} holds an export already; continue it with its own checkpoint")
     spark = source.sparkSession
     rows = source.where(F.col(date_col).isNotNull())
@@ -161,15 +156,9 @@ def start_billing_stream(source: DataFrame, workspaces: DataFrame | Callable[[],
     return _trigger(writer, once, interval).start()
 
 
-def read_stream_export(spark: SparkSession, table_root: str, data_schema: StructType,
-                       date_col: str = "usage_date") -> DataFrame:
+def read_stream_export(spark: SparkSession, table_root: str, data_schema: StructType) -> DataFrame:
     """Rows of exactly the files the stream export's manifests list, with ``year``/``month``."""
-    mans = me.read_manifests(spark, table_root).where(F.col("readable"))
-    paths = sorted(r["p"] for r in mans.select(F.explode("paths").alias("p")).distinct().collect())
-    if not paths:
-        return spark.createDataFrame([], me.with_partition_strings(data_schema))
-    data = spark.read.schema(data_schema).parquet(*paths)
-    return period_columns(data, date_col)
+    return me.read_published(spark, table_root, data_schema)
 
 
 # ---- recent rows through the file sink ---------------------------------------------------------

@@ -10,7 +10,7 @@ def test_daily_command_writes_tree_and_marker(spark, sf001, scratch, capsys):
     root = os.path.join(scratch, "exports")
     code = main(["daily", "--bucket", root, "--as-of", "2025-12-20T00:00:00Z", "--catalog-id", "aws:us-east-1:x",
                  "--region-overrides", '{"https://ws5120384471920032.cloud.example.com": "eu-west-1"}',
-                 "--tables", sf001, "--protect-snapshots"])
+                 "--tables", sf001])
     assert code == 0
     assert len(capsys.readouterr().out.strip().splitlines()) == 11
     marker = read_marker(f"{root}/org=1/cloud=aws/source=system_tables/_SUCCESS")

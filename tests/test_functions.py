@@ -69,16 +69,6 @@ def test_month_folder_fields(spark):
     assert out[0].mm == "03"
 
 
-def test_arrow_uris():
-    from tallyport.operators.sinks import arrow_uri
-
-    assert arrow_uri("file:/tmp/x/manifest.json") == "file:///tmp/x/manifest.json"
-    assert arrow_uri("file:///tmp/x") == "file:///tmp/x"
-    assert arrow_uri("s3a://bucket/org=1/_SUCCESS") == "s3://bucket/org=1/_SUCCESS"
-    assert arrow_uri("gs://bucket/k") == "gs://bucket/k"
-    assert arrow_uri("/tmp/plain") == "/tmp/plain"
-
-
 def test_marker_status_needs_whole_json(spark):
     from tallyport.operators.inventory import last_successful_runs
 

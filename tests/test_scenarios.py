@@ -365,7 +365,7 @@ def test_snapshot_rows_without_write_metrics(spark, scratch, monkeypatch):
 
     monkeypatch.setattr(sinks, "_metrics", lambda obs: {})
     df = spark.createDataFrame([(1,), (1,), (None,)], "n int")
-    assert sinks.overwrite_snapshot(df, os.path.join(scratch, "snap"), 1) == 3
+    assert sinks.overwrite_snapshot(df, os.path.join(scratch, "table=snap"), 1) == 3
 
 
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
@@ -401,22 +401,40 @@ def test_readers_skip_withdrawn_rows(spark, source, workspaces, scratch):
     assert published.count() == tree.count() == 4
 
 
-def test_protected_snapshot_keeps_previous_copy(spark, scratch):
+@pytest.mark.parametrize("files", [1, 3, None])
+def test_failing_source_keeps_the_previous_snapshot(spark, scratch, files):
     from tallyport.operators import sinks
 
-    good = spark.createDataFrame([(1,), (2,)], "n int")
-    # A made-up source that fails while its rows are computed.
-    failing = spark.createDataFrame([(1,), (2,)], "n int").withColumn(
-        "n", F.when(F.col("n") > 1, F.raise_error(F.lit("source went away"))).otherwise(F.col("n")))
-    kept, lost = os.path.join(scratch, "kept"), os.path.join(scratch, "plain")
-    for path in (kept, lost):
-        sinks.overwrite_snapshot(good, path)
+    copy = os.path.join(scratch, "table=numbers")
+    assert sinks.overwrite_snapshot(spark.range(1000), copy, files) == 1000
+    # A made-up source that fails after most of its rows are computed.
+    failing = spark.range(0, 5000, 1, 4).withColumn(
+        "id", F.when(F.col("id") == 4900, F.raise_error(F.lit("source went away"))).otherwise(F.col("id")))
     with pytest.raises(Exception):
-        sinks.overwrite_snapshot(failing, kept, protect_previous=True)
-    assert spark.read.parquet(kept).count() == 2
-    with pytest.raises(Exception):
-        sinks.overwrite_snapshot(failing, lost)
-    assert spark.read.parquet(lost).count() == 2  # the scan fails before the copy is replaced
+        sinks.overwrite_snapshot(failing, copy, files)
+    assert spark.read.parquet(copy).count() == 1000
+    assert sinks.overwrite_snapshot(spark.range(7), copy, files) == 7 == spark.read.parquet(copy).count()
+    assert sinks.overwrite_snapshot(spark.range(0), copy, files) == 0 == spark.read.parquet(copy).count()
+    assert os.listdir(scratch) == ["table=numbers"]
+
+
+def test_paths_with_special_letters(spark, source, workspaces, scratch):
+    s = make_settings(os.path.join(scratch, "a+b"), org="acme corp 100%25 é")
+    schema = source.schema.add("region", "string")
+    result = me.export_monthly(spark, source, workspaces, s)
+    assert me.read_back_export(spark, result, schema).count() == result.rows == 6
+    published = manifests(spark, s)
+    assert all(os.path.exists(path.removeprefix("file:")) for man in published.values() for path in man.paths)
+    assert {r.org for r in me.read_published_tree(spark, s.bucket, schema).select("org").collect()} == {s.org}
+
+
+def test_empty_newest_folder_sets_the_watermark(spark, source, workspaces, scratch):
+    s = make_settings(scratch)
+    for folder in ("year=2025/month=07", "year=2025/month=13", "year=x/month=12"):
+        os.makedirs(os.path.join(s.table_path("billing_usage"), folder))
+    result = me.export_monthly(spark, source, workspaces, s)
+    assert (result.cutoff, result.cutoff_mode) == (date(2025, 7, 1), "watermark(2025-07-01)")
+    assert result.periods == ["2025-09", "2025-10", "2025-11", "2025-12", "2026-02"]
 
 
 def test_concurrent_exports_keep_their_own_metrics(spark, source, workspaces, scratch):

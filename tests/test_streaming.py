@@ -104,27 +104,20 @@ def test_stream_manifests_sum_their_batches(spark, odd, scratch):
     assert got == expected
 
 
-def test_monthly_export_compacts_stream_months(spark, odd, scratch):
+def test_daily_export_into_a_streams_folder_is_refused(spark, odd, scratch):
     from tallyport.plans import monthly_export as me
 
     table = spark.read.parquet(os.path.join(odd, "billing_usage.parquet"))
     workspaces = spark.read.parquet(os.path.join(odd, "workspaces.parquet"))
     inbox = os.path.join(scratch, "inbox")
     settings = run_settings(bucket=os.path.join(scratch, "out"))
-    checkpoint = os.path.join(scratch, "checkpoint")
-    early = F.col("ingestion_date") < F.lit("2025-12-01").cast("date")
-    _arrive(table.where(early), inbox, "a")
-    sx.start_billing_stream(sx.read_stream(spark, inbox + "/*", table.schema), workspaces, settings,
-                            checkpoint).awaitTermination()
-    # The daily export rewrites its months whole, replacing the stream's batch folders.
-    me.export_monthly(spark, table.where(early), workspaces, settings)
-    _arrive(table.where(~early), inbox, "b")
+    _arrive(table, inbox, "a")
     sx.start_billing_stream(sx.read_stream(spark, inbox + "/*", table.schema), workspaces, settings,
-                            checkpoint).awaitTermination()
+                            os.path.join(scratch, "checkpoint")).awaitTermination()
+    with pytest.raises(ValueError):
+        me.export_monthly(spark, table, workspaces, settings)
     out = sx.read_stream_export(spark, settings.table_path("billing_usage"), table.schema.add("region", "string"))
     assert out.count() == table.where(F.col("usage_date").isNotNull()).count()
-    december = me.read_manifests(spark, settings.table_path("billing_usage"), ["2025-12"]).first()
-    assert december.row_count == table.where(F.date_format("usage_date", "yyyy-MM") == "2025-12").count()
 
 
 def test_new_checkpoint_on_an_exported_folder_is_refused(spark, odd, scratch):
