@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tallyport.settings import to_utc
 
 PERIOD_FORMAT = "yyyy-MM"
+#: Microseconds in an hour and a day.
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
 
 
 def col_of(c: str | Column) -> Column:
@@ -61,3 +64,8 @@ def instant_literal(instant: datetime) -> Column:
     utc = to_utc(instant)
     micros = int(utc.timestamp()) * 1_000_000 + utc.microsecond
     return F.timestamp_micros(F.lit(micros))
+
+
+def utc_day(instant: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(instant)) / DAY).cast("int"))

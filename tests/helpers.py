@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from decimal import Decimal
 
@@ -52,9 +53,18 @@ def duck_columns(con, sql: str) -> list[str]:
     return [d[0] for d in con.execute(sql).description]
 
 
+def close(a, b) -> bool:
+    """Equality in which floats may differ as sums in another order do."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(close, a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return None not in (a, b) and math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-9)
+    return a == b
+
+
 def assert_same(df, con, sql: str, check_columns: bool = True) -> None:
     if check_columns:
         assert df.columns == duck_columns(con, sql)
     got, want = spark_rows(df), duck_rows(con, sql)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    assert got == want or all(map(close, got, want)), [pair for pair in zip(got, want) if not close(*pair)][:5]
