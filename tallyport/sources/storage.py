@@ -24,6 +24,11 @@ def exists(path: str) -> bool:
     return target.getFileSystem(settings).exists(target)
 
 
+def create_folder(path: str) -> None:
+    _, settings, target = _hadoop(path)
+    target.getFileSystem(settings).mkdirs(target)
+
+
 def read_text(path: str) -> str | None:
     """The text of a small file, or None when it does not exist."""
     _, settings, target = _hadoop(path)
