@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tallyport.llm.scratch import stored
 
-#: Beginnings of words that may be features, in bytes, and how many documents of the sample need one.
-#: Shorter words are features as wholes.
+#: Beginnings of words that may be features, in letters, and how many documents of the sample need one.
+#: Shorter and longer words are features as wholes.
 SHORTEST, LONGEST, LEAST = 4, 9, 5
 #: Letters in a row that may be a feature, at any place, in scripts that put no spaces between words.
 LETTERS_IN_A_ROW = 3
@@ -50,16 +50,16 @@ def plain(text: str | None) -> bytes:
 
 def parts(text: str | None) -> set[bytes]:
     """What may be a feature of a text, as it stands in the plain text: beginnings of words after a space,
-    short words between two, and letters in a row of unspaced scripts."""
+    short and long words between two, and letters in a row of unspaced scripts."""
     found = set()
     for word in set(plain(text).split()):
-        letters = "" if word.isascii() else word.decode()
-        if letters and RUN.match(letters):
+        letters = word.decode()
+        if not word.isascii() and RUN.match(letters):
             found |= {letters[k:k + n].encode() for n in range(1, LETTERS_IN_A_ROW + 1) for k in range(len(letters) - n + 1)}
-        elif len(word) < SHORTEST:
+            continue
+        if not SHORTEST <= len(letters) <= LONGEST:
             found.add(b" " + word + b" ")
-        else:
-            found |= {b" " + word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+        found |= {b" " + letters[:n].encode() for n in range(SHORTEST, min(len(letters), LONGEST) + 1)}
     return found
 
 
@@ -182,8 +182,7 @@ class ChainModel:
             excess = (F.col(name) - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
             shorter = totals.select(F.col("beginning").alias("parent"), (F.col(name) / F.col("n")).alias("parent_rate"))
             own = F.col(name) / F.col("n")
-            parent = F.expr("""if(startswith(beginning, X'20'), substring(beginning, 1, length(beginning) - 1),
-                cast(substring(cast(beginning AS string), 1, char_length(cast(beginning AS string)) - 1) AS binary))""")
+            parent = F.expr("cast(substring(cast(beginning AS string), 1, char_length(cast(beginning AS string)) - 1) AS binary)")
             best = (totals.join(shorter, parent == F.col("parent"), "left")
                     .where(F.col("parent").isNull() | (F.abs(own - rate) > F.abs(F.col("parent_rate") - rate) + GAIN))
                     .orderBy(F.desc(F.abs(excess)), "beginning").limit(most))

@@ -9,7 +9,7 @@ halved again, first as tables of blocks, then inside a pair of blocks.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,27 +184,9 @@ def block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
             .select(F.col("block_a").alias("a"), F.col("block_b").alias("b")))
 
 
-def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    cosine: float = 0.95) -> DataFrame:
-    """Links between vectors of at least ``cosine``: (id_col, n_links, component_id, kept) per row.
-
-    ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id
-    reachable over links, ``kept`` marks the row that has it. Vectors that are null, empty or zero or
-    hold a null or non-finite component are linked with nothing, nor are those whose length is not
-    the table's most common one. Ids must be unique; other columns are not read.
-
-    Equal vectors are compared once, weighted by their number. A pair of blocks returns a row per
-    vector, never per link, so a dense group costs arithmetic but no rows.
-    """
-    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
-    finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    sound = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size, reach = lengths.length, 2 - 2 * cosine + SLACK
-    sound = sound.where(F.size("vector") == size)
+def linked_vectors(sound: DataFrame, size: int, cosine: float) -> DataFrame:
+    """(id, n_links, component) of the vectors of one ``size`` that are linked; ``sound`` has id and vector."""
+    reach = 2 - 2 * cosine + SLACK
     groups = stored(sound.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("weight")))
     axes = principal_axes(groups, size)
     grid = [f"c{k}" for k in range(min(AXES, size))]
@@ -217,14 +199,34 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
              .join(load.toDF("b", "ids_b", "weights_b", "vectors_b"), "b"))
     found = stored(pairs.mapInArrow(partial(_links, axes=axes, cosine=cosine), "node long, least long, n_links long"))
     groups_of = connected_components(found.select(F.col("node").alias("a"), F.col("least").alias("b")))
-    nodes = (groups.where("weight > 1").select("vector", "node", "weight"))
-    copies = (sound.join(nodes, "vector").select("id", "node", "weight"))
+    copies = sound.join(groups.where("weight > 1").select("vector", "node", "weight"), "vector").select("id", "node", "weight")
     linked_to = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return (rows.select("id").join(copies, "id", "left").withColumn("node", F.coalesce("node", "id"))
+    return (sound.select("id").join(copies, "id", "left").withColumn("node", F.coalesce("node", "id"))
             .join(linked_to, "node", "left").join(groups_of, "node", "left")
-            .select(F.col("id").alias(id_col),
-                    (F.coalesce("n_links", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1).alias("n_links"),
-                    F.coalesce("component", "node").alias("component_id"))
+            .select("id", (F.coalesce("n_links", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1).alias("n_links"),
+                    F.coalesce("component", "node").alias("component")))
+
+
+def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
+                    cosine: float = 0.95) -> DataFrame:
+    """Links between vectors of at least ``cosine``: (id_col, n_links, component_id, kept) per row.
+
+    ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id
+    reachable over links, ``kept`` marks the row that has it. Vectors that are null, empty or zero or
+    hold a null or non-finite component are linked with nothing. Vectors of different lengths are not
+    comparable; each length is joined by itself. Ids must be unique; other columns are not read.
+
+    Equal vectors are compared once, weighted by their number. A pair of blocks returns a row per
+    vector, never per link, so a dense group costs arithmetic but no rows.
+    """
+    rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
+    finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    sound = rows.where(finite & F.exists("vector", lambda x: x != 0))
+    sizes = [row.size for row in sound.select(F.size("vector").alias("size")).distinct().collect()]  # one per model
+    linked = [linked_vectors(sound.where(F.size("vector") == size), size, cosine) for size in sorted(sizes)]
+    found = reduce(DataFrame.union, linked) if linked else rows.sparkSession.createDataFrame([], "id long, n_links long, component long")
+    return (rows.select("id").join(found, "id", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 
 

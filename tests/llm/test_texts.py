@@ -171,6 +171,21 @@ def test_secrets(spark):
     assert {i: clean[i] for i in (0, 1, 3, 4, 5, 6)} == {i: texts[i] for i in (0, 1, 3, 4, 5, 6)}
 
 
+def test_secrets_match_python_patterns(spark):
+    # Made-up credentials for the test.
+    kinds = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+             ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    draw = random.Random(6)
+    parts = ["password", "Token", "API_KEY", "secret", "=", ": ", " = '", '"', " ", "\n", "é", "\U0001f600", "AKIA", "ABCDEFGH12345678", "x" * 7, "=" * 3,
+             "0123456789abcdef", "0123456789abcdef" * 2, "deadbeef", "Zk3v9QmX", ",", "."]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(400)]
+    got = {r.doc_id: r for r in secrets(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), k, m.end()) for k, (_, pattern, group, least) in enumerate(kinds)
+                      for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        assert got[i].base == ",".join(f"{kinds[k][0]}:{start}:{end}" for start, k, end in want), text
+
+
 def test_private_keys(spark):
     # Made-up keys for the test: random letters between the lines of a key file.
     draw = random.Random(4)
@@ -234,6 +249,17 @@ def test_toxicity_of_short_and_unspaced_words(spark, insult, text):
     assert kept == {k for k in range(200) if k % 4}
 
 
+def test_long_words_with_equal_beginnings(spark):
+    # Made-up labels for the test: of two Russian words that begin alike only one counts as an insult.
+    for insult, harmless in (("\u0438\u0434\u0438\u043e\u0442", "\u0438\u0434\u0438\u043e\u0441\u0438\u043d\u043a\u0440\u0430\u0437\u0438\u044f"),
+                             ("unbelievables", "unbelievablest")):
+        texts = [f"{prose(20, k, 60)} {harmless if k % 4 else insult} {prose(20, k + 500, 60)}" for k in range(200)]
+        docs = documents(spark, texts)
+        labels = spark.createDataFrame([(k, k % 4 == 0) for k in range(100)], "doc_id long, toxic boolean")
+        kept = {r.doc_id for r in without_toxic(docs, ChainModel(docs, labels, ["toxic"])).collect()}
+        assert kept == {k for k in range(200) if k % 4}
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for result in (near_duplicates(empty), without_repeats(empty), packed_sequences(empty), mixed(empty), secrets(empty)):

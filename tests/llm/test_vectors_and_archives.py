@@ -33,6 +33,13 @@ def test_similar_vectors(spark):
     assert similar_vectors(table.where("false")).count() == 0
 
 
+def test_vectors_of_two_lengths(spark):
+    rows = [[1.0, 0.0]] * 3 + [[0.0, 2.0, 0.0], [0.0, 1.0, 0.1], [1.0], [-1.0], [2.0], [1.0, 0.0, 0.0]]
+    got = similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (0, 6), 7: (1, 5), 8: (0, 8)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(5, k) for k in range(200, 300)] + [(1, 1), (7, 3), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
