@@ -306,7 +306,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     counts = stored(uses.groupBy("a", "b").agg(F.count("*").alias("n")))
     best = counts.groupBy("a").agg(F.max("n").alias("most"))
     scored = stored(counts.join(best, "a").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best")))
-    sums = uses.join(scored, ["a", "b"]).groupBy("_row").agg(
+    # The pairs grow with the corpus, so they are never broadcast, not even while they are few.
+    sums = uses.join(scored.hint("merge"), ["a", "b"]).groupBy("_row").agg(
         F.sum("links").alias("n_links"), F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"),
         F.sum(F.col("links") * F.col("n")).alias("count_sum"))
     return (rows.drop("pairs").join(sums, "_row", "left").drop("_row")
