@@ -8,6 +8,8 @@ Spark broadcasts them by their size; the records are only shuffled to drop copie
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,6 +148,37 @@ def cost_spikes(records: DataFrame, days: int = 28, factor: float = 2.0) -> Data
         (-F.col("top.least")).alias("top_workspace_cost"))
 
 
+def month_end_forecast(records: DataFrame, today: date, days: int = 182, months: int = 3) -> DataFrame:
+    """Per ``product``: booked and forecast cost of the running month and of the next ``months``.
+
+    A straight line through the daily costs of the last ``days`` whole days gives what each day from
+    ``today`` on will cost, never less than 0. Days without records cost 0. Two sums per product fix the
+    line, so the history is read once and only sums are shuffled. A product without records in those days
+    and in the running month has no row.
+    """
+    first = today.replace(day=1)
+    ends = [first]
+    for _ in range(months + 1):
+        ends.append((ends[-1] + timedelta(days=31)).replace(day=1))
+    since = min(first, today - timedelta(days=days))
+    day = F.date_diff("usage_date", F.lit(today))  # -1 is yesterday
+    middle, spread = -(days + 1) / 2, days * (days * days - 1) / 12
+    within = F.when(day >= -days, F.coalesce("list_cost", F.lit(0.0))).otherwise(0.0)
+    lines = (records.where((F.col("usage_date") >= F.lit(since)) & (F.col("usage_date") < F.lit(today)))
+             .groupBy(F.coalesce("product", F.lit(UNASSIGNED)).alias("product"))
+             .agg((F.sum(within) / days).alias("level"), (F.sum(within * (day - middle)) / spread).alias("slope"),
+                  F.coalesce(F.sum(F.when(F.col("usage_date") >= F.lit(first), F.col("list_cost"))), F.lit(0.0)).alias("booked")))
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(f"{a:%Y-%m}").alias("period"), F.lit(a == first).alias("running"),
+                 F.lit((max(a, today) - today).days).alias("start"), F.lit((b - today).days - 1).alias("last"))
+        for a, b in zip(ends, ends[1:])]))
+    expected = F.aggregate(F.sequence("month.start", "month.last"), F.lit(0.0), lambda total, d: total + F.greatest(
+        F.lit(0.0), F.col("level") + F.col("slope") * (d - middle)))
+    booked = F.when(F.col("month.running"), F.col("booked")).otherwise(0.0)
+    return lines.withColumn("month", periods).select(
+        "product", F.col("month.period").alias("billing_period"), booked.alias("booked_cost"), (booked + expected).alias("forecast_cost"))
+
+
 def shared_by_user(records: DataFrame, statements: DataFrame) -> DataFrame:
     """Per month, ``warehouse`` and user: cost shared by running time, and statements that took part.
 

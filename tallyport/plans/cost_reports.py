@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyport.operators import costs, enrich
-from tallyport.plans.context import fresh_output_root, load, run_settings
+from tallyport.plans.context import RUN_AS_OF, fresh_output_root, load, run_settings
 
 RESOURCE_TABLES = ["jobs", "pipelines", "warehouses", "clusters"]
 
@@ -69,6 +69,11 @@ def cost_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return costs.cost_spikes(_costed(spark, folder, product=F.col("billing_origin_product"), workspace=F.col("workspace_id")))
 
 
+def month_end_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product will have cost at the end of the running month and of the next three."""
+    return costs.month_end_forecast(_costed(spark, folder, product=F.col("billing_origin_product")), RUN_AS_OF.date())
+
+
 def warehouse_cost_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """SQL warehouse cost shared among the users whose statements ran in each billed hour; idle cost apart."""
     records = _costed(spark, folder, warehouse=F.col("usage_metadata.warehouse_id"), start=F.col("usage_start_time"),
@@ -163,6 +168,20 @@ COST_SPIKE_ALERTS_SQL = _PRICED_SQL + """, spent AS (
 SELECT product, usage_date, daily_cost, previous_peak, workspace AS top_workspace_id, cost AS top_workspace_cost
 FROM peaks JOIN top USING (product, usage_date) WHERE daily_cost > 2 * previous_peak"""
 
+MONTH_END_FORECAST_SQL = _PRICED_SQL + """, spent AS (
+  SELECT coalesce(billing_origin_product, 'unassigned') AS product, usage_date, coalesce(sum(cost), 0) AS cost FROM priced
+  WHERE usage_date >= DATE '2025-12-20' - 182 AND usage_date < DATE '2025-12-20' GROUP BY ALL
+), grid AS (
+  SELECT p.product, n, coalesce(s.cost, 0) AS cost FROM (SELECT DISTINCT product FROM spent) p CROSS JOIN range(-182, 0) t(n)
+  LEFT JOIN spent s ON s.product = p.product AND s.usage_date = DATE '2025-12-20' + CAST(n AS INTEGER)
+), lines AS (SELECT product, regr_slope(cost, n) AS slope, regr_intercept(cost, n) AS level FROM grid GROUP BY ALL
+), ahead AS (
+  SELECT product, strftime(DATE '2025-12-20' + CAST(n AS INTEGER), '%Y-%m') AS billing_period, sum(greatest(0, level + slope * n)) AS expected
+  FROM lines CROSS JOIN range(0, 102) t(n) GROUP BY ALL
+), booked AS (SELECT product, '2025-12' AS billing_period, sum(cost) AS cost FROM spent WHERE usage_date >= DATE '2025-12-01' GROUP BY ALL)
+SELECT product, billing_period, coalesce(cost, 0) AS booked_cost, coalesce(cost, 0) + expected AS forecast_cost
+FROM ahead LEFT JOIN booked USING (product, billing_period)"""
+
 WAREHOUSE_COST_BY_USER_SQL = _PRICED_SQL + """, billed AS (
   SELECT *, usage_metadata.warehouse_id AS warehouse_id FROM priced WHERE usage_metadata.warehouse_id IS NOT NULL
 ), ran AS (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyport.operators import activity, costs
 from tallyport.plans import cost_reports as cr
 from tallyport.plans import usage_reports as ur
+from tallyport.plans.context import load
+from tests.conftest import scale_dir
 from tests.helpers import assert_same, duck
 
 JOBS = [
@@ -19,6 +21,7 @@ JOBS = [
     (cr.team_chargeback, cr.TEAM_CHARGEBACK_SQL),
     (cr.closed_month_changes, cr.CLOSED_MONTH_CHANGES_SQL),
     (cr.cost_spike_alerts, cr.COST_SPIKE_ALERTS_SQL),
+    (cr.month_end_forecast, cr.MONTH_END_FORECAST_SQL),
     (cr.warehouse_cost_by_user, cr.WAREHOUSE_COST_BY_USER_SQL),
     (cr.job_failure_cost, cr.JOB_FAILURE_COST_SQL),
     (ur.cluster_utilisation_report, ur.CLUSTER_UTILISATION_REPORT_SQL),
@@ -52,6 +55,28 @@ def test_price_valid_at_a_moment(spark):
     assert got == {n: (price(n), None if price(n) is None else 2 * price(n)) for n in range(-1, 25)}
 
 
+def test_forecast_continues_a_line(spark):
+    today = date(2025, 12, 31)
+    rows = [(product, today + timedelta(days=n), cost(n)) for n in range(-100, 3) for product, cost in
+            {"grows": lambda n: 200.0 + n, "ends": lambda n: -float(n), None: lambda n: None}.items()]
+    got = costs.month_end_forecast(spark.createDataFrame(rows, "product string, usage_date date, list_cost double"), today, 100, 2)
+    found = {(r["product"], r.billing_period): (round(r.booked_cost, 6), round(r.forecast_cost, 6)) for r in got.collect()}
+    booked = sum(200 + n for n in range(-30, 0))
+    assert found == {
+        ("grows", "2025-12"): (booked, booked + 200), ("grows", "2026-01"): (0, sum(200 + n for n in range(1, 32))),
+        ("grows", "2026-02"): (0, sum(200 + n for n in range(32, 60))), ("ends", "2025-12"): (465, 465), ("ends", "2026-01"): (0, 0),
+        ("ends", "2026-02"): (0, 0), ("unassigned", "2025-12"): (0, 0), ("unassigned", "2026-01"): (0, 0), ("unassigned", "2026-02"): (0, 0)}
+
+
+def test_forecast_of_a_past_quarter(spark):
+    folder = scale_dir("sf0.1")
+    records = costs.costed_records(load(spark, folder, "billing_usage"), load(spark, folder, "list_prices"), product=F.col("billing_origin_product"))
+    forecast = costs.month_end_forecast(records, date(2025, 8, 20)).groupBy("billing_period").agg(F.sum("forecast_cost").alias("forecast"))
+    spent = records.groupBy("billing_period").agg(F.sum("list_cost").alias("spent"))
+    rows = forecast.join(spent, "billing_period").collect()
+    assert len(rows) == 4 and all(abs(r.forecast - r.spent) < 0.2 * r.spent for r in rows)
+
+
 def test_months_without_paying_teams(spark):
     rows = [("1", "a", 3.0), ("1", "b", 1.0), ("1", None, 2.0), ("2", None, 5.0), ("3", "a", -1.0), ("3", "", 4.0), ("4", "a", 0.0), ("5", "a", None)]
     records = spark.createDataFrame(rows, "billing_period string, team string, list_cost double")
