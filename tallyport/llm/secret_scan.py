@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tallyport.llm.row_keys import free_name
 from tallyport.llm.scratch import stored
 
 #: A break between the lines of a key, also one written out as in a string literal.
@@ -115,8 +116,8 @@ def without_live_secrets(docs: DataFrame, id_col: str = "doc_id", owner_col: str
                          repository_col: str = "doc_id", text_col: str = "text", common_owners: int = 3) -> DataFrame:
     """``docs`` with every live-looking secret replaced by a marker; all rows and columns stay."""
     found = scanned(docs, id_col, owner_col, repository_col, text_col)
-    live = live_spans(found, common_owners).select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "live") \
-        .withColumnRenamed("live", "_live")
+    row, key, spans = [free_name(docs, name) for name in ("row_id", "text_key", "live")]
+    live = live_spans(found, common_owners).select(F.col("id").alias(row), F.col("text_key").alias(key), F.col("live").alias(spans))
     text = F.col(text_col)
 
     def cut(done: Column, span: Column) -> Column:
@@ -125,10 +126,10 @@ def without_live_secrets(docs: DataFrame, id_col: str = "doc_id", owner_col: str
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.concat(done["out"], between, marker).alias("out"))
 
-    kept = F.aggregate("_live", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), cut,
+    kept = F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), cut,
                        lambda x: F.concat(x["out"], F.substring(text, (x["at"] + 1).cast("int"), F.length(text))))
-    joined = docs.join(live, (F.col(id_col) == F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key")), "left")
-    return joined.select(*[F.when(F.col("_live").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`")
+    joined = docs.join(live, F.col(id_col).eqNullSafe(F.col(row)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(key)), "left")
+    return joined.select(*[F.when(F.col(spans).isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(f"`{c}`")
                            for c in docs.columns])
 
 
