@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tallyport.llm.mixing import mixed
 from tallyport.llm.near_dedup import near_duplicates
 from tallyport.llm.packing import packed_sequences
+from tallyport.llm.row_keys import free_name, with_row_key
 from tallyport.llm.scratch import stored
 from tallyport.llm.secret_scan import without_live_secrets
 from tallyport.llm.toxicity import toxicity_model, without_toxic
@@ -24,9 +25,15 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group that shares 80% of its five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of every group that shares 80% of its five-word shingles.
+
+    Rows without an id, or with one that several texts share, are documents of their own; rows that
+    repeat an id and its text are one.
+    """
+    key = free_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    kept = near_duplicates(keyed, id_col=key).where("kept").select(key)
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,12 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Whole documents, each none, one or two times, so that sources come near their target words.
 
     A document of which the mix takes part of a copy gets a whole one with that probability, drawn
-    by a hash of its id. A document without words stays once.
+    by a hash of its id. A document without words stays once. Documents without an id, or with one
+    that several texts share, are drawn by their text as well.
     """
-    draw = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    key, number, copy = [free_name(docs, name) for name in ("row_key", "copies", "copy")]
+    keyed = with_row_key(docs, key)
+    draw = F.pmod(F.xxhash64(F.lit("copies"), key), F.lit(1 << 20)) / (1 << 20)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + draw)).cast("int")
-    chosen = mixed(docs).select("doc_id", copies.alias("_copies")).where("_copies > 0").dropDuplicates(["doc_id"])
-    repeated = docs.join(chosen, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    chosen = mixed(keyed, id_col=key).select(key, copies.alias(number)).where(F.col(number) > 0).dropDuplicates([key])
+    repeated = keyed.join(chosen, key).withColumn(copy, F.explode(F.sequence(F.lit(1), number)))
     return repeated.select(docs.columns)
 
 
