@@ -3,8 +3,8 @@
 Vectors of length one are rotated onto their principal axes and sorted by the cells of a grid on the
 leading ones, whose cells are as wide as the greatest distance of a link. Blocks of consecutive
 vectors then cover small boxes. The sequence is joined with itself by intervals: a pair of intervals
-whose boxes lie farther apart than a link reaches is dropped with everything in it, the others are
-halved again, first as tables of blocks, then inside a pair of blocks.
+whose boxes lie farther apart than a link reaches is dropped with everything in it, first as pairs of
+blocks, then of the leaves inside a pair of blocks.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyport.llm.components import connected_components
 from tallyport.llm.scratch import stored
 
-#: Leading axes that the grid has cells on, vectors in a block and in the smallest interval, and
-#: binary digits of a block's number that one step of the join over tables adds.
-AXES, BLOCK, LEAF, STEP = 4, 1024, 128, 3
+#: Leading axes that the grid has cells on, and vectors in a block and in a leaf, the smallest interval.
+AXES, BLOCK, LEAF = 4, 1024, 128
 #: Boxes may be this much farther apart (in squared distance) before they count as too far.
 SLACK = 1e-6
-BLOCKS = ("block long, ids binary, weights binary, vectors binary, low array<double>, high array<double>")
+BLOCKS = ("block long, ids binary, weights binary, vectors binary, leaves binary, low array<double>, high array<double>")
 
 
 def unit(column: pa.Array, size: int) -> np.ndarray:
@@ -65,18 +64,19 @@ def _cells(batches, axes: np.ndarray, width: float):
 
 
 def _blocks(batches, axes: np.ndarray):
-    """Sorted vectors in blocks, numbered within the partition, with their boxes on all axes."""
+    """Sorted vectors in blocks with the boxes, on all axes, of each block and of the leaves in it."""
     number, partition, held = 0, TaskContext.get().partitionId(), []
 
     def block(rows: pa.Table) -> pa.RecordBatch:
         vectors = np.frombuffer(b"".join(rows["packed"].to_pylist()), "<f4").reshape(-1, len(axes))
-        turned = rotated(vectors, axes)
+        turned, cuts = scaled(vectors) @ axes, np.arange(0, len(vectors), LEAF)
+        boxes = np.stack([np.minimum.reduceat(turned, cuts), np.maximum.reduceat(turned, cuts)])
         doubles = lambda x: pa.array([x], pa.list_(pa.float64()))
         return pa.RecordBatch.from_arrays(
             [pa.array([(partition << 32) + number]), pa.array([rows["node"].to_numpy().astype("<i8").tobytes()]),
              pa.array([rows["weight"].to_numpy().astype("<i8").tobytes()]), pa.array([vectors.tobytes()]),
-             doubles(turned.min(axis=0)), doubles(turned.max(axis=0))],
-            names=["block", "ids", "weights", "vectors", "low", "high"])
+             pa.array([boxes.astype("<f8").tobytes()]), doubles(turned.min(axis=0)), doubles(turned.max(axis=0))],
+            names=["block", "ids", "weights", "vectors", "leaves", "low", "high"])
 
     for batch in batches:
         held.append(pa.Table.from_batches([batch]))
@@ -89,52 +89,67 @@ def _blocks(batches, axes: np.ndarray):
         yield block(held[0])
 
 
-def rotated(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Single-precision vectors at length one, in double precision, in which their squares cannot overflow."""
     rows = vectors.astype(np.float64)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True)) @ axes
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
-def near(a: np.ndarray, b: np.ndarray, reach: float) -> bool:
-    """Whether the boxes of two sets of points are within the squared distance."""
-    gap = np.maximum(np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0)), 0)
-    return gap @ gap <= reach
+class Block:
+    """One side of a pair of blocks."""
 
+    def __init__(self, ids: bytes, weights: bytes, vectors: bytes, leaves: bytes, size: int):
+        self.ids, self.weights = np.frombuffer(ids, "<i8"), np.frombuffer(weights, "<i8")
+        self.rows = scaled(np.frombuffer(vectors, "<f4").reshape(-1, size))
+        self.single = self.rows.astype(np.float32)
+        self.low, self.high = np.frombuffer(leaves, "<f8").reshape(2, -1, size)
 
-def linked(a: np.ndarray, b: np.ndarray, cosine: float, at: tuple[int, int] = (0, 0)):
-    """(rows of a, rows of b) of all links, by halving both intervals while their boxes are near."""
-    if not near(a, b, 2 - 2 * cosine + SLACK):
-        return
-    if max(len(a), len(b)) <= LEAF:
-        i, j = np.nonzero(a @ b.T >= cosine)
-        yield i + at[0], j + at[1]
-        return
-    for k in (slice(0, (len(a) + 1) // 2), slice((len(a) + 1) // 2, None)):
-        for m in (slice(0, (len(b) + 1) // 2), slice((len(b) + 1) // 2, None)):
-            if len(a[k]) and len(b[m]):
-                yield from linked(a[k], b[m], cosine, (at[0] + k.start, at[1] + m.start))
 
+def linked(a: Block, b: Block, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(rows of a, rows of b) of all links.
 
-def _links(batches, axes: np.ndarray, cosine: float):
+    Leaves whose boxes are too far apart are not compared. The others are multiplied in single precision
+    first; what could be a link within its rounding error is then decided in double precision.
+    """
+    size = a.rows.shape[1]
+    possible = np.float32(cosine - (size + 8) * 2.0 ** -22)
+    found = [(np.zeros(0, int), np.zeros(0, int))]
+    for leaf in range(len(a.low)):
+        gaps = np.maximum(np.maximum(a.low[leaf] - b.high, b.low - a.high[leaf]), 0)
+        close = np.einsum("ij,ij->i", gaps, gaps) <= 2 - 2 * cosine + SLACK
+        if not close.any():
+            continue
+        here, there = slice(leaf * LEAF, (leaf + 1) * LEAF), np.arange(len(b.rows))
+        others = b.single
+        if not close.all():
+            there = there[np.repeat(close, LEAF)[:len(there)]]
+            others = others[there]
+        maybe = a.single[here] @ others.T >= possible
+        if maybe.any():
+            there = there[maybe.any(axis=0)]
+            i, j = np.nonzero(a.rows[here] @ b.rows[there].T >= cosine)
+            found.append((i + here.start, there[j]))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _links(batches, size: int, cosine: float):
     """Per vector of a block pair: how many it is linked with there, and the least it is connected to."""
+    parts, last, a = ("ids", "weights", "vectors", "leaves"), None, None
     for batch in batches:
-        for row in batch.to_pylist():
-            sides = []
-            for s in "ab":
-                sides.append((np.frombuffer(row[f"ids_{s}"], "<i8"), np.frombuffer(row[f"weights_{s}"], "<i8"),
-                              rotated(np.frombuffer(row[f"vectors_{s}"], "<f4").reshape(-1, len(axes)), axes)))
-            (ids_a, weights_a, a), (ids_b, weights_b, b) = sides
-            found = list(linked(a, b, cosine))
-            i = np.concatenate([x for x, _ in found]) if found else np.zeros(0, int)
-            j = np.concatenate([y for _, y in found]) if found else np.zeros(0, int)
-            same = row["a"] == row["b"]
-            if same:
+        for k in range(batch.num_rows):
+            side = lambda s: Block(*(batch.column(f"{part}_{s}")[k].as_py() for part in parts), size)
+            first, second = batch.column("a")[k].as_py(), batch.column("b")[k].as_py()
+            if first != last:  # a block comes with many others in turn
+                last, a = first, side("a")
+            b = a if first == second else side("b")
+            i, j = linked(a, b, cosine)
+            if first == second:
                 i, j = i[i != j], j[i != j]
-                ids, counts = ids_a, np.bincount(i, weights_a[j], len(ids_a))
+                ids, counts = a.ids, np.bincount(i, a.weights[j], len(a.ids))
             else:
-                ids = np.concatenate([ids_a, ids_b])
-                counts = np.concatenate([np.bincount(i, weights_b[j], len(ids_a)), np.bincount(j, weights_a[i], len(ids_b))])
-                j = j + len(ids_a)
+                ids = np.concatenate([a.ids, b.ids])
+                counts = np.concatenate([np.bincount(i, b.weights[j], len(a.ids)), np.bincount(j, a.weights[i], len(b.ids))])
+                j = j + len(a.ids)
             least = ids.copy()
             while len(i):
                 before = least.copy()
@@ -149,39 +164,19 @@ def _links(batches, axes: np.ndarray, cosine: float):
 
 
 def block_pairs(blocks: DataFrame, reach: float) -> DataFrame:
-    """Pairs (a, b), a <= b, of blocks whose boxes are near, found from coarse intervals down."""
-    most = blocks.agg(F.max(F.shiftright("block", 32)).alias("partition"),
-                      F.max(F.col("block").bitwiseAND(0xFFFFFFFF)).alias("number")).first()
-    digits = max(1, int(most.number or 0).bit_length())
-    numbered = blocks.select(F.col("block"), "low", "high", (F.shiftleft(F.shiftright("block", 32), digits)
-                                                            + F.col("block").bitwiseAND(0xFFFFFFFF)).alias("interval"))
-    depth = digits + int(most.partition or 0).bit_length()
-    size = len(blocks.select("low").first().low)
-
-    def box(level: int) -> DataFrame:
-        """Intervals of 2**level block numbers with their boxes and the interval one step up."""
-        number = F.shiftright("interval", level)
-        return (numbered.groupBy(number.alias("interval"))
-                .agg(F.array(*[F.min(F.col("low")[k]) for k in range(size)]).alias("low"),
-                     F.array(*[F.max(F.col("high")[k]) for k in range(size)]).alias("high"))
-                .withColumn("above", F.shiftright("interval", STEP)))
-
-    def distance(a: str, b: str) -> Column:
-        gaps = F.zip_with(F.zip_with(f"{a}.low", f"{b}.high", lambda x, y: x - y),
-                          F.zip_with(f"{b}.low", f"{a}.high", lambda x, y: x - y), lambda x, y: F.greatest(x, y, F.lit(0.0)))
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-    level = -(-depth // STEP) * STEP
-    pairs = blocks.sparkSession.range(1).select(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
-    while level > 0:
-        level -= STEP
-        x, y = box(level).alias("x"), box(level).alias("y")
-        pairs = stored(pairs.join(x, F.col("a") == F.col("x.above")).join(y, F.col("b") == F.col("y.above"))
-                       .where((F.col("x.interval") <= F.col("y.interval")) & (distance("x", "y") <= reach))
-                       .select(F.col("x.interval").alias("a"), F.col("y.interval").alias("b")))
-    names = numbered.select("interval", "block")
-    return (pairs.join(names.toDF("a", "block_a"), "a").join(names.toDF("b", "block_b"), "b")
-            .select(F.col("block_a").alias("a"), F.col("block_b").alias("b")))
+    """Every pair of blocks, and of a block with itself, whose boxes are near; each pair once.
+
+    Each task reads two parts of the stored blocks and pairs them, so that no block is shuffled or
+    written again, however many others it is near to.
+    """
+    sides = [blocks.select(*[F.col(c).alias(f"{c}_{s}") for c in ("ids", "weights", "vectors", "leaves", "low", "high")],
+                           F.col("block").alias(s)) for s in "ab"]
+    gaps = F.zip_with(F.zip_with("low_a", "high_b", lambda x, y: x - y), F.zip_with("low_b", "high_a", lambda x, y: x - y),
+                      lambda x, y: F.greatest(x, y, F.lit(0.0)))
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    # In the order of a one-to-one hash, every two parts of the table share their pairs evenly between both tasks.
+    once = F.xxhash64("a") <= F.xxhash64("b")
+    return sides[0].join(sides[1].hint("shuffle_replicate_nl"), once & (distance <= reach)).drop("low_a", "high_a", "low_b", "high_b")
 
 
 def linked_vectors(sound: DataFrame, size: int, cosine: float) -> DataFrame:
@@ -194,10 +189,8 @@ def linked_vectors(sound: DataFrame, size: int, cosine: float) -> DataFrame:
                                "node long, weight long, packed binary, " + ", ".join(f"{c} int" for c in grid))
     blocks = stored(celled.repartitionByRange(*grid, "node").sortWithinPartitions(*grid, "node")
                     .mapInArrow(partial(_blocks, axes=axes), BLOCKS))
-    load = blocks.select("block", "ids", "weights", "vectors")
-    pairs = (block_pairs(blocks, reach).join(load.toDF("a", "ids_a", "weights_a", "vectors_a"), "a")
-             .join(load.toDF("b", "ids_b", "weights_b", "vectors_b"), "b"))
-    found = stored(pairs.mapInArrow(partial(_links, axes=axes, cosine=cosine), "node long, least long, n_links long"))
+    found = stored(block_pairs(blocks, reach).mapInArrow(partial(_links, size=size, cosine=cosine),
+                                                         "node long, least long, n_links long"))
     groups_of = connected_components(found.select(F.col("node").alias("a"), F.col("least").alias("b")))
     copies = sound.join(groups.where("weight > 1").select("vector", "node", "weight"), "vector").select("id", "node", "weight")
     linked_to = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))

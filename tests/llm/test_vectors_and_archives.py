@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyport.llm.components import connected_components
-from tallyport.llm.vector_join import similar_vectors
+from tallyport.llm.scratch import stored
+from tallyport.llm.vector_join import BLOCKS, block_pairs, similar_vectors
 from tallyport.llm.warc import payload_digest, register_warc, with_revisits
 
 
@@ -40,6 +41,22 @@ def test_vectors_of_two_lengths(spark):
         0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (0, 6), 7: (1, 5), 8: (0, 8)}
 
 
+def test_blocks_are_paired_where_they_are_stored(spark, capsys):
+    low = np.random.default_rng(2).normal(size=(40, 3))
+    high = low + 0.5
+    parts = {name: b"" for name in ("ids", "weights", "vectors", "leaves")}
+    blocks = [{"block": k, **parts, "low": low[k].tolist(), "high": high[k].tolist()} for k in range(40)]
+    pairs = block_pairs(stored(spark.createDataFrame(blocks, BLOCKS)), 1.0)
+    gaps = np.maximum(np.maximum(low[:, None] - high[None], low[None] - high[:, None]), 0)
+    near = {(i, j) for i, j in zip(*np.nonzero((gaps * gaps).sum(axis=2) <= 1.0)) if i <= j}
+    assert 100 < len(near) < 820
+    assert sorted((min(r.a, r.b), max(r.a, r.b)) for r in pairs.select("a", "b").collect()) == sorted(near)
+    capsys.readouterr()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan  # a block near to many others would be shuffled with each
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(5, k) for k in range(200, 300)] + [(1, 1), (7, 3), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
