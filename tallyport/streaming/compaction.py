@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,19 @@ from tallyport.session import checkpointed
 from tallyport.settings import ExportSettings
 from tallyport.sources import storage
 
+#: Months written at the same time, by one task each.
+MONTHS_AT_ONCE = 16
+
+
+def month_in_one_part(spark: SparkSession, folder: str, paths: DataFrame, data_schema: StructType) -> DataFrame:
+    """The rows of the files below ``folder`` that ``paths`` names, in one partition.
+
+    The rows go straight from the files to their reader: only the names are sent around, nothing is
+    shuffled or sorted, so a month of any size takes no memory or disk on the way.
+    """
+    rows = me.read_listed_files(spark, [folder], F.broadcast(paths.select("path")), data_schema)
+    return rows.drop("year", "month").coalesce(1)
+
 
 def compact_months(spark: SparkSession, settings: ExportSettings, checkpoint: str, data_schema: StructType, *,
                    table: str = "billing_usage", date_col: str = "usage_date") -> DataFrame:
@@ -43,10 +58,14 @@ def compact_months(spark: SparkSession, settings: ExportSettings, checkpoint: st
     periods = [row.billing_period for row in crowded.select("billing_period").collect()]
     if periods:
         name = f"compacted-{uuid.uuid4().hex}"
-        listed = crowded.select(F.explode("settled").alias("path"), *me.period_parts())
-        rows = me.read_listed_files(spark, [me.month_folder(table_root, p) for p in periods], listed, data_schema)
-        (rows.repartition("year", "month").withColumn("batch", F.lit(name))
-         .write.mode("append").partitionBy("year", "month", "batch").parquet(table_root))
+
+        def write(period: str) -> None:
+            folder = me.month_folder(table_root, period)
+            paths = crowded.where(F.col("billing_period") == period).select(F.explode("settled").alias("path"))
+            month_in_one_part(spark, folder, paths, data_schema).write.parquet(f"{folder}/batch={name}")
+
+        with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+            list(pool.map(inheritable_thread_target(spark)(write), periods))
         written = (spark.read.schema(data_schema).parquet(*[f"{me.month_folder(table_root, p)}/batch={name}" for p in periods])
                    .groupBy(period_key(date_col).alias("billing_period"))
                    .agg(F.count("*").alias("n"), F.collect_set(stored_path()).alias("files")))

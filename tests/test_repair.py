@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyport.functions.paths import stored_path
 from tallyport.plans import monthly_export as me
 from tallyport.plans import repair
 from tallyport.plans.context import run_settings
@@ -76,3 +77,19 @@ def test_compaction_keeps_rows_and_lets_the_stream_resume(spark, odd, scratch):
     old = versions()
     compaction.compact_months(spark, settings, checkpoint, schema)
     assert versions() == old
+
+
+def test_a_month_is_compacted_without_a_shuffle(spark, scratch, capsys):
+    # Made-up rows in three files, of which two are listed.
+    folder, rows = os.path.join(scratch, "year=2025", "month=03"), spark.range(90).withColumn("usage_date", F.lit("2025-03-01").cast("date"))
+    for k in range(3):
+        rows.where(F.col("id") % 3 == k).coalesce(1).write.parquet(os.path.join(folder, f"batch=a-{k}"))
+    listed = spark.read.parquet(folder).where("batch != 'a-1'").select(stored_path().alias("path")).distinct()
+    month = compaction.month_in_one_part(spark, folder, listed, rows.schema)
+    assert sorted(r.id for r in month.collect()) == [k for k in range(90) if k % 3 != 1]
+    month.write.parquet(os.path.join(folder, "batch=new"))
+    assert len([f for f in os.listdir(os.path.join(folder, "batch=new")) if f.endswith(".parquet")]) == 1
+    capsys.readouterr()
+    month.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "REPARTITION" not in plan
