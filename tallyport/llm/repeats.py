@@ -71,7 +71,8 @@ def _stretches(batches, window: int):
     """The stretches of words around repeated anchors, each with a digest of its words.
 
     A stretch that stood further up in the same text has no digest. The words themselves, as bytes of
-    their hashes, come only with the first stretch of a digest in the task.
+    their hashes, come only with the first stretch of a digest in the task. Texts must come by rising id:
+    then the first stretch of a digest in the corpus has its words.
     """
     known: set[bytes] = set()
     for whole in batches:
@@ -194,8 +195,8 @@ def _matches(batches, window: int):
 
     def searched(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.sort_by([("id", "ascending"), ("start", "ascending")])
-        place = np.stack([rows["id"].to_numpy(), rows["start"].to_numpy()])
-        rows = rows.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))))  # one from each task
+        first = {words: k for k, words in reversed(list(enumerate(rows["words"].to_pylist())))}  # each task sent its own
+        rows = rows.take(pa.array(sorted(first.values())))
         lengths = rows["length"].to_numpy()
         data = np.zeros((lengths.sum(), 8), np.uint8)
         data[:, :BYTES] = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint8).reshape(-1, BYTES)
@@ -259,24 +260,21 @@ def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     places = texts.mapInArrow(partial(_anchors, window=window, places=True), "anchor long, id long, place long")
     spots = stored(places.join(common, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("spots")))
     packed = texts.select("id", squeezed("text").alias("text"))
-    stretches = stored(packed.join(spots, "id").mapInArrow(
+    stretches = stored(packed.join(spots, "id").sortWithinPartitions("id").mapInArrow(
         partial(_stretches, window=window), "digest binary, id long, start int, length int, anchor long, words binary"))
 
-    # Of equal stretches only the first is searched; the others repeat from end to end.
-    firsts = stored(stretches.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("first"), F.min_by("start", "id").alias("start")))
-    copies = (stretches.select("digest", "id", "start", "length").join(firsts.select("digest", "first"), "digest", "left")
+    # Of equal stretches only the first need be searched; the others repeat from end to end.
+    firsts = stored(stretches.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first")))
+    copies = (stretches.select("digest", "id", "start", "length").join(firsts, "digest", "left")
               .where("digest IS NULL OR id != first"))
-    single = stretches.where("words IS NOT NULL").select("digest", "length", "anchor", "words")
+    # The words are shuffled once, straight to their anchor; they bring their place along.
+    single = stretches.where("words IS NOT NULL").select(
+        "anchor", "id", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"), "words")
     crowded = stored(single.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRETCHES).select("anchor"))
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(firsts, "digest").select("anchor", F.col("first").alias("id"), F.col("start").cast("long").alias("start"),
-                                                  F.col("length").cast("long").alias("length"), "words")
-
-    shards = placed(single.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
+    shards = single.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     found = shards.mapInArrow(partial(_matches, window=window), "id long, start long, end long")
-    found = found.union(repeated_windows(placed(single.join(crowded, "anchor", "left_semi")), window))
+    found = found.union(repeated_windows(single.join(crowded, "anchor", "left_semi"), window))
     return found.union(copies.select("id", F.col("start").cast("long"), (F.col("start") + F.col("length")).cast("long")))
 
 

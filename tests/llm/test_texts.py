@@ -109,6 +109,16 @@ def test_passage_with_many_surroundings_fills_no_index(spark, monkeypatch):
     assert got == {0: "", 1: f"{passage} x y", **{k + 2: f"{a} {b}" for k, (a, b) in enumerate(own)}}
 
 
+def test_words_of_repeats_go_straight_to_their_anchor(spark, capsys):
+    shared = " ".join(f"w{k}" for k in range(60))  # a made-up passage, copied into texts that several tasks read
+    table = documents(spark, [f"a{k % 3} {shared} b{k}" for k in range(24)]).repartition(6)
+    assert {r.doc_id: r.n_removed for r in without_repeats(table).collect()} == {0: 0, 1: 60, 2: 60} | {k: 61 for k in range(3, 24)}
+    capsys.readouterr()
+    repeats.repeated_words(table).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "words#" in line.split("Batched")[0]]
+    assert scans and not any("digest#" in line for line in scans)  # a join by digest would shuffle the words once more
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
