@@ -5,7 +5,8 @@ is chosen by a hash; equal windows have equal anchors, so a window whose anchor
 repeat. The stretches around anchors that do repeat are dealt to shards by anchor. A shard indexes
 its stretches (an FM-index: the Burrows-Wheeler transform in a wavelet matrix) and then runs every
 stretch through the index backwards, which gives, from each word, the longest match that also begins
-earlier in the corpus. Matches of a window or more are what repeats.
+earlier in the corpus. Matches of a window or more are what repeats. Where very many stretches differ
+around one anchor, they are first cut into pieces with longer anchors, most of which occur once.
 """
 
 from __future__ import annotations
@@ -23,18 +24,19 @@ from tallyport.llm.words import MULTIPLIER, Words, mix, slices
 
 #: Words in an anchor, and bytes kept of a word's hash in a stretch.
 ANCHOR, BYTES = 6, 6
-#: Anchors with more different stretches than this are not indexed; their windows are compared one by one.
+#: Stretches around one anchor that an index takes; where there are more, their anchors are made longer.
 MOST_STRETCHES = 1000
 #: Words of stretches that one index takes.
 INDEXED = 1 << 19
 
 
-def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first window, number of windows, anchor hash) for runs of windows with one anchor."""
+def anchors(words: Words, window: int) -> tuple[np.ndarray, ...]:
+    """(text, first window, its words before the anchor, number of windows, anchor hash) for runs of
+    windows with one anchor."""
     h, first = words.hashes, words.first
     n = len(h) - window + 1
     if n <= 0:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64))
     rolled = np.zeros(len(h) - ANCHOR + 1, np.uint64)
     for k in range(ANCHOR):
         rolled = rolled * np.uint64(MULTIPLIER) + h[k:len(h) - ANCHOR + 1 + k]
@@ -54,16 +56,16 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     new[1:] &= ~inside[:-1] | (at[1:] != at[:-1]) | (text[1:n] != text[:n - 1])
     starts = np.flatnonzero(new)
     stop = np.flatnonzero(inside & np.append(~inside[1:] | new[1:], True)) + 1
-    return text[starts], starts - first[text[starts]], stop - starts, best[starts]
+    return text[starts], starts - first[text[starts]], at[starts] - starts, stop - starts, best[starts]
 
 
 def _anchors(batches, window: int, places: bool):
     for whole in batches:
         for batch in slices(whole, 1):
-            text, start, n, key = anchors(Words(batch.column(1)), window)
+            text, start, before, n, key = anchors(Words(batch.column(1)), window)
             columns = {"anchor": pa.array(key.view(np.int64))}
             if places:
-                columns |= {"id": batch.column(0).take(pa.array(text)), "place": pa.array(start << 8 | n)}
+                columns |= {"id": batch.column(0).take(pa.array(text)), "place": pa.array(start << 16 | before << 8 | n)}
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -83,20 +85,20 @@ def _stretches(batches, window: int):
             for doc, first, spots in zip(packed.column(0).to_pylist(), words.first.tolist(), packed.column(2).to_pylist()):
                 above: set[bytes] = set()
                 for place, anchor in sorted((spot["place"], spot["anchor"]) for spot in spots):
-                    start, length = place >> 8, (place & 255) + window - 1
+                    start, before, length = place >> 16, place >> 8 & 255, (place & 255) + window - 1
                     piece = data[(first + start) * BYTES:(first + start + length) * BYTES]
                     digest = hashlib.blake2b(piece, digest_size=16).digest()
                     if digest in above:
-                        rows.append((None, doc, start, length, None, None))
+                        rows.append((None, doc, start, length, None, None, None))
                         continue
                     above.add(digest)
                     new = digest not in known
                     known.add(digest)
-                    rows.append((digest, doc, start, length, anchor if new else None, piece if new else None))
+                    rows.append((digest, doc, start, length, *((before, anchor, piece) if new else (None, None, None))))
             if rows:
-                kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 names=["digest", "id", "start", "length", "anchor", "words"])
+                                                 names=["digest", "id", "start", "length", "before", "anchor", "words"])
 
 
 class WaveletMatrix:
@@ -166,6 +168,8 @@ class TextIndex:
 def earlier_matches(text: np.ndarray, begins: np.ndarray, ends: np.ndarray, window: int):
     """(stretch, start, end) of the longest matches of at least ``window`` words, within stretches,
     that also begin earlier in the text."""
+    if not len(begins):
+        return np.zeros((3, 0), int)
     index = TextIndex(text, int((ends - begins).max()) + 1)
     lane = np.arange(len(begins))
     end, start = ends.copy(), ends.copy()
@@ -197,6 +201,8 @@ def _matches(batches, window: int):
         rows = rows.sort_by([("id", "ascending"), ("start", "ascending")])
         first = {words: k for k, words in reversed(list(enumerate(rows["words"].to_pylist())))}  # each task sent its own
         rows = rows.take(pa.array(sorted(first.values())))
+        _, own, n = np.unique(rows["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        rows = rows.filter(pa.array(n[own] > 1))  # the windows of one stretch all differ
         lengths = rows["length"].to_numpy()
         data = np.zeros((lengths.sum(), 8), np.uint8)
         data[:, :BYTES] = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint8).reshape(-1, BYTES)
@@ -228,21 +234,47 @@ def _matches(batches, window: int):
         yield searched(pa.concat_tables(held))
 
 
-def repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
-    """(id, start, end) of every window in ``stretches`` that also begins earlier in them.
+def pieces(stretches: DataFrame, window: int, most: int) -> DataFrame:
+    """``stretches`` cut into pieces of at most ``most`` windows (a power of two), each under a longer anchor.
 
-    Windows are only compared as wholes, so no index is needed: the first place of each is found by
-    an aggregate, to which a passage in very many texts sends one row per task.
+    Windows are grouped by the number of words before the anchor, so equal windows come into equal
+    groups. The words that all windows of a group share are its anchor.
     """
-    words = F.expr(f"substring(words, cast(skipped * {BYTES} + 1 as int), {window * BYTES})")
-    start = F.col("start") + F.col("skipped")
-    windows = (stretches.select("id", "start", "words", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - window)).alias("skipped"))
-               .select(F.unhex(F.md5(words)).alias("window"), "id", start.alias("start"),
-                       (F.col("id").cast("decimal(20,0)") * (1 << 31) + start).alias("place")))
-    places = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    firsts = stored(places.where("first < last").select("window", "first"))  # a join with a stored table can split a common key
-    return (windows.join(firsts, "window").where("place > first")
-            .select("id", "start", (F.col("start") + window).alias("end")))
+    cut = F.expr(f"least(length - {window - 1}, before % {most} + 1)")
+    parts = (stretches.withColumn("cut", cut)
+             .withColumn("part", F.explode(F.expr(f"""filter(array(
+                 struct(0 AS skipped, cut AS n), struct(cut AS skipped, length - {window - 1} - cut AS n)), p -> p.n > 0)""")))
+             .select("id", (F.col("start") + F.col("part.skipped")).alias("start"), (F.col("part.n") + window - 1).alias("length"),
+                     (F.col("before") - F.col("part.skipped")).alias("before"),
+                     F.expr(f"substring(words, part.skipped * {BYTES} + 1, (part.n + {window - 1}) * {BYTES})").alias("words")))
+    shared = f"{window} - least({most - 1}, {window - ANCHOR} - before + before % {most})"
+    return parts.withColumn("anchor", F.expr(f"xxhash64(substring(words, before % {most} * {BYTES} + 1, ({shared}) * {BYTES}))"))
+
+
+def uncrowded(stretches: DataFrame, window: int) -> tuple[DataFrame, DataFrame | None]:
+    """(stretches of which at most MOST_STRETCHES share an anchor, the (id, start, end) of pieces that repeat).
+
+    Around a crowded anchor, stretches are halved and equal pieces merged until few share an anchor. In
+    the end a piece is one window, and its anchor the whole of it. A passage in very many texts sends
+    one row per task.
+    """
+    most, few, repeated = 1 << (window - ANCHOR).bit_length(), None, None
+    columns = ["anchor", "id", "start", "length", "before", "words"]
+    while True:
+        crowded = stored(stretches.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRETCHES).select("anchor"))
+        rest = stretches.join(crowded, "anchor", "left_anti").select(columns)
+        few = rest if few is None else few.union(rest)
+        if crowded.isEmpty():
+            return few, repeated
+        most //= 2
+        cut = stored(pieces(stretches.join(crowded, "anchor", "left_semi"), window, most))
+        firsts = stored(cut.groupBy("anchor", "words").agg(
+            F.min(F.struct("id", "start", "length", "before")).alias("first"), F.count("*").alias("n")))
+        later = (cut.join(firsts.where("n > 1").select("anchor", "words", "first"), ["anchor", "words"])
+                 .where("id != first.id OR start != first.start")
+                 .select("id", F.col("start").cast("long"), (F.col("start") + F.col("length")).cast("long").alias("end")))
+        repeated = later if repeated is None else repeated.union(later)
+        stretches = firsts.select("anchor", "first.*", "words")
 
 
 def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,20 +293,18 @@ def repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     spots = stored(places.join(common, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("spots")))
     packed = texts.select("id", squeezed("text").alias("text"))
     stretches = stored(packed.join(spots, "id").sortWithinPartitions("id").mapInArrow(
-        partial(_stretches, window=window), "digest binary, id long, start int, length int, anchor long, words binary"))
+        partial(_stretches, window=window), "digest binary, id long, start int, length int, before int, anchor long, words binary"))
 
     # Of equal stretches only the first need be searched; the others repeat from end to end.
     firsts = stored(stretches.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first")))
     copies = (stretches.select("digest", "id", "start", "length").join(firsts, "digest", "left")
               .where("digest IS NULL OR id != first"))
     # The words are shuffled once, straight to their anchor; they bring their place along.
-    single = stretches.where("words IS NOT NULL").select(
-        "anchor", "id", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"), "words")
-    crowded = stored(single.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > MOST_STRETCHES).select("anchor"))
-
-    shards = single.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    few, repeated = uncrowded(stretches.where("words IS NOT NULL"), window)
+    shards = few.repartition("anchor").sortWithinPartitions("anchor")
     found = shards.mapInArrow(partial(_matches, window=window), "id long, start long, end long")
-    found = found.union(repeated_windows(single.join(crowded, "anchor", "left_semi"), window))
+    if repeated is not None:
+        found = found.union(repeated)
     return found.union(copies.select("id", F.col("start").cast("long"), (F.col("start") + F.col("length")).cast("long")))
 
 

@@ -69,7 +69,9 @@ def test_common_counts_in_narrow_pieces():
     assert near_dedup.common_counts(sets, cells=30).tolist() == want
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("most", [repeats.MOST_STRETCHES, 20, 2])
+def test_repeats_match_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", most)  # the small ones make nearly every anchor a crowded one
     draw = random.Random(5)
     passages = [prose(30, seed) for seed in range(3)]
     texts = [None, "", "the " * 50, "short text", "the " * 50]
@@ -109,6 +111,15 @@ def test_passage_with_many_surroundings_fills_no_index(spark, monkeypatch):
     assert got == {0: "", 1: f"{passage} x y", **{k + 2: f"{a} {b}" for k, (a, b) in enumerate(own)}}
 
 
+def test_crowded_passages_are_not_taken_apart_window_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_STRETCHES", 20)
+    passage = prose(33, 1)  # 14 windows
+    texts = [f"{prose(15, 2 * k + 100, 10**9)} {passage} {prose(15, 2 * k + 101, 10**9)}" for k in range(80)]
+    found = repeats.repeated_words(documents(spark, texts)).collect()
+    assert {(r.id, word) for r in found for word in range(r.start, r.end)} == {(k, word) for k in range(1, 80) for word in range(15, 48)}
+    assert len(found) <= 7 * 80
+
+
 def test_words_of_repeats_go_straight_to_their_anchor(spark, capsys):
     shared = " ".join(f"w{k}" for k in range(60))  # a made-up passage, copied into texts that several tasks read
     table = documents(spark, [f"a{k % 3} {shared} b{k}" for k in range(24)]).repartition(6)
